@@ -9,6 +9,7 @@ chosen candidate, and it keeps every candidate's score for reporting.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -26,18 +27,22 @@ class GridResult:
 
 def tune_grid(train: DataFrame, make_estimator: Callable[[dict], object], grid: Sequence[dict],
               score: Callable[[DataFrame], float], train_ratio: float, seed: int,
-              key: Sequence[str], larger_is_better: bool = True) -> GridResult:
+              key: Sequence[str], larger_is_better: bool = True,
+              parallelism: int = 4) -> GridResult:
     """Fit every candidate on ``train_ratio`` of ``train``, score it on the rest,
     pick the best (ties to the earlier candidate in ``grid``) and refit it on
-    all of ``train``."""
+    all of ``train``. Up to ``parallelism`` candidates are fitted at once, each
+    as its own Spark jobs."""
     fit_part, valid_part = split_dataset(train, 1 - train_ratio, seed + 1, key)
     fit_part = fit_part.persist(StorageLevel.MEMORY_AND_DISK)
     valid_part = valid_part.persist(StorageLevel.MEMORY_AND_DISK)
+
+    def evaluate(params):
+        model = make_estimator(params).fit(fit_part)
+        return params, score(model.transform(valid_part))
+
     try:
-        scores = []
-        for params in grid:
-            model = make_estimator(params).fit(fit_part)
-            scores.append((params, score(model.transform(valid_part))))
+        scores = in_parallel(evaluate, grid, parallelism)
     finally:
         fit_part.unpersist()
         valid_part.unpersist()
@@ -47,6 +52,18 @@ def tune_grid(train: DataFrame, make_estimator: Callable[[dict], object], grid:
     return GridResult(params, scores, make_estimator(params).fit(train))
 
 
+def in_parallel(fn: Callable, items: Sequence, parallelism: int) -> list:
+    """``[fn(x) for x in items]``, running up to ``parallelism`` calls at once.
+
+    Spark schedules the jobs of concurrent calls side by side, which keeps the
+    cluster busy while each fit waits on its small per-iteration jobs.
+    """
+    if parallelism <= 1 or len(items) <= 1:
+        return [fn(x) for x in items]
+    with ThreadPoolExecutor(max_workers=min(parallelism, len(items))) as pool:
+        return list(pool.map(fn, items))
+
+
 def _nan_low(x):
     return float("-inf") if x is None or x != x else x
 

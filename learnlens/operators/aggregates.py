@@ -69,40 +69,63 @@ def _pair_stats(a: str, b: str) -> list[Column]:
             F.stddev_samp(xb).alias(f"{key}__sb")]
 
 
-def _pair_corr(a: str, b: str) -> Column:
-    key = f"{a}__{b}"
-    sa, sb = F.col(f"{key}__sa"), F.col(f"{key}__sb")
-    corr = F.try_divide(F.col(f"{key}__cov"), sa * sb)
-    if a == b:
-        # A column against itself is exactly 1 unless it is constant.
-        return F.when((sa > 0) & (sb > 0), F.lit(1.0)).cast("double")
-    return F.when((sa > 0) & (sb > 0), corr).cast("double")
+def _ratio(cov, sa, sb):
+    if cov is None or not sa or not sb:
+        return None
+    return cov / (sa * sb)
+
+
+def pearson(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> dict[tuple[str, str], float | None]:
+    """Pearson correlation of each pair over the rows where both values are present.
+
+    One pass computes a deviation per column and a covariance per pair; for
+    columns without nulls these are exactly the pairwise statistics. Pairs
+    involving a column with nulls get their own pairwise deviations in a
+    second pass. A column that is constant on those rows gives None; a column
+    with itself gives 1.
+    """
+    cols = list(dict.fromkeys(c for p in pairs for c in p))
+    cross = list(dict.fromkeys((a, b) for a, b in pairs if a != b))
+    first = df.agg(
+        F.count(F.lit(1)).alias("_n"),
+        *[F.count(c).alias(f"{c}__n") for c in cols],
+        *[F.stddev_samp(F.col(c).cast("double")).alias(f"{c}__sd") for c in cols],
+        *[F.covar_samp(F.col(a).cast("double"), F.col(b).cast("double")).alias(f"{a}__{b}__cov")
+          for a, b in cross]).first()
+    has_nulls = {c for c in cols if first[f"{c}__n"] != first["_n"]}
+    out = {}
+    for a, b in pairs:
+        if a == b:
+            sd = first[f"{a}__sd"]
+            out[(a, b)] = 1.0 if sd else None
+        elif a not in has_nulls and b not in has_nulls:
+            out[(a, b)] = _ratio(first[f"{a}__{b}__cov"], first[f"{a}__sd"], first[f"{b}__sd"])
+    pending = [(a, b) for a, b in cross if (a, b) not in out]
+    if pending:
+        second = df.agg(*[s for a, b in pending for s in _pair_stats(a, b)]).first()
+        for a, b in pending:
+            key = f"{a}__{b}"
+            out[(a, b)] = _ratio(second[f"{key}__cov"], second[f"{key}__sa"], second[f"{key}__sb"])
+    return out
 
 
 def target_correlations(df: DataFrame, target: str, cols: Sequence[str]) -> DataFrame:
-    """Pearson correlation of each column with the target, in one aggregate.
+    """Pearson correlation of each column with the target, as (column_name, correlation).
 
-    Computed as covariance over the product of deviations on the rows where
-    both values are present; null when either side is constant there.
+    Null when either side is constant over the rows where both are present.
     """
-    wide = df.agg(*[s for c in cols for s in _pair_stats(target, c)])
-    return wide.select(F.inline(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), _pair_corr(target, c).alias("correlation"))
-        for c in cols])))
+    corr = pearson(df, [(target, c) for c in cols])
+    return df.sparkSession.createDataFrame(
+        [(c, corr[(target, c)]) for c in cols], "column_name string, correlation double")
 
 
 def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Pearson correlation of every ordered pair of columns, diagonal included.
 
-    Each unordered pair is aggregated once, in a single pass, and reported
-    for both orders so the matrix is exactly symmetric.
+    Each unordered pair is computed once and reported for both orders, so the
+    matrix is exactly symmetric.
     """
     pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
-    wide = df.agg(*[s for a, b in pairs for s in _pair_stats(a, b)])
-    structs = []
-    for a in cols:
-        for b in cols:
-            x, y = (a, b) if cols.index(a) <= cols.index(b) else (b, a)
-            structs.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
-                                    _pair_corr(x, y).alias("correlation")))
-    return wide.select(F.inline(F.array(*structs)))
+    corr = pearson(df, pairs)
+    rows = [(a, b, corr[(a, b)] if (a, b) in corr else corr[(b, a)]) for a in cols for b in cols]
+    return df.sparkSession.createDataFrame(rows, "col_a string, col_b string, correlation double")

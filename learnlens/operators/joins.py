@@ -10,6 +10,11 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 1_000_000
 
 
+def is_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1``."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS,
                        probe: DataFrame | None = None) -> DataFrame:
     """Mark ``df`` for broadcast when it provably has at most ``max_rows`` rows.
@@ -20,10 +25,7 @@ def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS,
     returned unmarked and Spark chooses a shuffled join, with adaptive
     execution splitting skewed keys.
     """
-    source = probe if probe is not None else df
-    if source.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    return F.broadcast(df) if is_small(probe if probe is not None else df, max_rows) else df
 
 
 def remove_stop_words(tokens: DataFrame, stop_words: DataFrame, token_col: str = "word",

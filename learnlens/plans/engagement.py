@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from learnlens.functions.numbers import ratio
 from learnlens.functions.rules import tier_points
-from learnlens.operators.joins import broadcast_if_small
+from learnlens.operators.joins import broadcast_if_small, is_small
 from learnlens.sources.files import read_csv_positional
 from learnlens.sources.tables import load_table
 
@@ -48,14 +48,16 @@ def distinct_views(views: DataFrame) -> DataFrame:
 
 def user_progress(views: DataFrame, chapters: DataFrame) -> DataFrame:
     """Per user and course: chapters seen, course length, share seen and tier points."""
-    catalog = broadcast_if_small(catalog_pairs(chapters), probe=chapters)
+    small = is_small(chapters)
+    catalog = catalog_pairs(chapters)
+    totals = chapter_totals(chapters).withColumnRenamed("chapters", "total")
+    if small:
+        catalog, totals = F.broadcast(catalog), F.broadcast(totals)
     seen = (views.select("user_id", "chapter_id")
             .where(F.col("user_id").isNotNull() & F.col("chapter_id").isNotNull())
             .join(catalog, "chapter_id")
             .groupBy("user_id", "course_id")
             .agg(F.count_distinct("chapter_id").alias("seen")))
-    totals = broadcast_if_small(chapter_totals(chapters).withColumnRenamed("chapters", "total"),
-                                probe=chapters)
     share = ratio("seen", "total")
     return (seen.join(totals, "course_id")
             .select("user_id", "course_id", "seen", "total", share.alias("share"),

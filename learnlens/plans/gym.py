@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from learnlens.ml.evaluation import cluster_silhouette, cluster_sse
 from learnlens.ml.features import as_array, category_vector_pipeline
+from learnlens.ml.tuning import in_parallel
 from learnlens.sources.tables import load_table
 
 NUMERIC = ["age", "height", "weight"]
@@ -59,19 +60,26 @@ def repetitions_coefficients(gym: DataFrame) -> DataFrame:
     return vectors.sparkSession.createDataFrame(terms, "term string, value double")
 
 
-def cluster_sweep(gym: DataFrame, ks=SWEEP_KS, seed: int = 1) -> DataFrame:
-    """(k, competitor_id, cluster, features) for every k, each from its own k-means fit."""
+def cluster_sweep(gym: DataFrame, ks=SWEEP_KS, seed: int = 1, parallelism: int = 4) -> DataFrame:
+    """(k, competitor_id, cluster, features) for every k, each from its own k-means fit.
+
+    Fits run until the centres stop moving, so every point ends assigned to
+    its nearest cluster mean; up to ``parallelism`` fits run at once on one
+    persisted copy of the points.
+    """
     points = feature_vectors(gym, with_reps=True).select("competitor_id", "features")
     points = points.persist(StorageLevel.MEMORY_AND_DISK)
+
+    def fit(k):
+        return k, KMeans(k=k, seed=seed, maxIter=200, tol=1e-9).fit(points)
+
     try:
-        parts = []
-        for k in ks:
-            model = KMeans(k=k, seed=seed, maxIter=200, tol=1e-9).fit(points)
-            parts.append(model.transform(points).select(
-                F.lit(k).alias("k"), "competitor_id",
-                F.col("prediction").cast("int").alias("cluster"), "features"))
+        models = in_parallel(fit, list(ks), parallelism)
     finally:
         points.unpersist()
+    parts = [model.transform(points).select(
+        F.lit(k).alias("k"), "competitor_id", F.col("prediction").cast("int").alias("cluster"),
+        "features") for k, model in models]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -12,13 +12,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from learnlens.operators.ordering import top_k_per_group
-from learnlens.streaming.sinks import read_latest_rows, upsert_writer, write_batch
-from learnlens.streaming.windows import tumbling_counts, windows_of_panes
+from learnlens.streaming.sinks import (read_latest_groups, read_latest_rows, upsert_writer,
+                                      write_batch)
+from learnlens.streaming.windows import tumbling_counts
 
 REPLAY = {"availableNow": True}
 
@@ -71,14 +72,17 @@ class SlidingJob:
     """Sliding-window totals kept through slide-sized panes.
 
     The stream aggregates records into panes (update mode). Each micro-batch
-    upserts its changed panes, recomputes only the windows those panes lie
-    in from the current pane table, and writes their totals (and, with
-    ``top``, their top-k boards) as that batch's rows. Readers take each
-    window from the newest batch that wrote it.
+    upserts its changed panes, then recomputes, from the current panes near
+    them, the totals of every (window, key) that holds a changed pane, and
+    writes those as the batch's rows; with ``top`` it also rewrites the top-k
+    board of every window that changed. Readers take each (window, key) row,
+    and each window's board, from the newest batch that wrote it.
     """
 
     def __init__(self, root: str, keys: Sequence[str], length_s: int, slide_s: int,
                  value: str = "total", top: int | None = None, ties: Sequence[str] = ()):
+        if length_s % slide_s:
+            raise ValueError("window length must be a whole number of slides")
         self.root, self.keys, self.value = root, list(keys), value
         self.length_s, self.slide_s, self.top, self.ties = length_s, slide_s, top, list(ties)
 
@@ -106,40 +110,49 @@ class SlidingJob:
         changed = changed.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             write_batch(changed, self.panes, batch_id)
+            first, last = changed.agg(F.min("pane_start"), F.max("pane_start")).first()
+            if first is None:
+                return
             back = self.length_s - self.slide_s
+            # Panes sharing a window with a changed pane.
+            lo = F.timestamp_seconds(F.lit(int(first.timestamp()) - back))
+            hi = F.timestamp_seconds(F.lit(int(last.timestamp()) + back))
+            current = read_latest_rows(
+                spark, self.panes, ["pane_start", *self.keys], ["pane_start", *self.keys, self.value],
+                with_batch=True, where=(F.col("pane_start") >= lo) & (F.col("pane_start") <= hi))
             p = F.unix_seconds("pane_start")
-            affected = (changed.select(F.explode(F.sequence(p - F.lit(back), p,
-                                                            F.lit(self.slide_s))).alias("_ws"))
-                        .distinct())
-            bounds = affected.agg(F.min("_ws"), F.max("_ws")).first()
-            if bounds[0] is None:
+            totals = (current.select(
+                F.explode(F.sequence(p - F.lit(back), p, F.lit(self.slide_s))).alias("_ws"),
+                *self.keys, self.value, (F.col("batch_id") == batch_id).alias("_changed"))
+                .groupBy("_ws", *self.keys)
+                .agg(F.sum(self.value).cast("bigint").alias(self.value),
+                     F.max("_changed").alias("_changed"))
+                .select(F.timestamp_seconds("_ws").alias("window_start"),
+                        F.timestamp_seconds(F.col("_ws") + F.lit(self.length_s)).alias("window_end"),
+                        *self.keys, self.value, "_changed"))
+            if not self.top:
+                write_batch(totals.where("_changed").drop("_changed"), self.windows, batch_id)
                 return
-            lo, hi = bounds[0], bounds[1] + self.length_s
-            current = read_latest_rows(spark, self.panes, ["pane_start", *self.keys],
-                                       ["pane_start", *self.keys, self.value])
-            current = current.where((F.unix_seconds("pane_start") >= lo)
-                                    & (F.unix_seconds("pane_start") < hi))
-            totals = (windows_of_panes(current, self.keys, self.length_s, self.slide_s, self.value)
-                      .join(affected.select(F.timestamp_seconds("_ws").alias("window_start")),
-                            "window_start", "left_semi"))
             totals = totals.persist(StorageLevel.MEMORY_AND_DISK)
             try:
-                write_batch(totals, self.windows, batch_id)
-                if self.top:
-                    board = top_k_per_group(totals, ["window_start"], self.value, self.ties,
-                                            self.top).withColumn("rank", F.col("rank").cast("int"))
-                    write_batch(board, self.boards, batch_id)
+                write_batch(totals.where("_changed").drop("_changed"), self.windows, batch_id)
+                w = Window.partitionBy("window_start")
+                ranked = top_k_per_group(
+                    totals.withColumn("_touched", F.max("_changed").over(w)),
+                    ["window_start"], self.value, self.ties, self.top)
+                board = (ranked.where("_touched")
+                         .select("window_start", "window_end", F.col("rank").cast("int"),
+                                 *self.keys, self.value))
+                write_batch(board, self.boards, batch_id)
             finally:
                 totals.unpersist()
         finally:
             changed.unpersist()
 
     def read_totals(self, spark) -> DataFrame:
-        from learnlens.streaming.sinks import read_latest_groups
-        return read_latest_groups(spark, self.windows, ["window_start"],
-                                  ["window_start", "window_end", *self.keys, self.value])
+        return read_latest_rows(spark, self.windows, ["window_start", *self.keys],
+                                ["window_start", "window_end", *self.keys, self.value])
 
     def read_boards(self, spark) -> DataFrame:
-        from learnlens.streaming.sinks import read_latest_groups
         return read_latest_groups(spark, self.boards, ["window_start"],
                                   ["window_start", "window_end", "rank", *self.keys, self.value])

@@ -40,15 +40,24 @@ def _batches(spark: SparkSession, table: str, schema=None) -> DataFrame | None:
 
 
 def read_latest_rows(spark: SparkSession, table: str, keys: Sequence[str],
-                     columns: Sequence[str]) -> DataFrame:
-    """Current value of every key: its row from the newest batch that wrote it."""
+                     columns: Sequence[str], with_batch: bool = False,
+                     where=None) -> DataFrame:
+    """Current value of every key: its row from the newest batch that wrote it.
+
+    ``where`` filters stored rows before the newest is picked (pushed to the
+    scan); ``with_batch`` keeps the id of the batch that wrote each row.
+    """
     batches = _batches(spark, table)
     if batches is None:
         raise FileNotFoundError(table)
+    if where is not None:
+        batches = batches.where(where)
     values = [c for c in columns if c not in keys]
     latest = batches.groupBy(*keys).agg(
-        F.max_by(F.struct(*values), "batch_id").alias("_v"))
-    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values]).select(*columns)
+        F.max_by(F.struct(*values), "batch_id").alias("_v"), F.max("batch_id").alias("batch_id"))
+    out = [*columns, "batch_id"] if with_batch else list(columns)
+    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values],
+                         "batch_id").select(*out)
 
 
 def read_latest_groups(spark: SparkSession, table: str, group: Sequence[str],
