@@ -18,6 +18,11 @@ def top_k(df: DataFrame, metric: str, ties: Sequence[str] = (), k: int = 50) ->
     return sort_desc(df, metric, ties).limit(k)
 
 
+def head_rows(df: DataFrame, order_by: Sequence, n: int = 20) -> DataFrame:
+    """The first n rows in a stated order (what ``show`` or ``take`` would print)."""
+    return df.orderBy(*order_by).limit(n)
+
+
 def top_k_per_group(df: DataFrame, group: Sequence[str], metric: str, ties: Sequence[str] = (),
                     k: int = 50, rank_col: str = "rank") -> DataFrame:
     """The k largest rows of each group, numbered 1..k without shared ranks."""

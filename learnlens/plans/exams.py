@@ -103,6 +103,10 @@ def exam_subject_year_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return subject_year_stats(_results(spark, tables_dir, ["subject", "year", "score"]))
 
 
+def exam_subject_year_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return subject_year_pivot(_results(spark, tables_dir, ["subject", "year", "score"]))
+
+
 def exam_modern_art_recent(spark: SparkSession, tables_dir: str) -> DataFrame:
     return subject_from_year(_results(spark, tables_dir), "Modern Art", 2007)
 

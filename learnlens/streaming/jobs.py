@@ -68,6 +68,20 @@ def start_final_windows(events: DataFrame, time_col: str, keys: Sequence[str], l
     return start_append(counts, table, checkpoint, trigger)
 
 
+def start_micro_batch_totals(stream: DataFrame, keys: Sequence[str], table: str,
+                             checkpoint: str, weight: int = 1, value: str = "total",
+                             trigger: dict | None = None) -> StreamingQuery:
+    """Per-key totals of each micro-batch on its own, written once per batch id
+    (a rerun batch replaces its rows); no state is kept between batches."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        totals = batch.groupBy(*keys).agg((F.count(F.lit(1)) * F.lit(weight)).cast("bigint")
+                                          .alias(value))
+        write_batch(totals, table, batch_id)
+
+    return (stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or REPLAY)).start())
+
+
 class SlidingJob:
     """Sliding-window totals kept through slide-sized panes.
 

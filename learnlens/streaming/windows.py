@@ -24,6 +24,16 @@ def watched_views(records: DataFrame) -> DataFrame:
             .where(F.col("course_name").isNotNull()))
 
 
+def enrich(stream: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
+    """Attach a dimension's columns to every record by ``key`` (null when unknown).
+
+    A stream-static left join; the dimension is broadcast when its size is
+    proven small, so records are never shuffled for the lookup.
+    """
+    from learnlens.operators.joins import broadcast_if_small
+    return stream.join(broadcast_if_small(dimension), key, "left")
+
+
 def _measure(weight: int) -> Column:
     return (F.count(F.lit(1)) * F.lit(weight)).cast("bigint")
 
