@@ -22,6 +22,9 @@ from learnlens.streaming.sources import read_table_stream
 from learnlens.streaming.windows import decode_views, watched_views
 
 SECONDS_PER_RECORD = 5
+DECODED_SCHEMA = "partition INT, offset BIGINT, timestamp TIMESTAMP, course_name STRING"
+WATCH_WINDOW_SCHEMA = ("window_start TIMESTAMP, window_end TIMESTAMP, course_name STRING, "
+                       "seconds_watched BIGINT")
 
 
 def _records(spark, tables_dir):
@@ -36,7 +39,7 @@ def view_stream_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = run_folder(spark, "view_stream_decode")
     jobs.finish(jobs.start_append(decode_views(_records(spark, tables_dir)), f"{root}/table",
                                   f"{root}/checkpoint"))
-    return spark.read.parquet(f"{root}/table")
+    return spark.read.schema(DECODED_SCHEMA).parquet(f"{root}/table")
 
 
 def _watch_tumbling(spark, tables_dir, job, length, start="window_start", end="window_end"):
@@ -79,7 +82,7 @@ def course_watch_final_windows(spark: SparkSession, tables_dir: str,
     jobs.finish(jobs.start_final_windows(
         watched_views(_records(spark, tables_dir)), "timestamp", ["course_name"], "2 minutes",
         delay, f"{root}/table", f"{root}/checkpoint", SECONDS_PER_RECORD, "seconds_watched"))
-    return spark.read.parquet(f"{root}/table")
+    return spark.read.schema(WATCH_WINDOW_SCHEMA).parquet(f"{root}/table")
 
 
 def _level_sliding(spark, stream, time_col, job):

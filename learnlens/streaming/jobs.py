@@ -17,11 +17,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from learnlens.operators.ordering import top_k_per_group
-from learnlens.streaming.sinks import (read_latest_groups, read_latest_rows, upsert_writer,
-                                      write_batch)
+from learnlens.streaming.sinks import (read_latest_groups, read_latest_rows, snapshot_groups,
+                                      snapshot_rows, upsert_writer, write_batch)
 from learnlens.streaming.windows import tumbling_counts
 
 REPLAY = {"availableNow": True}
+# Micro-batches between snapshots of a result table.
+SNAPSHOT_EVERY = 50
 
 
 def finish(query: StreamingQuery) -> None:
@@ -42,13 +44,15 @@ def start_append(stream: DataFrame, table: str, checkpoint: str,
 def start_tumbling_upsert(events: DataFrame, time_col: str, keys: Sequence[str], length: str,
                           table: str, checkpoint: str, weight: int = 1, value: str = "total",
                           start: str = "window_start", end: str | None = "window_end",
-                          trigger: dict | None = None) -> StreamingQuery:
+                          trigger: dict | None = None,
+                          snapshot_every: int = SNAPSHOT_EVERY) -> StreamingQuery:
     """Count per tumbling window and key; emit changed groups and upsert them into ``table``.
 
     No watermark: a late record updates its old window.
     """
     counts = tumbling_counts(events, time_col, keys, length, weight, value, start, end)
-    return (counts.writeStream.outputMode("update").foreachBatch(upsert_writer(table))
+    writer = upsert_writer(table, [start, *keys], snapshot_every)
+    return (counts.writeStream.outputMode("update").foreachBatch(writer)
             .option("checkpointLocation", checkpoint).trigger(**(trigger or REPLAY)).start())
 
 
@@ -94,11 +98,13 @@ class SlidingJob:
     """
 
     def __init__(self, root: str, keys: Sequence[str], length_s: int, slide_s: int,
-                 value: str = "total", top: int | None = None, ties: Sequence[str] = ()):
+                 value: str = "total", top: int | None = None, ties: Sequence[str] = (),
+                 snapshot_every: int = SNAPSHOT_EVERY):
         if length_s % slide_s:
             raise ValueError("window length must be a whole number of slides")
         self.root, self.keys, self.value = root, list(keys), value
         self.length_s, self.slide_s, self.top, self.ties = length_s, slide_s, top, list(ties)
+        self.snapshot_every = snapshot_every
 
     @property
     def panes(self) -> str:
@@ -146,6 +152,7 @@ class SlidingJob:
                         *self.keys, self.value, "_changed"))
             if not self.top:
                 write_batch(totals.where("_changed").drop("_changed"), self.windows, batch_id)
+                self._snapshot(spark, batch_id)
                 return
             totals = totals.persist(StorageLevel.MEMORY_AND_DISK)
             try:
@@ -158,11 +165,24 @@ class SlidingJob:
                          .select("window_start", "window_end", F.col("rank").cast("int"),
                                  *self.keys, self.value))
                 write_batch(board, self.boards, batch_id)
+                self._snapshot(spark, batch_id)
             finally:
                 totals.unpersist()
         finally:
             changed.unpersist()
 
+    def _snapshot(self, spark, batch_id: int) -> None:
+        if not self.snapshot_every or batch_id == 0 or batch_id % self.snapshot_every:
+            return
+        snapshot_rows(spark, self.panes, ["pane_start", *self.keys],
+                      ["pane_start", *self.keys, self.value], batch_id)
+        snapshot_rows(spark, self.windows, ["window_start", *self.keys],
+                      ["window_start", "window_end", *self.keys, self.value], batch_id)
+        if self.top:
+            snapshot_groups(spark, self.boards, ["window_start"],
+                            ["window_start", "window_end", "rank", *self.keys, self.value],
+                            batch_id)
+
     def read_totals(self, spark) -> DataFrame:
         return read_latest_rows(spark, self.windows, ["window_start", *self.keys],
                                 ["window_start", "window_end", *self.keys, self.value])

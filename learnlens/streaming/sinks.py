@@ -3,7 +3,10 @@
 Each micro-batch writes its rows to its own folder, ``batch_id=N``, replacing
 whatever an earlier attempt of the same batch wrote. Readers take, for every
 key, the rows of the newest batch that wrote it, so a rerun batch replaces
-rather than adds and an upsert needs no table format beyond Parquet.
+rather than adds and an upsert needs no table format beyond Parquet. Every
+so many batches the current rows are written as a snapshot
+(``<table>_snapshots/upto=N``); readers start from the newest snapshot and
+prune the batch folders it covers.
 """
 
 from __future__ import annotations
@@ -23,20 +26,66 @@ def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(batch_folder(table, batch_id))
 
 
-def upsert_writer(table: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function that upserts each batch's changed rows into ``table``."""
+def upsert_writer(table: str, keys: Sequence[str] | None = None,
+                  snapshot_every: int = 0) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that upserts each batch's changed rows into
+    ``table``, snapshotting the current rows every ``snapshot_every`` batches."""
     def write(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, table, batch_id)
+        if snapshot_every and keys and batch_id > 0 and batch_id % snapshot_every == 0:
+            snapshot_rows(batch.sparkSession, table, keys, batch.columns, batch_id)
     return write
 
 
-def _batches(spark: SparkSession, table: str, schema=None) -> DataFrame | None:
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(table)
-    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(p):
+def _fs(spark: SparkSession, path: str):
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark._jsc.hadoopConfiguration()), p
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return fs.exists(p)
+
+
+def snapshot_folder(table: str, batch_id: int) -> str:
+    return f"{table}_snapshots/upto={batch_id}"
+
+
+def latest_snapshot(spark: SparkSession, table: str) -> int | None:
+    """Batch id covered by the newest complete snapshot of ``table``, if any."""
+    root = f"{table}_snapshots"
+    if not _exists(spark, root):
         return None
-    return spark.read.parquet(table)
+    fs, p = _fs(spark, root)
+    done = []
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if name.startswith("upto=") and fs.exists(status.getPath().suffix("/_SUCCESS")):
+            done.append(int(name[len("upto="):]))
+    return max(done) if done else None
+
+
+def _batches(spark: SparkSession, table: str) -> DataFrame:
+    """Stored rows with their batch id: the newest snapshot plus every later batch.
+
+    Batches a snapshot already covers are skipped by partition pruning, so
+    reading stays proportional to the live rows, not to the stream's age.
+    """
+    covered = latest_snapshot(spark, table)
+    frames = []
+    if covered is not None:
+        frames.append(spark.read.parquet(snapshot_folder(table, covered)))
+    if _exists(spark, table):
+        later = spark.read.parquet(table)
+        if covered is not None:
+            later = later.where(F.col("batch_id") > covered)
+        frames.append(later)
+    if not frames:
+        raise FileNotFoundError(table)
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
 
 
 def read_latest_rows(spark: SparkSession, table: str, keys: Sequence[str],
@@ -48,8 +97,6 @@ def read_latest_rows(spark: SparkSession, table: str, keys: Sequence[str],
     scan); ``with_batch`` keeps the id of the batch that wrote each row.
     """
     batches = _batches(spark, table)
-    if batches is None:
-        raise FileNotFoundError(table)
     if where is not None:
         batches = batches.where(where)
     values = [c for c in columns if c not in keys]
@@ -61,13 +108,35 @@ def read_latest_rows(spark: SparkSession, table: str, keys: Sequence[str],
 
 
 def read_latest_groups(spark: SparkSession, table: str, group: Sequence[str],
-                       columns: Sequence[str]) -> DataFrame:
+                       columns: Sequence[str], with_batch: bool = False) -> DataFrame:
     """Current rows of every group: all rows the newest batch wrote for that group."""
     batches = _batches(spark, table)
-    if batches is None:
-        raise FileNotFoundError(table)
     newest = batches.groupBy(*group).agg(F.max("batch_id").alias("batch_id"))
-    return batches.join(newest, [*group, "batch_id"], "left_semi").select(*columns)
+    out = [*columns, "batch_id"] if with_batch else list(columns)
+    return batches.join(newest, [*group, "batch_id"], "left_semi").select(*out)
+
+
+def snapshot_rows(spark: SparkSession, table: str, keys: Sequence[str], columns: Sequence[str],
+                  batch_id: int) -> None:
+    """Write the current rows of every key, as of ``batch_id``, as a snapshot.
+
+    Written with each row's batch id, so a reader combining it with later
+    batches still picks the newest row; rewriting the same snapshot after a
+    failure replaces it.
+    """
+    current = read_latest_rows(spark, table, keys, columns, with_batch=True,
+                               where=F.col("batch_id") <= batch_id)
+    current.write.mode("overwrite").parquet(snapshot_folder(table, batch_id))
+
+
+def snapshot_groups(spark: SparkSession, table: str, group: Sequence[str],
+                    columns: Sequence[str], batch_id: int) -> None:
+    """Snapshot the current rows of every group as of ``batch_id``."""
+    batches = _batches(spark, table).where(F.col("batch_id") <= batch_id)
+    newest = batches.groupBy(*group).agg(F.max("batch_id").alias("batch_id"))
+    current = batches.join(newest, [*group, "batch_id"], "left_semi")
+    current.select(*columns, "batch_id").write.mode("overwrite").parquet(
+        snapshot_folder(table, batch_id))
 
 
 def console_writer(result: DataFrame, rows: int = 50, truncate: bool = False,

@@ -59,7 +59,7 @@ def test_sliding_is_batching_independent_and_restartable(spark, sf001, scratch):
     source = os.path.join(scratch, "source")
     _move_parts(spark, parts[:2], source)
     job = jobs.SlidingJob(os.path.join(scratch, "out"), ["course_name"], 3600, 60,
-                          "seconds_watched", top=50, ties=["course_name"])
+                          "seconds_watched", top=50, ties=["course_name"], snapshot_every=2)
     ckpt = os.path.join(scratch, "ckpt")
 
     def run():
@@ -76,6 +76,28 @@ def test_sliding_is_batching_independent_and_restartable(spark, sf001, scratch):
                               "60 minutes", "1 minute", 5, "seconds_watched")
     got = job.read_totals(spark)
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+    from learnlens.operators.ordering import top_k_per_group
+    boards = top_k_per_group(expected, ["window_start"], "seconds_watched", ["course_name"], 50)
+    boards = boards.select("window_start", "window_end", F.col("rank").cast("int"),
+                           "course_name", "seconds_watched")
+    got_boards = job.read_boards(spark)
+    assert got_boards.exceptAll(boards).count() == 0 and boards.exceptAll(got_boards).count() == 0
+    assert os.path.isdir(os.path.join(scratch, "out", "windows_snapshots", "upto=2"))
+
+
+def test_tumbling_upsert_across_batches(spark, sf001, scratch):
+    from learnlens.streaming.windows import tumbling_counts
+    logs = load_table(spark, sf001, "app_logs")
+    parts = stage_in_parts(spark, logs, os.path.join(scratch, "staged"), 5, "log_id")
+    source = os.path.join(scratch, "source")
+    _move_parts(spark, parts, source)
+    table = os.path.join(scratch, "table")
+    stream = read_table_stream(spark, source, max_files_per_trigger=1, schema=logs.schema)
+    jobs.finish(jobs.start_tumbling_upsert(stream, "received_at", ["level"], "2 minutes", table,
+                                           os.path.join(scratch, "ckpt"), snapshot_every=2))
+    got = jobs.read_tumbling(spark, table, ["level"])
+    expected = tumbling_counts(logs, "received_at", ["level"], "2 minutes")
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
 
 
 def test_final_windows_drop_late_rows(spark, scratch):
