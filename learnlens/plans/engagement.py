@@ -33,10 +33,13 @@ def catalog_pairs(chapters: DataFrame) -> DataFrame:
 
 
 def chapter_totals(chapters: DataFrame) -> DataFrame:
-    """Distinct chapters per course in the catalog (titled or not)."""
-    return (chapters.where(F.col("course_id").isNotNull())
-            .groupBy("course_id")
-            .agg(F.count_distinct("chapter_id").alias("chapters")))
+    """Distinct chapters per course in the catalog (titled or not).
+
+    Counted over the distinct catalog pairs, so the plan shares their
+    de-duplication with the join that attaches courses to views.
+    """
+    return (catalog_pairs(chapters).groupBy("course_id")
+            .agg(F.count(F.lit(1)).alias("chapters")))
 
 
 def distinct_views(views: DataFrame) -> DataFrame:

@@ -72,6 +72,18 @@ def start_final_windows(events: DataFrame, time_col: str, keys: Sequence[str], l
     return start_append(counts, table, checkpoint, trigger)
 
 
+def start_complete(result: DataFrame, table: str, checkpoint: str,
+                   trigger: dict | None = None) -> StreamingQuery:
+    """Re-emit the whole aggregate on every trigger (complete mode), replacing
+    ``table`` each time; for results small enough to rewrite, such as totals
+    per key, and the only mode in which a stream may be sorted."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(table)
+
+    return (result.writeStream.outputMode("complete").foreachBatch(write)
+            .option("checkpointLocation", checkpoint).trigger(**(trigger or REPLAY)).start())
+
+
 def start_micro_batch_totals(stream: DataFrame, keys: Sequence[str], table: str,
                              checkpoint: str, weight: int = 1, value: str = "total",
                              trigger: dict | None = None) -> StreamingQuery:

@@ -125,3 +125,17 @@ def test_final_windows_drop_late_rows(spark, scratch):
                  for r in spark.read.parquet(out).collect())
     # The first window closed before its late record arrived; the last is still open.
     assert got == [(0, 0, 5), (30, 0, 10)]
+
+
+def test_complete_mode_rewrites_whole_result(spark, sf001, scratch):
+    logs = load_table(spark, sf001, "app_logs")
+    parts = stage_in_parts(spark, logs, os.path.join(scratch, "staged"), 3, "log_id")
+    source = os.path.join(scratch, "source")
+    _move_parts(spark, parts, source)
+    stream = read_table_stream(spark, source, max_files_per_trigger=1, schema=logs.schema)
+    table = os.path.join(scratch, "totals")
+    result = stream.groupBy("level").agg(F.count(F.lit(1)).alias("total"))
+    jobs.finish(jobs.start_complete(result, table, os.path.join(scratch, "ckpt")))
+    got = spark.read.parquet(table)
+    expected = logs.groupBy("level").agg(F.count(F.lit(1)).alias("total"))
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
