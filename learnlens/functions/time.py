@@ -37,7 +37,8 @@ def parse_log_datetime(col: Column | str) -> Column:
 def parse_view_datetime(col: Column | str) -> Column:
     """Timestamp of a viewing time, space- or ``T…Z``-separated; null otherwise."""
     c = _c(col)
-    spaced = F.regexp_replace(F.regexp_replace(c, "T", " "), "Z$", "")
+    # Once the shape is checked, T can only be the separator and Z the suffix.
+    spaced = F.translate(c, "TZ", " ")
     return F.when(c.rlike(VIEW_DATETIME_SHAPE),
                   F.try_to_timestamp(spaced, F.lit(DATETIME_PATTERN)))
 

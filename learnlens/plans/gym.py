@@ -60,7 +60,7 @@ def repetitions_coefficients(gym: DataFrame) -> DataFrame:
     return vectors.sparkSession.createDataFrame(terms, "term string, value double")
 
 
-def cluster_sweep(gym: DataFrame, ks=SWEEP_KS, seed: int = 1, parallelism: int = 4) -> DataFrame:
+def cluster_sweep(gym: DataFrame, ks=SWEEP_KS, seed: int = 1, parallelism: int = 8) -> DataFrame:
     """(k, competitor_id, cluster, features) for every k, each from its own k-means fit.
 
     Fits run until the centres stop moving, so every point ends assigned to

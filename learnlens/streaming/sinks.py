@@ -65,17 +65,27 @@ def latest_snapshot(spark: SparkSession, table: str) -> int | None:
     return max(done) if done else None
 
 
-def _batches(spark: SparkSession, table: str) -> DataFrame:
-    """Stored rows with their batch id: the newest snapshot plus every later batch.
+def _batch_ids(spark: SparkSession, table: str) -> list[int]:
+    if not _exists(spark, table):
+        return []
+    fs, p = _fs(spark, table)
+    return [int(s.getPath().getName()[len("batch_id="):]) for s in fs.listStatus(p)
+            if s.getPath().getName().startswith("batch_id=")]
 
-    Batches a snapshot already covers are skipped by partition pruning, so
-    reading stays proportional to the live rows, not to the stream's age.
+
+def _batches(spark: SparkSession, table: str) -> tuple[DataFrame, bool]:
+    """Stored rows with their batch id, and whether they come from one batch alone.
+
+    Rows are the newest snapshot plus every later batch; batches a snapshot
+    already covers are skipped by partition pruning, so reading stays
+    proportional to the live rows, not to the stream's age.
     """
     covered = latest_snapshot(spark, table)
+    later_ids = [b for b in _batch_ids(spark, table) if covered is None or b > covered]
     frames = []
     if covered is not None:
         frames.append(spark.read.parquet(snapshot_folder(table, covered)))
-    if _exists(spark, table):
+    if later_ids:
         later = spark.read.parquet(table)
         if covered is not None:
             later = later.where(F.col("batch_id") > covered)
@@ -85,7 +95,7 @@ def _batches(spark: SparkSession, table: str) -> DataFrame:
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
-    return out
+    return out, len(frames) == 1 and (covered is not None or len(later_ids) == 1)
 
 
 def read_latest_rows(spark: SparkSession, table: str, keys: Sequence[str],
@@ -96,13 +106,16 @@ def read_latest_rows(spark: SparkSession, table: str, keys: Sequence[str],
     ``where`` filters stored rows before the newest is picked (pushed to the
     scan); ``with_batch`` keeps the id of the batch that wrote each row.
     """
-    batches = _batches(spark, table)
+    batches, single = _batches(spark, table)
     if where is not None:
         batches = batches.where(where)
+    out = [*columns, "batch_id"] if with_batch else list(columns)
+    if single:
+        # One batch (or one snapshot) holds at most one row per key.
+        return batches.select(*out)
     values = [c for c in columns if c not in keys]
     latest = batches.groupBy(*keys).agg(
         F.max_by(F.struct(*values), "batch_id").alias("_v"), F.max("batch_id").alias("batch_id"))
-    out = [*columns, "batch_id"] if with_batch else list(columns)
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values],
                          "batch_id").select(*out)
 
@@ -110,9 +123,11 @@ def read_latest_rows(spark: SparkSession, table: str, keys: Sequence[str],
 def read_latest_groups(spark: SparkSession, table: str, group: Sequence[str],
                        columns: Sequence[str], with_batch: bool = False) -> DataFrame:
     """Current rows of every group: all rows the newest batch wrote for that group."""
-    batches = _batches(spark, table)
-    newest = batches.groupBy(*group).agg(F.max("batch_id").alias("batch_id"))
+    batches, single = _batches(spark, table)
     out = [*columns, "batch_id"] if with_batch else list(columns)
+    if single:
+        return batches.select(*out)
+    newest = batches.groupBy(*group).agg(F.max("batch_id").alias("batch_id"))
     return batches.join(newest, [*group, "batch_id"], "left_semi").select(*out)
 
 
@@ -132,7 +147,7 @@ def snapshot_rows(spark: SparkSession, table: str, keys: Sequence[str], columns:
 def snapshot_groups(spark: SparkSession, table: str, group: Sequence[str],
                     columns: Sequence[str], batch_id: int) -> None:
     """Snapshot the current rows of every group as of ``batch_id``."""
-    batches = _batches(spark, table).where(F.col("batch_id") <= batch_id)
+    batches = _batches(spark, table)[0].where(F.col("batch_id") <= batch_id)
     newest = batches.groupBy(*group).agg(F.max("batch_id").alias("batch_id"))
     current = batches.join(newest, [*group, "batch_id"], "left_semi")
     current.select(*columns, "batch_id").write.mode("overwrite").parquet(
