@@ -41,10 +41,15 @@ def fit_als(rated: DataFrame, seed: int = SEED, cold_start: str = "nan"):
 
 
 def recommend(model, n: int = 5) -> DataFrame:
-    """Best n courses of every user, ranked 1..n by predicted rating."""
+    """Best n courses of every user, ranked 1..n by predicted rating, ties by course id."""
     recs = model.recommendForAllUsers(n)
+    ordered = F.transform(
+        F.sort_array(F.transform("recommendations", lambda r: F.struct(
+            (-r["rating"]).alias("neg"), r["course_id"].alias("course_id"),
+            r["rating"].alias("rating")))),
+        lambda r: F.struct(r["course_id"].alias("course_id"), r["rating"].alias("rating")))
     return (recs.select(F.col("user_id").cast("bigint").alias("user_id"),
-                        F.posexplode("recommendations").alias("pos", "rec"))
+                        F.posexplode(ordered).alias("pos", "rec"))
             .select("user_id", (F.col("pos") + 1).cast("int").alias("rank"),
                     F.col("rec.course_id").cast("int").alias("course_id"),
                     F.col("rec.rating").cast("double").alias("prediction")))
