@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from learnlens.functions.numbers import ratio
 from learnlens.functions.rules import tier_points
 from learnlens.operators.joins import broadcast_if_small, is_small
+from learnlens.operators.ordering import sort_desc
 from learnlens.sources.files import read_csv_positional
 from learnlens.sources.tables import load_table
 
@@ -76,9 +77,8 @@ def course_ranking(views: DataFrame, chapters: DataFrame, titles: DataFrame) ->
     scores = (user_progress(views, chapters)
               .groupBy("course_id").agg(F.sum("points").cast("bigint").alias("score")))
     titled = broadcast_if_small(titles.select("course_id", "title"))
-    return (scores.join(titled, "course_id")
-            .select("course_id", "title", "score")
-            .orderBy(F.col("score").desc(), F.col("course_id").asc()))
+    return sort_desc(scores.join(titled, "course_id").select("course_id", "title", "score"),
+                     "score", ["course_id"])
 
 
 def run_course_ranking_job(spark: SparkSession, views_path: str, chapters_path: str,

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from learnlens.functions.numbers import integer_text, square_root
 from learnlens.functions.rules import has_passed, is_top_grade
+from learnlens.operators.aggregates import pivot_stats
 from learnlens.sources.tables import load_table
 
 EXAM_COLUMNS = ["student_id", "exam_center_id", "subject", "year", "quarter", "score", "grade"]
@@ -43,10 +44,8 @@ def subject_year_stats(results: DataFrame, places: int = 2) -> DataFrame:
 
 def subject_year_pivot(results: DataFrame, places: int = 2) -> DataFrame:
     """The same statistics as a subject × year table (years found in the data)."""
-    score = integer_text("score")
-    return (results.withColumn("_score", score).groupBy("subject").pivot("year")
-            .agg(F.round(F.avg("_score"), places).alias("mean"),
-                 F.round(F.stddev_samp("_score"), places).alias("stddev")))
+    return pivot_stats(results.withColumn("_score", integer_text("score")), "subject", "year",
+                       "_score", places)
 
 
 def subject_from_year(results: DataFrame, subject: str, min_year: int) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from learnlens.functions.text import split_field
 from learnlens.functions.time import (MONTH_NAMES, date_label, month_number,
                                       parse_log_datetime)
+from learnlens.operators.aggregates import count_by, pivot_count
 from learnlens.sources.files import read_csv_glob
 from learnlens.sources.tables import load_table
 
@@ -24,7 +25,7 @@ LOG_CSV_SCHEMA = "level STRING, datetime STRING"
 
 def level_counts(logs: DataFrame, level_col: str = "level") -> DataFrame:
     """Lines per level, null as its own level."""
-    return logs.groupBy(level_col).agg(F.count(F.lit(1)).alias("total"))
+    return count_by(logs, level_col, name="total")
 
 
 def level_counts_from_lines(lines: DataFrame, sep: str = ":", line_col: str = "line") -> DataFrame:
@@ -42,22 +43,21 @@ def period_report(logs: DataFrame, period: str = "month") -> DataFrame:
     """Lines per level and month name (years merged, calendar order) or per year."""
     ts = parse_log_datetime("datetime")
     if period == "month":
-        grouped = (logs.select("level", date_label(ts, "MMMM").alias("month"))
-                   .groupBy("level", "month").agg(F.count(F.lit(1)).alias("total")))
+        grouped = count_by(logs.select("level", date_label(ts, "MMMM").alias("month")),
+                           "level", "month", name="total")
         return (grouped.withColumn("_m", month_number("month"))
                 .orderBy(F.col("_m").asc_nulls_first(), F.col("level").asc_nulls_first())
                 .drop("_m"))
     if period == "year":
-        return (logs.select("level", date_label(ts, "yyyy").alias("year"))
-                .groupBy("level", "year").agg(F.count(F.lit(1)).alias("total")))
+        return count_by(logs.select("level", date_label(ts, "yyyy").alias("year")),
+                        "level", "year", name="total")
     raise ValueError(f"unknown period {period!r}")
 
 
 def month_pivot(logs: DataFrame) -> DataFrame:
     """One row per level with a dated line, one count column per month; empty cells null."""
     months = logs.select("level", date_label(parse_log_datetime("datetime"), "MMMM").alias("month"))
-    return (months.where(F.col("month").isNotNull())
-            .groupBy("level").pivot("month", MONTH_NAMES).agg(F.count(F.lit(1))))
+    return pivot_count(months.where(F.col("month").isNotNull()), "level", "month", MONTH_NAMES)
 
 
 def read_log_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from learnlens.functions.numbers import scale
 from learnlens.ml.evaluation import regression_metrics
 from learnlens.ml.features import split_dataset
+from learnlens.operators.aggregates import pivot_sum
 from learnlens.plans.engagement import catalog_pairs, user_progress
 from learnlens.sources.tables import load_table
 
@@ -93,8 +94,8 @@ def rating_matrix(views: DataFrame, chapters: DataFrame) -> DataFrame:
     if n > MAX_MATRIX_COURSES:
         raise ValueError(f"more than {MAX_MATRIX_COURSES} courses: keep ratings in long form")
     ids = sorted(r.course_id for r in courses.collect())
-    progress = user_progress(views, chapters)
-    return progress.groupBy("user_id").pivot("course_id", ids).agg(F.first("share"))
+    # One share per (user, course), so the sum of a cell is that share.
+    return pivot_sum(user_progress(views, chapters), "user_id", "course_id", "share", ids)
 
 
 # Bound queries ---------------------------------------------------------------
