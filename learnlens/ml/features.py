@@ -79,6 +79,37 @@ def frequency_index(df: DataFrame, cols: Sequence[str]) -> DataFrame:
                          (F.row_number().over(w) - 1).cast("int").alias("index"), "rows")
 
 
+INT_MAX = (1 << 31) - 1
+
+
+def fits_int(df: DataFrame, cols: Sequence[str]) -> bool:
+    """True when every value of the columns lies within the 32-bit integer range."""
+    row = df.agg(*[F.max(F.abs(F.col(c))).alias(c) for c in cols]).first()
+    return all(row[c] is None or row[c] <= INT_MAX for c in cols)
+
+
+def dense_index(values: DataFrame, col: str, index_col: str) -> DataFrame:
+    """Number the distinct values of ``col`` 0, 1, 2, ... in ascending order.
+
+    Values are range-partitioned and sorted; each partition numbers its rows
+    and adds the row count of the partitions before it, taken from a table
+    with one row per partition. No step gathers the values into one task.
+    The numbered table is checkpointed to the shared checkpoint folder, so a
+    recomputation after a lost executor cannot renumber it.
+    """
+    from pyspark.sql import Window
+
+    ordered = values.select(col).where(F.col(col).isNotNull()).distinct().orderBy(col)
+    tagged = ordered.select(col, F.spark_partition_id().alias("_p"),
+                            F.monotonically_increasing_id().alias("_m")).checkpoint(eager=True)
+    sizes = tagged.groupBy("_p").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_p", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    position = F.col("_m") - F.shiftleft(F.col("_p").cast("bigint"), 33)
+    return (tagged.join(F.broadcast(offsets), "_p")
+            .select(col, (F.col("_off") + position).cast("int").alias(index_col)))
+
+
 def hash_fraction(cols: Sequence[str], seed: int) -> Column:
     """A uniform number in [0, 1) fixed by the row's key columns and the seed."""
     h = F.xxhash64(*[F.col(c) for c in cols], F.lit(seed))

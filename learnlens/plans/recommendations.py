@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from learnlens.functions.numbers import scale
 from learnlens.ml.evaluation import regression_metrics
-from learnlens.ml.features import split_dataset
+from learnlens.ml.features import dense_index, fits_int, split_dataset
 from learnlens.operators.aggregates import pivot_sum
 from learnlens.plans.engagement import catalog_pairs, user_progress
 from learnlens.sources.tables import load_table
@@ -34,14 +34,15 @@ def ratings(views: DataFrame, chapters: DataFrame) -> DataFrame:
         "user_id", "course_id", scale("share", 100).alias("rating"))
 
 
-def fit_als(rated: DataFrame, seed: int = SEED, cold_start: str = "nan"):
-    """Explicit ALS; user and course ids must fit in 32 bits."""
-    return ALS(rank=RANK, maxIter=ITERATIONS, regParam=REG, userCol="user_id",
+def fit_als(rated: DataFrame, seed: int = SEED, cold_start: str = "nan",
+            user_col: str = "user_id"):
+    """Explicit ALS on ids within 32 bits (see ``recommendations`` for wider ids)."""
+    return ALS(rank=RANK, maxIter=ITERATIONS, regParam=REG, userCol=user_col,
                itemCol="course_id", ratingCol="rating", implicitPrefs=False, seed=seed,
                coldStartStrategy=cold_start).fit(rated)
 
 
-def recommend(model, n: int = 5) -> DataFrame:
+def recommend(model, n: int = 5, user_col: str = "user_id") -> DataFrame:
     """Best n courses of every user, ranked 1..n by predicted rating, ties by course id."""
     recs = model.recommendForAllUsers(n)
     ordered = F.transform(
@@ -58,7 +59,20 @@ def recommend(model, n: int = 5) -> DataFrame:
 
 def recommendations(views: DataFrame, chapters: DataFrame, n: int = 5,
                     seed: int = SEED) -> DataFrame:
-    return recommend(fit_als(ratings(views, chapters), seed), n)
+    """Top-n courses of every rated user.
+
+    ALS needs 32-bit ids; when user ids do not fit, users are numbered
+    densely for the fit and mapped back afterwards.
+    """
+    rated = ratings(views, chapters)
+    if fits_int(rated, ["user_id", "course_id"]):
+        return recommend(fit_als(rated, seed), n)
+    users = dense_index(rated, "user_id", "user_index")
+    model = fit_als(rated.join(users, "user_id").drop("user_id"), seed, user_col="user_index")
+    recs = recommend(model, n, "user_index").withColumnRenamed("user_id", "user_index")
+    return (recs.join(users.withColumn("user_index", F.col("user_index").cast("bigint")),
+                      "user_index")
+            .select("user_id", "rank", "course_id", "prediction"))
 
 
 def with_history(recs: DataFrame, rated: DataFrame) -> DataFrame:

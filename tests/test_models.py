@@ -128,3 +128,31 @@ CASES = [
 def test_against_sql(spark, request, folder, query, sql):
     tables = request.getfixturevalue(folder)
     assert_matches(query(spark, tables), tables, sql)
+
+
+def test_dense_index_is_exact(spark):
+    from learnlens.ml.features import dense_index
+    values = spark.range(0, 5000, numPartitions=7).select(
+        (F.col("id") * 1_000_003 + (1 << 40)).alias("v")).union(
+        spark.createDataFrame([(None,), ((1 << 40) + 5,)], "v bigint"))
+    spark.conf.set("spark.sql.shuffle.partitions", "5")
+    try:
+        got = dense_index(values, "v", "i").orderBy("v").collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert [r.i for r in got] == list(range(len(got)))
+    assert len(got) == 5001
+
+
+def test_recommendations_with_wide_user_ids(spark):
+    from learnlens.plans import recommendations as rec
+    # Made-up viewers whose ids need more than 32 bits.
+    views = spark.createDataFrame(
+        [((1 << 40) + u, c) for u in range(30) for c in range(1, 9) if (u + c) % 3],
+        "user_id bigint, chapter_id int")
+    chapters = spark.createDataFrame([(c, 1 + c % 4) for c in range(1, 9)],
+                                     "chapter_id int, course_id int")
+    recs = rec.recommendations(views, chapters).collect()
+    users = {r.user_id for r in recs}
+    assert users == {(1 << 40) + u for u in range(30)}
+    assert all(1 <= r.rank <= 4 for r in recs)
