@@ -50,7 +50,7 @@ def recommend(model, n: int = 5, user_col: str = "user_id") -> DataFrame:
             (-r["rating"]).alias("neg"), r["course_id"].alias("course_id"),
             r["rating"].alias("rating")))),
         lambda r: F.struct(r["course_id"].alias("course_id"), r["rating"].alias("rating")))
-    return (recs.select(F.col("user_id").cast("bigint").alias("user_id"),
+    return (recs.select(F.col(user_col).cast("bigint").alias("user_id"),
                         F.posexplode(ordered).alias("pos", "rec"))
             .select("user_id", (F.col("pos") + 1).cast("int").alias("rank"),
                     F.col("rec.course_id").cast("int").alias("course_id"),
