@@ -57,6 +57,15 @@ def recommend(model, n: int = 5, user_col: str = "user_id") -> DataFrame:
                     F.col("rec.rating").cast("double").alias("prediction")))
 
 
+def _int_users(rated: DataFrame) -> tuple[DataFrame, DataFrame | None, str]:
+    """Ratings keyed by 32-bit user numbers: the ids themselves when they fit,
+    else a dense numbering (returned as the second item) of the user ids."""
+    if fits_int(rated, ["user_id", "course_id"]):
+        return rated, None, "user_id"
+    users = dense_index(rated, "user_id", "user_index")
+    return rated.join(users, "user_id").drop("user_id"), users, "user_index"
+
+
 def recommendations(views: DataFrame, chapters: DataFrame, n: int = 5,
                     seed: int = SEED) -> DataFrame:
     """Top-n courses of every rated user.
@@ -64,14 +73,12 @@ def recommendations(views: DataFrame, chapters: DataFrame, n: int = 5,
     ALS needs 32-bit ids; when user ids do not fit, users are numbered
     densely for the fit and mapped back afterwards.
     """
-    rated = ratings(views, chapters)
-    if fits_int(rated, ["user_id", "course_id"]):
-        return recommend(fit_als(rated, seed), n)
-    users = dense_index(rated, "user_id", "user_index")
-    model = fit_als(rated.join(users, "user_id").drop("user_id"), seed, user_col="user_index")
-    recs = recommend(model, n, "user_index").withColumnRenamed("user_id", "user_index")
-    return (recs.join(users.withColumn("user_index", F.col("user_index").cast("bigint")),
-                      "user_index")
+    rated, users, user_col = _int_users(ratings(views, chapters))
+    recs = recommend(fit_als(rated, seed, user_col=user_col), n, user_col)
+    if users is None:
+        return recs
+    return (recs.withColumnRenamed("user_id", "user_index")
+            .join(users.withColumn("user_index", F.col("user_index").cast("bigint")), "user_index")
             .select("user_id", "rank", "course_id", "prediction"))
 
 
@@ -87,7 +94,10 @@ def holdout_score(views: DataFrame, chapters: DataFrame, seed: int = SEED) -> Da
     rated = ratings(views, chapters).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         train, test = split_dataset(rated, 0.1, seed, ["user_id", "course_id"])
-        model = fit_als(train, seed, cold_start="drop")
+        _, users, user_col = _int_users(rated)
+        if users is not None:
+            train, test = (part.join(users, "user_id").drop("user_id") for part in (train, test))
+        model = fit_als(train, seed, cold_start="drop", user_col=user_col)
         m = regression_metrics(model.transform(test), "rating").first()
         row = (train.count(), test.count(), m["rows"], m["rmse"])
     finally:

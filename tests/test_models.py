@@ -156,3 +156,17 @@ def test_recommendations_with_wide_user_ids(spark):
     users = {r.user_id for r in recs}
     assert users == {(1 << 40) + u for u in range(30)}
     assert all(1 <= r.rank <= 4 for r in recs)
+
+
+def test_holdout_with_wide_user_ids(spark):
+    from learnlens.plans import recommendations as rec
+    # Made-up viewers whose ids need more than 32 bits.
+    views = spark.createDataFrame(
+        [((1 << 40) + u, c) for u in range(60) for c in range(1, 9) if (u + c) % 3],
+        "user_id bigint, chapter_id int")
+    chapters = spark.createDataFrame([(c, 1 + c % 4) for c in range(1, 9)],
+                                     "chapter_id int, course_id int")
+    row = rec.holdout_score(views, chapters).first()
+    n = rec.ratings(views, chapters).count()
+    assert row.training_rows + row.holdout_rows == n
+    assert row.scored_rows <= row.holdout_rows
