@@ -50,6 +50,21 @@ def distinct_views(views: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("views")))
 
 
+def chapter_popularity(views: DataFrame, chapters: DataFrame) -> DataFrame:
+    """Per viewed chapter: its course (null when not in the catalog), total views
+    and distinct viewers. Views with a null user or chapter are left out.
+
+    Counting viewers shuffles on (chapter, user), not on the chapter alone, so
+    one very popular chapter is spread over many tasks.
+    """
+    counts = (views.where(F.col("user_id").isNotNull() & F.col("chapter_id").isNotNull())
+              .groupBy("chapter_id")
+              .agg(F.count(F.lit(1)).alias("views"), F.count_distinct("user_id").alias("viewers")))
+    catalog = broadcast_if_small(catalog_pairs(chapters), probe=chapters)
+    return counts.join(catalog, "chapter_id", "left").select(
+        "chapter_id", "course_id", "views", "viewers")
+
+
 def user_progress(views: DataFrame, chapters: DataFrame) -> DataFrame:
     """Per user and course: chapters seen, course length, share seen and tier points."""
     small = is_small(chapters)
@@ -123,6 +138,10 @@ def distinct_chapter_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     return distinct_views(_views(spark, tables_dir))
 
 
+def chapter_view_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return chapter_popularity(_views(spark, tables_dir), _chapters(spark, tables_dir))
+
+
 # The same results in SQL over tables registered under their names.
 
 CATALOG_CTE = """
@@ -165,3 +184,11 @@ SELECT user_id, chapter_id, CAST(count(*) AS BIGINT) AS views
 FROM chapter_views WHERE user_id IS NOT NULL AND chapter_id IS NOT NULL
 GROUP BY user_id, chapter_id
 """
+
+CHAPTER_POPULARITY_SQL = """
+SELECT v.chapter_id, c.course_id, v.views, v.viewers FROM (
+  SELECT chapter_id, CAST(count(*) AS BIGINT) AS views,
+         CAST(count(DISTINCT user_id) AS BIGINT) AS viewers
+  FROM chapter_views WHERE user_id IS NOT NULL AND chapter_id IS NOT NULL GROUP BY chapter_id) v
+LEFT JOIN (SELECT DISTINCT chapter_id, course_id FROM chapters) c ON v.chapter_id = c.chapter_id
+"""

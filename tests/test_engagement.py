@@ -84,6 +84,7 @@ def test_against_sql(spark, request, folder):
     assert_matches(eg.user_course_progress(spark, tables), tables, eg.USER_PROGRESS_SQL)
     assert_matches(eg.course_chapter_totals(spark, tables), tables, eg.CHAPTER_TOTALS_SQL)
     assert_matches(eg.distinct_chapter_views(spark, tables), tables, eg.DISTINCT_VIEWS_SQL)
+    assert_matches(eg.chapter_view_counts(spark, tables), tables, eg.CHAPTER_POPULARITY_SQL)
 
 
 def test_plan_broadcasts_catalog(spark, sf001):
