@@ -1,4 +1,8 @@
-"""Grouped counts, pivots and column profiles, each in one pass over the data."""
+"""Grouped counts, pivots, column profiles and correlations.
+
+Counts and pivots are single grouped aggregates; profiles take one pass over
+the table, and correlations one pass (two when a column holds nulls).
+"""
 
 from __future__ import annotations
 
@@ -33,7 +37,7 @@ def pivot_sum(df: DataFrame, row: str, col: str, value: str,
     return pivoted.agg(F.sum(value))
 
 
-def _stack(pairs: list[tuple[str, list[Column]]], names: list[str]) -> Column:
+def _rows_of(pairs: list[tuple[str, list[Column]]], names: list[str]) -> Column:
     """One output row per (label, columns) group, as a single generator."""
     return F.inline(F.array(*[
         F.struct(*[c.alias(n) for c, n in zip([F.lit(label), *cols], names)])
@@ -56,7 +60,7 @@ def describe_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     wide = df.agg(*aggs)
     rows = [(c, [F.col(f"{c}__n"), F.col(f"{c}__mean"), F.col(f"{c}__sd"),
                  F.col(f"{c}__min"), F.col(f"{c}__max")]) for c in cols]
-    return wide.select(_stack(rows, ["column_name", "count", "mean", "stddev", "min", "max"]))
+    return wide.select(_rows_of(rows, ["column_name", "count", "mean", "stddev", "min", "max"]))
 
 
 def _pair_stats(a: str, b: str) -> list[Column]:
