@@ -28,7 +28,7 @@ class GridResult:
 def tune_grid(train: DataFrame, make_estimator: Callable[[dict], object], grid: Sequence[dict],
               score: Callable[[DataFrame], float], train_ratio: float, seed: int,
               key: Sequence[str], larger_is_better: bool = True,
-              parallelism: int = 4) -> GridResult:
+              parallelism: int = 8) -> GridResult:
     """Fit every candidate on ``train_ratio`` of ``train``, score it on the rest,
     pick the best (ties to the earlier candidate in ``grid``) and refit it on
     all of ``train``. Up to ``parallelism`` candidates are fitted at once, each

@@ -139,3 +139,18 @@ def test_complete_mode_rewrites_whole_result(spark, sf001, scratch):
     got = spark.read.parquet(table)
     expected = logs.groupBy("level").agg(F.count(F.lit(1)).alias("total"))
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_final_windows_of_one_batch_replay(spark, sf001):
+    # Replayed as one batch, nothing is late: every window that ends at or
+    # before the final watermark (latest time minus the delay) is emitted
+    # with its full count, and no other window is.
+    from learnlens.streaming.windows import tumbling_counts
+    records = load_table(spark, sf001, "view_reports")
+    got = streams.course_watch_final_windows(spark, sf001, delay="10 minutes")
+    latest = records.agg(F.max("timestamp")).first()[0]
+    import datetime as dt
+    expected = (tumbling_counts(watched_views(records), "timestamp", ["course_name"], "2 minutes",
+                                5, "seconds_watched")
+                .where(F.col("window_end") <= F.lit(latest - dt.timedelta(minutes=10))))
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
