@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from learnlens.functions.numbers import integer_text, square_root
+from learnlens.functions.numbers import integer_text, round_to, square_root
 from learnlens.functions.rules import has_passed, is_top_grade
 from learnlens.operators.aggregates import pivot_stats
 from learnlens.sources.tables import load_table
@@ -38,8 +38,8 @@ def subject_year_stats(results: DataFrame, places: int = 2) -> DataFrame:
     """Mean and sample deviation of valid scores per (subject, year), rounded."""
     score = integer_text("score")
     return results.groupBy("subject", "year").agg(
-        F.round(F.avg(score), places).alias("mean_score"),
-        F.round(F.stddev_samp(score), places).alias("stddev_score"))
+        round_to(F.avg(score), places).alias("mean_score"),
+        round_to(F.stddev_samp(score), places).alias("stddev_score"))
 
 
 def subject_year_pivot(results: DataFrame, places: int = 2) -> DataFrame:

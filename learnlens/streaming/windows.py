@@ -11,16 +11,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from learnlens.functions.numbers import safe_cast
+
 
 def decode_views(records: DataFrame) -> DataFrame:
     """Message records to (partition, offset, timestamp, course_name), text unchanged."""
     return records.select("partition", "offset", "timestamp",
-                          F.col("value").cast("string").alias("course_name"))
+                          safe_cast("value", "string").alias("course_name"))
 
 
 def watched_views(records: DataFrame) -> DataFrame:
     """Decoded view records with a course name (null payloads left out)."""
-    return (records.select("timestamp", F.col("value").cast("string").alias("course_name"))
+    return (records.select("timestamp", safe_cast("value", "string").alias("course_name"))
             .where(F.col("course_name").isNotNull()))
 
 

@@ -154,3 +154,26 @@ def test_final_windows_of_one_batch_replay(spark, sf001):
                                 5, "seconds_watched")
                 .where(F.col("window_end") <= F.lit(latest - dt.timedelta(minutes=10))))
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_landing_is_exactly_once_across_restart(spark, sf001, scratch):
+    from learnlens.streaming.windows import decode_views
+    records = load_table(spark, sf001, "view_reports")
+    parts = stage_in_parts(spark, records, os.path.join(scratch, "staged"), 3, "offset")
+    source = os.path.join(scratch, "source")
+    _move_parts(spark, parts[:2], source)
+    table, ckpt = os.path.join(scratch, "table"), os.path.join(scratch, "ckpt")
+
+    def run():
+        stream = read_table_stream(spark, source, max_files_per_trigger=1, schema=records.schema)
+        jobs.finish(jobs.start_append(decode_views(stream), table, ckpt))
+
+    run()
+    run()  # a restart with nothing new adds nothing
+    _move_parts(spark, parts[2:], source + "_more", base=1_800_000_000)
+    for name in os.listdir(source + "_more"):
+        os.link(os.path.join(source + "_more", name), os.path.join(source, "z" + name))
+    run()
+    landed = spark.read.parquet(table)
+    assert landed.count() == records.count()
+    assert landed.select("partition", "offset").distinct().count() == records.count()
