@@ -34,10 +34,12 @@ def main(argv=None) -> None:
     words.add_argument("--stop-words", required=True)
     words.add_argument("--output", required=True)
     words.add_argument("--top", type=int, default=50, help="0 writes every count")
+    words.add_argument("--stop-words-format", choices=["text", "parquet"], default="text")
 
     stops = sub.add_parser("derive-stop-words", help="words present in every course's subtitles")
     stops.add_argument("--tables", required=True)
     stops.add_argument("--output", required=True)
+    stops.add_argument("--format", choices=["parquet", "text"], default="parquet")
 
     trials = sub.add_parser("trial-report", help="print conversion tree rules and country index")
     trials.add_argument("--tables", required=True)
@@ -59,10 +61,11 @@ def main(argv=None) -> None:
         print(json.dumps(counts))
     elif args.job == "keywords":
         from learnlens.plans.keywords import run_keyword_job
-        run_keyword_job(spark, args.text, args.stop_words, args.output, args.top or None)
+        run_keyword_job(spark, args.text, args.stop_words, args.output, args.top or None,
+                        args.stop_words_format)
     elif args.job == "derive-stop-words":
         from learnlens.plans.keywords import stop_word_derivation, write_stop_words
-        write_stop_words(stop_word_derivation(spark, args.tables), args.output)
+        write_stop_words(stop_word_derivation(spark, args.tables), args.output, args.format)
     elif args.job == "trial-report":
         from learnlens.plans.trials import model_frame, print_conversion_report
         from learnlens.sources.tables import load_table

@@ -63,19 +63,41 @@ def derive_stop_words(lines: DataFrame, group_col: str = "course_id") -> DataFra
     return presence.where(F.col("_groups") == groups).select("word")
 
 
+def read_word_list(spark: SparkSession, uri: str, fmt: str = "text") -> DataFrame:
+    """A word list: a text file of one word per line, or a Parquet table with ``word``."""
+    if fmt == "text":
+        return read_text(spark, uri, "word")
+    if fmt == "parquet":
+        return spark.read.parquet(uri).select("word")
+    raise ValueError(f"unknown word list format {fmt!r}")
+
+
 def run_keyword_job(spark: SparkSession, text_uri: str, stop_words_uri: str, output_path: str,
-                    k: int | None = 50) -> None:
-    """Read subtitle text and a stop list (one word per line) from files or object
-    storage, and write the top-k words, or every count when ``k`` is None."""
+                    k: int | None = 50, stop_words_format: str = "text") -> None:
+    """Read subtitle text and a stop list from files or object storage, and write
+    the top-k words, or every count when ``k`` is None."""
     lines = read_text(spark, text_uri, "text")
-    stops = read_text(spark, stop_words_uri, "word")
+    stops = read_word_list(spark, stop_words_uri, stop_words_format)
     result = word_counts(lines, stops) if k is None else keyword_top(lines, stops, k)
     result.write.mode("errorifexists").parquet(output_path)
 
 
-def write_stop_words(stop_words: DataFrame, uri: str) -> None:
-    """Write a stop list as text, one word per line, where the keyword job reads it."""
-    stop_words.select("word").coalesce(1).write.mode("errorifexists").text(uri)
+def write_stop_words(stop_words: DataFrame, uri: str, fmt: str = "parquet") -> None:
+    """Write a stop list where the keyword job reads it.
+
+    Parquet keeps every word exactly; a text file (one word per line) cannot
+    hold a word that contains a line break, so text refuses such lists.
+    """
+    words = stop_words.select("word")
+    if fmt == "parquet":
+        words.write.mode("errorifexists").parquet(uri)
+    elif fmt == "text":
+        broken = words.where(F.col("word").rlike("[\\n\\r]")).limit(1).count()
+        if broken:
+            raise ValueError("a stop word holds a line break; write the list as parquet")
+        words.coalesce(1).write.mode("errorifexists").text(uri)
+    else:
+        raise ValueError(f"unknown word list format {fmt!r}")
 
 
 # Bound queries ---------------------------------------------------------------
