@@ -142,16 +142,29 @@ class SlidingJob:
         changed = changed.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             write_batch(changed, self.panes, batch_id)
-            first, last = changed.agg(F.min("pane_start"), F.max("pane_start")).first()
+            first, last, distinct = changed.agg(
+                F.min("pane_start"), F.max("pane_start"),
+                F.count_distinct("pane_start")).first()
             if first is None:
                 return
             back = self.length_s - self.slide_s
-            # Panes sharing a window with a changed pane.
-            lo = F.timestamp_seconds(F.lit(int(first.timestamp()) - back))
-            hi = F.timestamp_seconds(F.lit(int(last.timestamp()) + back))
+            lo_s, hi_s = int(first.timestamp()) - back, int(last.timestamp()) + back
+            # Panes sharing a window with a changed pane lie within ``back`` of it.
             current = read_latest_rows(
                 spark, self.panes, ["pane_start", *self.keys], ["pane_start", *self.keys, self.value],
-                with_batch=True, where=(F.col("pane_start") >= lo) & (F.col("pane_start") <= hi))
+                with_batch=True,
+                where=(F.col("pane_start") >= F.timestamp_seconds(F.lit(lo_s)))
+                & (F.col("pane_start") <= F.timestamp_seconds(F.lit(hi_s))))
+            span = (hi_s - lo_s) // self.slide_s + 1
+            near = distinct * (2 * (self.length_s // self.slide_s) - 1)
+            if 2 * near < span:
+                # Changes are sparse in time (late records far from the rest):
+                # read only the panes near a changed one, not the whole span.
+                q = F.unix_seconds("pane_start")
+                nearby = (changed.select(F.explode(F.sequence(q - F.lit(back), q + F.lit(back),
+                                                              F.lit(self.slide_s))).alias("_ps"))
+                          .distinct().select(F.timestamp_seconds("_ps").alias("pane_start")))
+                current = current.join(nearby, "pane_start", "left_semi")
             p = F.unix_seconds("pane_start")
             totals = (current.select(
                 F.explode(F.sequence(p - F.lit(back), p, F.lit(self.slide_s))).alias("_ws"),

@@ -177,3 +177,36 @@ def test_landing_is_exactly_once_across_restart(spark, sf001, scratch):
     landed = spark.read.parquet(table)
     assert landed.count() == records.count()
     assert landed.select("partition", "offset").distinct().count() == records.count()
+
+
+def test_sliding_with_far_late_record(spark, scratch):
+    # Two days of made-up view records, then a batch holding one current record
+    # and one that is two days late, which the job recomputes from nearby panes.
+    import datetime as dt
+    from learnlens.operators.ordering import top_k_per_group
+    t0 = dt.datetime(2024, 5, 1)
+    first = [(t0 + dt.timedelta(minutes=m), (b"a" if m % 3 else b"b")) for m in range(0, 2880, 7)]
+    second = [(t0 + dt.timedelta(minutes=2881), b"a"), (t0 + dt.timedelta(minutes=10), b"b")]
+    schema = "timestamp timestamp, value binary"
+    staged = []
+    for i, rows in enumerate((first, second)):
+        path = os.path.join(scratch, f"f{i}")
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(path)
+        staged.append(path)
+    source = os.path.join(scratch, "source")
+    _move_parts(spark, staged, source)
+    job = jobs.SlidingJob(os.path.join(scratch, "out"), ["course_name"], 3600, 60,
+                          "seconds_watched", top=1, ties=["course_name"])
+    stream = read_table_stream(spark, source, max_files_per_trigger=1,
+                               schema=spark.createDataFrame([], schema).schema)
+    jobs.finish(job.start(watched_views(stream), "timestamp", os.path.join(scratch, "ckpt"), 5))
+    everything = watched_views(spark.createDataFrame(first + second, schema))
+    expected = sliding_counts(everything, "timestamp", ["course_name"], "60 minutes", "1 minute",
+                              5, "seconds_watched")
+    got = job.read_totals(spark)
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+    boards = top_k_per_group(expected, ["window_start"], "seconds_watched", ["course_name"], 1)
+    boards = boards.select("window_start", "window_end", F.col("rank").cast("int"),
+                           "course_name", "seconds_watched")
+    got_boards = job.read_boards(spark)
+    assert got_boards.exceptAll(boards).count() == 0 and boards.exceptAll(got_boards).count() == 0
