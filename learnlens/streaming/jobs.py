@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from learnlens.operators.joins import broadcast_if_small
 from learnlens.operators.ordering import top_k_per_group
 from learnlens.streaming.sinks import (read_latest_groups, read_latest_rows, snapshot_groups,
                                       snapshot_rows, upsert_writer, write_batch)
@@ -142,29 +143,28 @@ class SlidingJob:
         changed = changed.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             write_batch(changed, self.panes, batch_id)
-            first, last, distinct = changed.agg(
-                F.min("pane_start"), F.max("pane_start"),
-                F.count_distinct("pane_start")).first()
+            # Time cut into buckets one window long: the panes sharing a window
+            # with a changed pane lie in its bucket or the two beside it.
+            bucket = F.floor(F.unix_seconds("pane_start") / F.lit(self.length_s))
+            first, last, buckets = changed.agg(
+                F.min("pane_start"), F.max("pane_start"), F.count_distinct(bucket)).first()
             if first is None:
                 return
             back = self.length_s - self.slide_s
             lo_s, hi_s = int(first.timestamp()) - back, int(last.timestamp()) + back
-            # Panes sharing a window with a changed pane lie within ``back`` of it.
             current = read_latest_rows(
                 spark, self.panes, ["pane_start", *self.keys], ["pane_start", *self.keys, self.value],
                 with_batch=True,
                 where=(F.col("pane_start") >= F.timestamp_seconds(F.lit(lo_s)))
                 & (F.col("pane_start") <= F.timestamp_seconds(F.lit(hi_s))))
-            span = (hi_s - lo_s) // self.slide_s + 1
-            near = distinct * (2 * (self.length_s // self.slide_s) - 1)
-            if 2 * near < span:
+            span_buckets = (hi_s - lo_s) // self.length_s + 1
+            if 4 * 3 * buckets < span_buckets:
                 # Changes are sparse in time (late records far from the rest):
-                # read only the panes near a changed one, not the whole span.
-                q = F.unix_seconds("pane_start")
-                nearby = (changed.select(F.explode(F.sequence(q - F.lit(back), q + F.lit(back),
-                                                              F.lit(self.slide_s))).alias("_ps"))
-                          .distinct().select(F.timestamp_seconds("_ps").alias("pane_start")))
-                current = current.join(nearby, "pane_start", "left_semi")
+                # read only the buckets around them, not the whole span.
+                near = (changed.select(F.explode(F.array(bucket - 1, bucket, bucket + 1)).alias("_b"))
+                        .distinct())
+                current = (current.withColumn("_b", bucket)
+                           .join(broadcast_if_small(near), "_b", "left_semi").drop("_b"))
             p = F.unix_seconds("pane_start")
             totals = (current.select(
                 F.explode(F.sequence(p - F.lit(back), p, F.lit(self.slide_s))).alias("_ws"),
