@@ -1,7 +1,7 @@
 """Streaming jobs over the view-record topic and the server log, bound to tables.
 
-Each function replays a stored table as a stream (one file at a time when
-the table is a folder of files), runs the job to the end of its input with a
+Each function replays a stored table as a stream (at most 256 files per
+micro-batch when the table is a folder of files), runs the job to the end of its input with a
 checkpoint in a fresh folder under the shared checkpoint folder, and returns
 the job's result table. In production the same jobs read the message topic
 or socket (``learnlens.streaming.sources``) and run on a processing-time
@@ -22,17 +22,22 @@ from learnlens.streaming.sources import read_table_stream
 from learnlens.streaming.windows import decode_views, watched_views
 
 SECONDS_PER_RECORD = 5
+# Files per micro-batch when a stored table is replayed: large tables replay in
+# a few hundred batches, each small enough for one round of state updates.
+REPLAY_FILES_PER_BATCH = 256
 DECODED_SCHEMA = "partition INT, offset BIGINT, timestamp TIMESTAMP, course_name STRING"
 WATCH_WINDOW_SCHEMA = ("window_start TIMESTAMP, window_end TIMESTAMP, course_name STRING, "
                        "seconds_watched BIGINT")
 
 
 def _records(spark, tables_dir):
-    return read_table_stream(spark, table_path(tables_dir, "view_reports"), max_files_per_trigger=1)
+    return read_table_stream(spark, table_path(tables_dir, "view_reports"),
+                             max_files_per_trigger=REPLAY_FILES_PER_BATCH)
 
 
 def _log_lines(spark, tables_dir):
-    return read_table_stream(spark, table_path(tables_dir, "app_logs"), max_files_per_trigger=1)
+    return read_table_stream(spark, table_path(tables_dir, "app_logs"),
+                             max_files_per_trigger=REPLAY_FILES_PER_BATCH)
 
 
 def view_stream_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
