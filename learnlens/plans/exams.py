@@ -162,9 +162,11 @@ FRENCH_SCORES_SQL = "SELECT score, year FROM exam_results WHERE subject = 'Frenc
 
 FRENCH_MEAN_SQL = f"SELECT avg({VALID_SCORE_SQL}) AS mean_score FROM exam_results WHERE subject = 'French'"
 
+VALID_SCORE_BIGINT_SQL = VALID_SCORE_SQL.replace("AS INTEGER", "AS BIGINT")
+
 SCORE_TOTALS_SQL = f"""
-SELECT CAST(count(*) AS BIGINT) AS results, CAST(count({VALID_SCORE_SQL}) AS BIGINT) AS scored,
-       CAST(coalesce(sum({VALID_SCORE_SQL}), 0) AS BIGINT) AS score_sum
+SELECT CAST(count(*) AS BIGINT) AS results, CAST(count({VALID_SCORE_BIGINT_SQL}) AS BIGINT) AS scored,
+       CAST(coalesce(sum({VALID_SCORE_BIGINT_SQL}), 0) AS BIGINT) AS score_sum
 FROM exam_results
 """
 

@@ -162,3 +162,31 @@ SELECT column_name, value,
        CAST(rows AS BIGINT) AS rows
 FROM counts
 """
+
+
+def _one_hot_sql(column: str, alias: str) -> str:
+    """Indicator list of a category: one slot per index except the last."""
+    return (f"list_transform(range(CAST({alias}.n - 1 AS BIGINT)), "
+            f"lambda s: CASE WHEN s = {alias}.i THEN 1.0 ELSE 0.0 END)")
+
+
+FEATURE_VECTORS_SQL = f"""
+WITH frame AS ({MODEL_FRAME_SQL}),
+rows AS (SELECT * FROM frame WHERE payment_method_type IS NOT NULL AND country IS NOT NULL),
+pm AS (SELECT payment_method_type AS v, row_number() OVER (ORDER BY count(*) DESC, payment_method_type) - 1 AS i,
+              count(*) OVER () AS n FROM rows GROUP BY payment_method_type),
+co AS (SELECT country AS v, row_number() OVER (ORDER BY count(*) DESC, country) - 1 AS i,
+              count(*) OVER () AS n FROM rows GROUP BY country),
+rb AS (SELECT CAST(rebill_period_in_months AS VARCHAR) AS v,
+              row_number() OVER (ORDER BY count(*) DESC, CAST(rebill_period_in_months AS VARCHAR)) - 1 AS i,
+              count(*) OVER () AS n FROM rows GROUP BY rebill_period_in_months)
+SELECT r.customer_id,
+       list_concat([CAST(r.first_sub AS DOUBLE), CAST(r.age AS DOUBLE),
+                    CAST(r.all_time_views AS DOUBLE), CAST(r.last_month_views AS DOUBLE)],
+                   {_one_hot_sql("payment_method_type", "pm")},
+                   {_one_hot_sql("country", "co")},
+                   {_one_hot_sql("rebill_period_in_months", "rb")}) AS features,
+       r.label, r.inactive
+FROM rows r JOIN pm ON r.payment_method_type = pm.v JOIN co ON r.country = co.v
+JOIN rb ON CAST(r.rebill_period_in_months AS VARCHAR) = rb.v
+"""

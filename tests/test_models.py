@@ -116,6 +116,7 @@ CASES = [
     (houses.house_model_frame, houses.MODEL_FRAME_SQL),
     (subscribers.subscriber_model_frame, subscribers.MODEL_FRAME_SQL),
     (subscribers.subscriber_category_index, subscribers.CATEGORY_INDEX_SQL),
+    (subscribers.subscriber_feature_vectors, subscribers.FEATURE_VECTORS_SQL),
     (trials.trial_model_frame, trials.MODEL_FRAME_SQL),
     (trials.trial_country_group_counts, trials.GROUP_COUNTS_SQL),
     (trials.trial_country_index, trials.COUNTRY_INDEX_SQL),
