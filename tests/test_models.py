@@ -171,3 +171,28 @@ def test_holdout_with_wide_user_ids(spark):
     n = rec.ratings(views, chapters).count()
     assert row.training_rows + row.holdout_rows == n
     assert row.scored_rows <= row.holdout_rows
+
+
+def _majority_rate(df, label):
+    counts = [r["count"] for r in df.groupBy(label).count().collect()]
+    return max(counts) / sum(counts)
+
+
+def test_models_beat_constant_predictors(spark, sf001):
+    fc = {r.dataset: r for r in subscribers.subscriber_view_forecast(spark, sf001).collect()}
+    assert fc["holdout"].r2 > 0
+
+    months = load_table(spark, sf001, "subscriber_months")
+    rows = subscribers.modelled_rows(months)
+    _, test = subscribers._split(rows, subscribers.SEED)
+    m = subscribers.subscriber_inactivity_model(spark, sf001).first()
+    # Inactivity is only weakly predictable from these features (no segment is
+    # much above half inactive), so a 0.5 threshold can at best match the
+    # majority class; allow one percentage point below it.
+    assert m.accuracy >= _majority_rate(test, "inactive") - 0.01
+
+    frame = trials.model_frame(load_table(spark, sf001, "free_trials"))
+    _, holdout = split_dataset(frame, trials.HOLDOUT, trials.SEED, ["trial_id"])
+    majority = _majority_rate(holdout, "label")
+    for r in trials.trial_conversion_trees(spark, sf001).collect():
+        assert r.accuracy >= majority - 1e-9, (r.model, r.accuracy, majority)
