@@ -1,12 +1,13 @@
 """Idempotent result tables for micro-batch output, and console or topic sinks.
 
-Each micro-batch writes its rows to its own folder, ``batch_id=N``, replacing
-whatever an earlier attempt of the same batch wrote. Readers take, for every
-key, the rows of the newest batch that wrote it, so a rerun batch replaces
-rather than adds and an upsert needs no table format beyond Parquet. Every
-so many batches the current rows are written as a snapshot
-(``<table>_snapshots/upto=N``); readers start from the newest snapshot and
-prune the batch folders it covers.
+Each micro-batch writes its rows to its own folder,
+``epoch=E/batch_id=N`` with E = N // 100, replacing whatever an earlier
+attempt of the same batch wrote. Readers take, for every key, the rows of the
+newest batch that wrote it, so a rerun batch replaces rather than adds and an
+upsert needs no table format beyond Parquet. Every so many batches the
+current rows are written as a snapshot (``<table>_snapshots/upto=N``);
+readers start from the newest snapshot and list only the epochs after it, so
+the folders a read touches do not grow with the stream's age.
 """
 
 from __future__ import annotations
@@ -17,8 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+# Micro-batches per epoch folder of a result table.
+EPOCH_BATCHES = 100
+
+
 def batch_folder(table: str, batch_id: int) -> str:
-    return f"{table}/batch_id={batch_id}"
+    return f"{table}/epoch={batch_id // EPOCH_BATCHES}/batch_id={batch_id}"
 
 
 def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
@@ -51,26 +56,35 @@ def snapshot_folder(table: str, batch_id: int) -> str:
     return f"{table}_snapshots/upto={batch_id}"
 
 
+def _numbered(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+    """Numbers N of the ``prefix=N`` sub-folders of a folder."""
+    if not _exists(spark, folder):
+        return []
+    fs, p = _fs(spark, folder)
+    return [int(s.getPath().getName()[len(prefix) + 1:]) for s in fs.listStatus(p)
+            if s.getPath().getName().startswith(prefix + "=")]
+
+
 def latest_snapshot(spark: SparkSession, table: str) -> int | None:
     """Batch id covered by the newest complete snapshot of ``table``, if any."""
     root = f"{table}_snapshots"
-    if not _exists(spark, root):
-        return None
-    fs, p = _fs(spark, root)
-    done = []
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if name.startswith("upto=") and fs.exists(status.getPath().suffix("/_SUCCESS")):
-            done.append(int(name[len("upto="):]))
-    return max(done) if done else None
-
-
-def _batch_ids(spark: SparkSession, table: str) -> list[int]:
-    if not _exists(spark, table):
-        return []
-    fs, p = _fs(spark, table)
-    return [int(s.getPath().getName()[len("batch_id="):]) for s in fs.listStatus(p)
-            if s.getPath().getName().startswith("batch_id=")]
+    fs, _ = _fs(spark, root)
+    for upto in sorted(_numbered(spark, root, "upto"), reverse=True):
+        path = spark._jvm.org.apache.hadoop.fs.Path(f"{snapshot_folder(table, upto)}/_SUCCESS")
+        if fs.exists(path):
+            return upto
+    return None
+
+
+def _later_batches(spark: SparkSession, table: str, covered: int | None) -> list[int]:
+    """Ids of the batches after ``covered``, listing only the epochs that can hold them."""
+    first_epoch = 0 if covered is None else (covered + 1) // EPOCH_BATCHES
+    ids = []
+    for epoch in _numbered(spark, table, "epoch"):
+        if epoch >= first_epoch:
+            ids += [b for b in _numbered(spark, f"{table}/epoch={epoch}", "batch_id")
+                    if covered is None or b > covered]
+    return ids
 
 
 def _batches(spark: SparkSession, table: str) -> tuple[DataFrame, bool]:
@@ -81,12 +95,14 @@ def _batches(spark: SparkSession, table: str) -> tuple[DataFrame, bool]:
     proportional to the live rows, not to the stream's age.
     """
     covered = latest_snapshot(spark, table)
-    later_ids = [b for b in _batch_ids(spark, table) if covered is None or b > covered]
+    later_ids = _later_batches(spark, table, covered)
     frames = []
     if covered is not None:
         frames.append(spark.read.parquet(snapshot_folder(table, covered)))
     if later_ids:
-        later = spark.read.parquet(table)
+        epochs = sorted({b // EPOCH_BATCHES for b in later_ids})
+        later = (spark.read.option("basePath", table)
+                 .parquet(*[f"{table}/epoch={e}" for e in epochs]).drop("epoch"))
         if covered is not None:
             later = later.where(F.col("batch_id") > covered)
         frames.append(later)
