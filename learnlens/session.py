@@ -20,14 +20,27 @@ UTC_SETTINGS = {
 }
 
 
+ROCKSDB_STATE_STORE = ("org.apache.spark.sql.execution.streaming.state."
+                       "RocksDBStateStoreProvider")
+
+
 def build_session(master: str | None = None, app_name: str = "learnlens",
-                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
-    """Create or fetch a session with UTC time and adaptive execution on."""
+                  shuffle_partitions: int | None = None, extra: dict | None = None,
+                  rocksdb_state: bool = False) -> SparkSession:
+    """Create or fetch a session with UTC time and adaptive execution on.
+
+    ``rocksdb_state`` keeps streaming state in RocksDB, off the JVM heap, which
+    suits long-running streams with large state; it must be chosen before a
+    stream's first checkpoint.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     for key, value in UTC_SETTINGS.items():
         builder = builder.config(key, value)
+    if rocksdb_state:
+        builder = builder.config("spark.sql.streaming.stateStore.providerClass",
+                                 ROCKSDB_STATE_STORE)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in (extra or {}).items():
