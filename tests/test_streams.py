@@ -210,3 +210,25 @@ def test_sliding_with_far_late_record(spark, scratch):
                            "course_name", "seconds_watched")
     got_boards = job.read_boards(spark)
     assert got_boards.exceptAll(boards).count() == 0 and boards.exceptAll(got_boards).count() == 0
+
+
+def test_tumbling_with_rocksdb_state(spark, sf001, scratch):
+    from learnlens.session import ROCKSDB_STATE_STORE
+    from learnlens.streaming.windows import tumbling_counts
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, ROCKSDB_STATE_STORE)
+    try:
+        logs = load_table(spark, sf001, "app_logs")
+        stream = read_table_stream(spark, os.path.join(sf001, "app_logs.parquet"))
+        table = os.path.join(scratch, "table")
+        jobs.finish(jobs.start_tumbling_upsert(stream, "received_at", ["level"], "2 minutes",
+                                               table, os.path.join(scratch, "ckpt")))
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+    got = jobs.read_tumbling(spark, table, ["level"])
+    expected = tumbling_counts(logs, "received_at", ["level"], "2 minutes")
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
