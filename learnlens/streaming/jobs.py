@@ -18,8 +18,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from learnlens.operators.joins import broadcast_if_small
 from learnlens.operators.ordering import top_k_per_group
-from learnlens.streaming.sinks import (read_latest_groups, read_latest_rows, snapshot_groups,
-                                      snapshot_rows, upsert_writer, write_batch)
+from learnlens.streaming.sinks import (batch_folder, later_batches, read_latest_groups,
+                                      read_latest_rows, snapshot_groups, snapshot_rows,
+                                      upsert_writer, write_batch)
 from learnlens.streaming.windows import tumbling_counts
 
 REPLAY = {"availableNow": True}
@@ -75,16 +76,21 @@ def start_final_windows(events: DataFrame, time_col: str, keys: Sequence[str], l
 
 def start_complete(result: DataFrame, table: str, checkpoint: str,
                    trigger: dict | None = None) -> StreamingQuery:
-    """Re-emit the whole aggregate on every trigger (complete mode), replacing
-    ``table`` each time; for results small enough to rewrite, such as totals
-    per key, and the only mode in which a stream may be sorted."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table)
-
-    return (result.writeStream.outputMode("complete").foreachBatch(write)
+    """Re-emit the whole aggregate on every trigger (complete mode), each time as
+    that batch's rows of ``table``; for results small enough to rewrite, such as
+    totals per key, and the only mode in which a stream may be sorted. Every
+    trigger's result is kept in its own folder, so ``table`` never has to be
+    emptied; ``read_complete`` returns the newest."""
+    return (result.writeStream.outputMode("complete").foreachBatch(upsert_writer(table))
             .option("checkpointLocation", checkpoint).trigger(**(trigger or REPLAY)).start())
 
 
+def read_complete(spark, table: str) -> DataFrame:
+    """The newest complete result written by ``start_complete``."""
+    newest = max(later_batches(spark, table, None))
+    return spark.read.parquet(batch_folder(table, newest))
+
+
 def start_micro_batch_totals(stream: DataFrame, keys: Sequence[str], table: str,
                              checkpoint: str, weight: int = 1, value: str = "total",
                              trigger: dict | None = None) -> StreamingQuery:

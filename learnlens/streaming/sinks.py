@@ -76,7 +76,7 @@ def latest_snapshot(spark: SparkSession, table: str) -> int | None:
     return None
 
 
-def _later_batches(spark: SparkSession, table: str, covered: int | None) -> list[int]:
+def later_batches(spark: SparkSession, table: str, covered: int | None) -> list[int]:
     """Ids of the batches after ``covered``, listing only the epochs that can hold them."""
     first_epoch = 0 if covered is None else (covered + 1) // EPOCH_BATCHES
     ids = []
@@ -95,7 +95,7 @@ def _batches(spark: SparkSession, table: str) -> tuple[DataFrame, bool]:
     proportional to the live rows, not to the stream's age.
     """
     covered = latest_snapshot(spark, table)
-    later_ids = _later_batches(spark, table, covered)
+    later_ids = later_batches(spark, table, covered)
     frames = []
     if covered is not None:
         frames.append(spark.read.parquet(snapshot_folder(table, covered)))

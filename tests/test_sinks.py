@@ -18,7 +18,7 @@ def test_newest_rows_across_epochs_and_snapshots(spark, scratch):
     got = {(r.k, r.v) for r in sinks.read_latest_rows(spark, table, ["k"], ["k", "v"]).collect()}
     assert got == {("a", 2), ("b", 4), ("c", 1)}
     # Only the epoch after the snapshot is read.
-    assert sinks._later_batches(spark, table, 150) == [205]
+    assert sinks.later_batches(spark, table, 150) == [205]
 
 
 def test_newest_groups(spark, scratch):

@@ -136,7 +136,7 @@ def test_complete_mode_rewrites_whole_result(spark, sf001, scratch):
     table = os.path.join(scratch, "totals")
     result = stream.groupBy("level").agg(F.count(F.lit(1)).alias("total"))
     jobs.finish(jobs.start_complete(result, table, os.path.join(scratch, "ckpt")))
-    got = spark.read.parquet(table)
+    got = jobs.read_complete(spark, table)
     expected = logs.groupBy("level").agg(F.count(F.lit(1)).alias("total"))
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
 
