@@ -73,8 +73,13 @@ def recommendations(views: DataFrame, chapters: DataFrame, n: int = 5,
     ALS needs 32-bit ids; when user ids do not fit, users are numbered
     densely for the fit and mapped back afterwards.
     """
-    rated, users, user_col = _int_users(ratings(views, chapters))
-    recs = recommend(fit_als(rated, seed, user_col=user_col), n, user_col)
+    rated = ratings(views, chapters).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        numbered, users, user_col = _int_users(rated)
+        model = fit_als(numbered, seed, user_col=user_col)
+    finally:
+        rated.unpersist()
+    recs = recommend(model, n, user_col)
     if users is None:
         return recs
     return (recs.withColumnRenamed("user_id", "user_index")
