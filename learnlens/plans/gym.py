@@ -120,11 +120,14 @@ def gym_cluster_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def gym_cluster_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
-    sweep = cluster_sweep(_gym(spark, tables_dir))
-    sizes, quality = cluster_report(sweep)
-    return (quality.join(sizes.groupBy("k").agg(
-        F.sort_array(F.collect_list("size")).alias("sizes")), "k")
-        .select("k", "sizes", "sse", "silhouette"))
+    sweep = cluster_sweep(_gym(spark, tables_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        sizes, quality = cluster_report(sweep)
+        per_k = sizes.groupBy("k").agg(F.sort_array(F.collect_list("size")).alias("sizes"))
+        rows = quality.join(per_k, "k").select("k", "sizes", "sse", "silhouette").collect()
+    finally:
+        sweep.unpersist()
+    return spark.createDataFrame(rows, "k int, sizes array<bigint>, sse double, silhouette double")
 
 
 # The same result in SQL over tables registered under their names.

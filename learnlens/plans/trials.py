@@ -9,6 +9,7 @@ chapters accessed and seconds watched. Trees and forests are fitted on an
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import DataFrame, SparkSession
@@ -61,11 +62,18 @@ def _split(vectors: DataFrame, seed: int):
 
 
 def conversion_trees(frame: DataFrame, seed: int = SEED):
-    """Fit the depth-3 tree and 20-tree forest; returns models and hold-out rows."""
+    """Fit the depth-3 tree and 20-tree forest; returns models and hold-out rows.
+
+    Training rows are persisted for the two fits and released after.
+    """
     train, test = _split(feature_vectors(frame), seed)
-    tree = DecisionTreeClassifier(maxDepth=MAX_DEPTH, impurity="gini", seed=seed).fit(train)
-    forest = RandomForestClassifier(numTrees=FOREST_TREES, maxDepth=MAX_DEPTH, impurity="gini",
-                                    seed=seed).fit(train)
+    train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        tree = DecisionTreeClassifier(maxDepth=MAX_DEPTH, impurity="gini", seed=seed).fit(train)
+        forest = RandomForestClassifier(numTrees=FOREST_TREES, maxDepth=MAX_DEPTH,
+                                        impurity="gini", seed=seed).fit(train)
+    finally:
+        train.unpersist()
     return tree, forest, test
 
 
