@@ -151,7 +151,7 @@ FROM course_titles WHERE title IS NULL
 
 CLEAN_VIEWS_SQL = f"""
 SELECT v.user_id, v.chapter_id, c.course_id,
-       CAST({VIEW_TIME_SQL.replace('date_and_time', 'v.date_and_time')} AS TIMESTAMPTZ) AS viewed_at
+       CAST({VIEW_TIME_SQL.replace('date_and_time', 'v.date_and_time')} AS TIMESTAMP) AS viewed_at
 FROM chapter_views v JOIN (SELECT DISTINCT chapter_id, course_id FROM chapters) c
   ON v.chapter_id = c.chapter_id
 WHERE v.user_id IS NOT NULL
@@ -160,7 +160,7 @@ WHERE v.user_id IS NOT NULL
 
 VIEW_RECORDS_SQL = f"""
 SELECT CAST(NULL AS BLOB) AS key, encode(t.title) AS value,
-       CAST({VIEW_TIME_SQL.replace('date_and_time', 'v.date_and_time')} AS TIMESTAMPTZ) AS timestamp
+       CAST({VIEW_TIME_SQL.replace('date_and_time', 'v.date_and_time')} AS TIMESTAMP) AS timestamp
 FROM chapter_views v
 LEFT JOIN (SELECT DISTINCT chapter_id, course_id FROM chapters) c ON v.chapter_id = c.chapter_id
 LEFT JOIN course_titles t ON c.course_id = t.course_id

@@ -118,17 +118,19 @@ def log_arrival_batch_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.read_tumbling(spark, f"{root}/table", ["level"], "total", "batch_start", None)
 
 
-# The same final results in SQL over tables registered under their names.
+# The same final results in SQL over tables registered under their names; times
+# are naive UTC timestamps, as Spark returns them in a UTC session.
 
 DECODE_SQL = """
-SELECT partition, "offset", timestamp, decode(value) AS course_name FROM view_reports
+SELECT partition, "offset", timezone('UTC', timestamp) AS timestamp, decode(value) AS course_name
+FROM view_reports
 """
 
 
 def _tumbling_sql(seconds: int, start: str, end: bool) -> str:
-    end_col = f", to_timestamp(b + {seconds}) AS window_end" if end else ""
+    end_col = f", timezone('UTC', to_timestamp(b + {seconds})) AS window_end" if end else ""
     return f"""
-SELECT to_timestamp(b) AS {start}{end_col}, course_name,
+SELECT timezone('UTC', to_timestamp(b)) AS {start}{end_col}, course_name,
        CAST({SECONDS_PER_RECORD} * count(*) AS BIGINT) AS seconds_watched
 FROM (SELECT decode(value) AS course_name,
              CAST(floor(epoch(timestamp) / {seconds}) AS BIGINT) * {seconds} AS b
@@ -142,7 +144,8 @@ BATCH_TOTALS_SQL = _tumbling_sql(1, "batch_start", False)
 
 SLIDING_CTE = f"""
 sliding AS (
-  SELECT to_timestamp(ws) AS window_start, to_timestamp(ws + 3600) AS window_end, course_name,
+  SELECT timezone('UTC', to_timestamp(ws)) AS window_start,
+         timezone('UTC', to_timestamp(ws + 3600)) AS window_end, course_name,
          CAST({SECONDS_PER_RECORD} * count(*) AS BIGINT) AS seconds_watched
   FROM (SELECT decode(value) AS course_name,
                CAST(floor(epoch(timestamp) / 60) AS BIGINT) * 60 - 60 * k AS ws
@@ -163,7 +166,8 @@ SELECT window_start, window_end, rank, course_name, seconds_watched FROM (
 
 def _level_window_sql(time_expr: str, where: str = "") -> str:
     return f"""
-SELECT to_timestamp(ws) AS window_start, to_timestamp(ws + 120) AS window_end, level,
+SELECT timezone('UTC', to_timestamp(ws)) AS window_start,
+       timezone('UTC', to_timestamp(ws + 120)) AS window_end, level,
        CAST(count(*) AS BIGINT) AS total
 FROM (SELECT level, CAST(floor(epoch({time_expr}) / 2) AS BIGINT) * 2 - 2 * k AS ws
       FROM app_logs, range(60) r(k) {where})
@@ -180,7 +184,8 @@ _LOG_TIME = r"""(CASE WHEN regexp_matches(datetime,
 LOG_EVENT_TIME_SQL = _level_window_sql(_LOG_TIME, f"WHERE {_LOG_TIME} IS NOT NULL")
 
 LOG_ARRIVAL_SQL = """
-SELECT to_timestamp(CAST(floor(epoch(received_at) / 2) AS BIGINT) * 2) AS batch_start, level,
+SELECT timezone('UTC', to_timestamp(CAST(floor(epoch(received_at) / 2) AS BIGINT) * 2)) AS batch_start,
+       level,
        CAST(count(*) AS BIGINT) AS total
 FROM app_logs GROUP BY batch_start, level
 """
