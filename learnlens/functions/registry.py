@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from learnlens.functions.rules import EUROPEAN_COUNTRIES, TOP_COUNTRIES
+from learnlens.functions.rules import (DEFAULT_TIERS, EUROPEAN_COUNTRIES, GENERAL_GRADES,
+                                      STRICT_GRADES, STRICT_SUBJECT, TOP_COUNTRIES)
 from learnlens.functions.time import MONTH_NAMES
 
 
@@ -19,6 +20,11 @@ def register_functions(spark: SparkSession) -> list[str]:
     rejects them directly in ORDER BY; project them in a subquery first.
     """
     months = _sql_list(MONTH_NAMES)
+
+    def starts(grades):
+        return " OR ".join(f"startswith(grade, '{g}')" for g in grades)
+
+    tiers = " ".join(f"WHEN share > {t} THEN {p}" for t, p in DEFAULT_TIERS)
     definitions = {
         "month_number": (
             "name STRING", "INT",
@@ -27,9 +33,9 @@ def register_functions(spark: SparkSession) -> list[str]:
             f"THEN CAST(array_position(array({months}), name) AS INT) ELSE 12 END"),
         "has_passed": (
             "grade STRING, subject STRING", "BOOLEAN",
-            "CASE WHEN grade IS NULL OR subject IS NULL THEN NULL "
-            "WHEN subject = 'Biology' THEN startswith(grade, 'A') "
-            "ELSE startswith(grade, 'A') OR startswith(grade, 'B') OR startswith(grade, 'C') END"),
+            f"CASE WHEN grade IS NULL OR subject IS NULL THEN NULL "
+            f"WHEN subject = '{STRICT_SUBJECT}' THEN {starts(STRICT_GRADES)} "
+            f"ELSE {starts(GENERAL_GRADES)} END"),
         "is_top_grade": ("grade STRING", "BOOLEAN", "grade = 'A+'"),
         "country_group": (
             "code STRING", "STRING",
@@ -37,8 +43,7 @@ def register_functions(spark: SparkSession) -> list[str]:
             f"WHEN code IN ({_sql_list(EUROPEAN_COUNTRIES)}) THEN 'EUROPE' ELSE 'OTHER' END"),
         "tier_points": (
             "share DOUBLE", "INT",
-            "CASE WHEN share > 0.9 THEN 10 WHEN share > 0.5 THEN 4 "
-            "WHEN share > 0.25 THEN 2 ELSE 0 END"),
+            f"CASE {tiers} ELSE 0 END"),
     }
     for name, (params, returns, body) in definitions.items():
         spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}({params}) "

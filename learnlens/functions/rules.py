@@ -9,6 +9,10 @@ from pyspark.sql import functions as F
 
 # Share-of-course thresholds (strictly above) and the points they earn.
 DEFAULT_TIERS = ((0.9, 10), (0.5, 4), (0.25, 2))
+# The subject that passes only on an A grade, and the grades that pass elsewhere.
+STRICT_SUBJECT = "Biology"
+STRICT_GRADES = ("A",)
+GENERAL_GRADES = ("A", "B", "C")
 
 # Trial countries reported under their own code.
 TOP_COUNTRIES = ["GB", "US", "IN", "UNKNOWN"]
@@ -33,9 +37,9 @@ def tier_points(share: Column | str, tiers: Sequence[tuple[float, int]] = DEFAUL
     return expr.otherwise(F.lit(default)).cast("int")
 
 
-def has_passed(grade: Column | str, subject: Column | str, strict_subject: str = "Biology",
-               strict_grades: Sequence[str] = ("A",),
-               general_grades: Sequence[str] = ("A", "B", "C")) -> Column:
+def has_passed(grade: Column | str, subject: Column | str, strict_subject: str = STRICT_SUBJECT,
+               strict_grades: Sequence[str] = STRICT_GRADES,
+               general_grades: Sequence[str] = GENERAL_GRADES) -> Column:
     """Pass mark: the strict subject needs an A grade, any other subject A, B or C.
 
     Matching is case-sensitive with no trimming; null in either input gives null.

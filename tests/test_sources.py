@@ -118,3 +118,14 @@ def test_micro_batch_totals_sum_to_input(spark, sf001, scratch):
                                               os.path.join(scratch, "ckpt")))
     total = spark.read.parquet(table).agg(F.sum("total")).first()[0]
     assert total == load_table(spark, sf001, "app_logs").count()
+
+
+def test_sql_tier_points_match_columns(spark):
+    from learnlens.functions.rules import tier_points
+    register_functions(spark)
+    df = spark.createDataFrame([(x,) for x in (0.0, 0.25, 0.26, 0.5, 0.51, 0.9, 0.91, 1.0)],
+                               "share double")
+    df.createOrReplaceTempView("shares")
+    via_sql = [r.p for r in spark.sql("SELECT tier_points(share) AS p FROM shares").collect()]
+    via_cols = [r.p for r in df.select(tier_points("share").alias("p")).collect()]
+    assert via_sql == via_cols == [0, 0, 2, 2, 4, 4, 10, 10]
