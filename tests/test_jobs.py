@@ -65,3 +65,23 @@ def test_text_stop_list_refuses_line_breaks(spark, scratch):
     words = spark.createDataFrame([("ok",), ("two\nlines",)], "word string")
     with pytest.raises(ValueError):
         keywords.write_stop_words(words, os.path.join(scratch, "stops"), "text")
+
+
+def test_command_line_jobs(spark, sf001, scratch, capsys):
+    import json
+
+    from learnlens.__main__ import main
+    from tests.test_engagement import small_views
+
+    views, chapters, titles = small_views(spark)
+    for name, df in (("views", views), ("chapters", chapters), ("titles", titles)):
+        df.coalesce(1).write.csv(os.path.join(scratch, name))
+    main(["course-ranking", "--views", os.path.join(scratch, "views"),
+          "--chapters", os.path.join(scratch, "chapters"),
+          "--titles", os.path.join(scratch, "titles"), "--output", os.path.join(scratch, "out")])
+    assert json.loads(capsys.readouterr().out.strip().splitlines()[-1]) == {"courses": 3}
+
+    main(["view-ingest", "--tables", sf001, "--output", os.path.join(scratch, "clean"),
+          "--quarantine", os.path.join(scratch, "bad")])
+    counts = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
+    assert counts["usable"] + counts["quarantined"] == load_table(spark, sf001, "chapter_views").count()
