@@ -1,9 +1,9 @@
 """Streaming jobs over the view-record topic and the server log, bound to tables.
 
 Each function replays a stored table as a stream (at most 256 files per
-micro-batch when the table is a folder of files), runs the job to the end of its input with a
-checkpoint in a fresh folder under the shared checkpoint folder, and returns
-the job's result table. In production the same jobs read the message topic
+micro-batch when the table is a folder of files), runs the job to the end of
+its input with a checkpoint in a fresh folder under the shared checkpoint
+folder, and returns the job's result table. In production the same jobs read the message topic
 or socket (``learnlens.streaming.sources``) and run on a processing-time
 trigger; restarting with the same checkpoint resumes without loss or
 double counting.
@@ -28,6 +28,11 @@ REPLAY_FILES_PER_BATCH = 256
 DECODED_SCHEMA = "partition INT, offset BIGINT, timestamp TIMESTAMP, course_name STRING"
 WATCH_WINDOW_SCHEMA = ("window_start TIMESTAMP, window_end TIMESTAMP, course_name STRING, "
                        "seconds_watched BIGINT")
+WATCH_BATCH_SCHEMA = "batch_start TIMESTAMP, course_name STRING, seconds_watched BIGINT"
+WATCH_BOARD_SCHEMA = ("window_start TIMESTAMP, window_end TIMESTAMP, rank INT, course_name STRING, "
+                      "seconds_watched BIGINT")
+LEVEL_WINDOW_SCHEMA = "window_start TIMESTAMP, window_end TIMESTAMP, level STRING, total BIGINT"
+LEVEL_BATCH_SCHEMA = "batch_start TIMESTAMP, level STRING, total BIGINT"
 
 
 def _records(spark, tables_dir):
@@ -47,21 +52,32 @@ def view_stream_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(DECODED_SCHEMA).parquet(f"{root}/table")
 
 
-def _watch_tumbling(spark, tables_dir, job, length, start="window_start", end="window_end"):
+def _or_empty(spark, read, schema):
+    """The result table, or an empty one when the replay wrote no rows."""
+    try:
+        return read()
+    except FileNotFoundError:
+        return spark.createDataFrame([], schema)
+
+
+def _watch_tumbling(spark, tables_dir, job, length, schema, start="window_start",
+                    end="window_end"):
     root = run_folder(spark, job)
     jobs.finish(jobs.start_tumbling_upsert(
         watched_views(_records(spark, tables_dir)), "timestamp", ["course_name"], length,
         f"{root}/table", f"{root}/checkpoint", SECONDS_PER_RECORD, "seconds_watched", start, end))
-    return jobs.read_tumbling(spark, f"{root}/table", ["course_name"], "seconds_watched", start, end)
+    return _or_empty(spark, lambda: jobs.read_tumbling(
+        spark, f"{root}/table", ["course_name"], "seconds_watched", start, end), schema)
 
 
 def course_watch_tumbling(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _watch_tumbling(spark, tables_dir, "course_watch_tumbling", "2 minutes")
+    return _watch_tumbling(spark, tables_dir, "course_watch_tumbling", "2 minutes",
+                           WATCH_WINDOW_SCHEMA)
 
 
 def course_watch_batch_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _watch_tumbling(spark, tables_dir, "course_watch_batch_totals", "1 second",
-                           start="batch_start", end=None)
+                           WATCH_BATCH_SCHEMA, start="batch_start", end=None)
 
 
 def _watch_sliding(spark, tables_dir, job, top=None):
@@ -74,11 +90,13 @@ def _watch_sliding(spark, tables_dir, job, top=None):
 
 
 def course_watch_sliding_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _watch_sliding(spark, tables_dir, "course_watch_sliding_totals").read_totals(spark)
+    sliding = _watch_sliding(spark, tables_dir, "course_watch_sliding_totals")
+    return _or_empty(spark, lambda: sliding.read_totals(spark), WATCH_WINDOW_SCHEMA)
 
 
 def course_watch_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _watch_sliding(spark, tables_dir, "course_watch_leaderboard", top=50).read_boards(spark)
+    sliding = _watch_sliding(spark, tables_dir, "course_watch_leaderboard", top=50)
+    return _or_empty(spark, lambda: sliding.read_boards(spark), WATCH_BOARD_SCHEMA)
 
 
 def course_watch_final_windows(spark: SparkSession, tables_dir: str,
@@ -94,7 +112,7 @@ def _level_sliding(spark, stream, time_col, job):
     root = run_folder(spark, job)
     sliding = jobs.SlidingJob(f"{root}/table", ["level"], 120, 2, "total")
     jobs.finish(sliding.start(stream, time_col, f"{root}/checkpoint"))
-    return sliding.read_totals(spark)
+    return _or_empty(spark, lambda: sliding.read_totals(spark), LEVEL_WINDOW_SCHEMA)
 
 
 def log_stream_level_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -115,7 +133,8 @@ def log_arrival_batch_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     jobs.finish(jobs.start_tumbling_upsert(lines, "received_at", ["level"], "2 seconds",
                                            f"{root}/table", f"{root}/checkpoint",
                                            start="batch_start", end=None))
-    return jobs.read_tumbling(spark, f"{root}/table", ["level"], "total", "batch_start", None)
+    return _or_empty(spark, lambda: jobs.read_tumbling(
+        spark, f"{root}/table", ["level"], "total", "batch_start", None), LEVEL_BATCH_SCHEMA)
 
 
 # The same final results in SQL over tables registered under their names; times

@@ -232,3 +232,19 @@ def test_tumbling_with_rocksdb_state(spark, sf001, scratch):
     got = jobs.read_tumbling(spark, table, ["level"])
     expected = tumbling_counts(logs, "received_at", ["level"], "2 minutes")
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_empty_replay_gives_empty_results(spark, scratch):
+    # A made-up topic whose only record has no payload: every job leaves it out.
+    import datetime as dt
+    tables = os.path.join(scratch, "tables")
+    os.makedirs(tables)
+    spark.createDataFrame(
+        [(None, None, "viewrecords", 0, 0, dt.datetime(2024, 5, 1), 0)],
+        "key binary, value binary, topic string, partition int, offset bigint, "
+        "timestamp timestamp, timestampType int").coalesce(1).write.parquet(
+        os.path.join(tables, "view_reports.parquet"))
+    for job in (streams.course_watch_tumbling, streams.course_watch_batch_totals,
+                streams.course_watch_sliding_totals, streams.course_watch_leaderboard,
+                streams.course_watch_final_windows):
+        assert job(spark, tables).count() == 0, job.__name__
