@@ -41,6 +41,15 @@ def main(argv=None) -> None:
     stops.add_argument("--output", required=True)
     stops.add_argument("--format", choices=["parquet", "text"], default="parquet")
 
+    marks = sub.add_parser("exam-pass-marks", help="mark exam results read from a CSV with a header")
+    marks.add_argument("--input", required=True)
+    marks.add_argument("--output", required=True)
+
+    report = sub.add_parser("log-report", help="log lines per level and month or year, from CSV")
+    report.add_argument("--input", required=True)
+    report.add_argument("--output", required=True)
+    report.add_argument("--period", choices=["month", "year"], default="month")
+
     trials = sub.add_parser("trial-report", help="print conversion tree rules and country index")
     trials.add_argument("--tables", required=True)
 
@@ -66,6 +75,15 @@ def main(argv=None) -> None:
     elif args.job == "derive-stop-words":
         from learnlens.plans.keywords import stop_word_derivation, write_stop_words
         write_stop_words(stop_word_derivation(spark, args.tables), args.output, args.format)
+    elif args.job == "exam-pass-marks":
+        from learnlens.plans.exams import pass_marks
+        from learnlens.sources.files import read_csv_header
+        pass_marks(read_csv_header(spark, args.input)).write.mode("errorifexists").parquet(
+            args.output)
+    elif args.job == "log-report":
+        from learnlens.plans.logs import period_report, read_log_csv
+        period_report(read_log_csv(spark, args.input), args.period).write.mode(
+            "errorifexists").parquet(args.output)
     elif args.job == "trial-report":
         from learnlens.plans.trials import model_frame, print_conversion_report
         from learnlens.sources.tables import load_table

@@ -85,3 +85,22 @@ def test_command_line_jobs(spark, sf001, scratch, capsys):
           "--quarantine", os.path.join(scratch, "bad")])
     counts = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
     assert counts["usable"] + counts["quarantined"] == load_table(spark, sf001, "chapter_views").count()
+
+
+def test_command_line_csv_reports(spark, scratch):
+    from learnlens.__main__ import main
+    students = os.path.join(scratch, "students.csv")
+    with open(students, "w") as fh:
+        fh.write("subject,year,score,grade\nBiology,2007,91,A+\nBiology,2008,70,B\n")
+    main(["exam-pass-marks", "--input", students, "--output", os.path.join(scratch, "marks")])
+    marks = spark.read.parquet(os.path.join(scratch, "marks")).orderBy("year").collect()
+    assert [r.passed for r in marks] == [True, False]
+
+    biglog = os.path.join(scratch, "biglog.csv")
+    with open(biglog, "w") as fh:
+        fh.write("level,datetime\nWARN,2016-12-18 16:27:00\nFATAL,2015-4-21 14:32:21\n")
+    main(["log-report", "--input", biglog, "--output", os.path.join(scratch, "report"),
+          "--period", "year"])
+    got = {(r.level, r.year, r.total) for r in
+           spark.read.parquet(os.path.join(scratch, "report")).collect()}
+    assert got == {("WARN", "2016", 1), ("FATAL", "2015", 1)}
