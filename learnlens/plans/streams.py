@@ -14,11 +14,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from learnlens.functions.text import split_field
 from learnlens.functions.time import parse_log_datetime
 from learnlens.session import run_folder
 from learnlens.sources.tables import table_path
 from learnlens.streaming import jobs
-from learnlens.streaming.sources import read_table_stream
+from learnlens.streaming.sources import read_socket_stream, read_table_stream
 from learnlens.streaming.windows import decode_views, watched_views
 
 SECONDS_PER_RECORD = 5
@@ -127,6 +128,25 @@ def log_event_time_level_counts(spark: SparkSession, tables_dir: str) -> DataFra
     return _level_sliding(spark, lines, "event_time", "log_event_time_level_counts")
 
 
+def levels_of_lines(lines: DataFrame, sep: str = ",", line_col: str = "line") -> DataFrame:
+    """(level, received_at) of raw log lines ``LEVEL<sep>date``, batch or streaming.
+
+    The date text is not parsed: the lines' zone names are ambiguous three-
+    letter codes, so counts use the arrival time instead.
+    """
+    return lines.select(split_field(line_col, sep, 0).alias("level"), "received_at")
+
+
+def start_socket_level_counts(spark: SparkSession, host: str, port: int, root: str,
+                              checkpoint: str, trigger: dict | None = None):
+    """Count socket log lines per level in two-minute windows sliding every two
+    seconds of arrival time; returns the running query and its job."""
+    sliding = jobs.SlidingJob(root, ["level"], 120, 2, "total")
+    query = sliding.start(levels_of_lines(read_socket_stream(spark, host, port)), "received_at",
+                          checkpoint, trigger=trigger or {"processingTime": "2 seconds"})
+    return query, sliding
+
+
 def log_arrival_batch_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = run_folder(spark, "log_arrival_batch_counts")
     lines = _log_lines(spark, tables_dir).select("level", "received_at")

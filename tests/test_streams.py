@@ -248,3 +248,22 @@ def test_empty_replay_gives_empty_results(spark, scratch):
                 streams.course_watch_sliding_totals, streams.course_watch_leaderboard,
                 streams.course_watch_final_windows):
         assert job(spark, tables).count() == 0, job.__name__
+
+
+def test_socket_style_lines_feed_sliding_counts(spark, scratch):
+    # Made-up log lines in the socket format, replayed from files.
+    import datetime as dt
+    t0 = dt.datetime(2024, 5, 1, 12, 0, 0)
+    rows = [(f"{lvl},Tue Sep 04 04:05:00 BST 2018", t0 + dt.timedelta(seconds=s))
+            for s, lvl in enumerate(["WARN", "INFO", "WARN", "ERROR", "WARN", "INFO"] * 10)]
+    schema = "line string, received_at timestamp"
+    path = os.path.join(scratch, "lines")
+    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(path)
+    stream = read_table_stream(spark, path)
+    job = jobs.SlidingJob(os.path.join(scratch, "out"), ["level"], 120, 2, "total")
+    jobs.finish(job.start(streams.levels_of_lines(stream), "received_at",
+                          os.path.join(scratch, "ckpt")))
+    expected = sliding_counts(streams.levels_of_lines(spark.createDataFrame(rows, schema)),
+                              "received_at", ["level"], "2 minutes", "2 seconds")
+    got = job.read_totals(spark)
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
