@@ -171,12 +171,14 @@ def snapshot_groups(spark: SparkSession, table: str, group: Sequence[str],
 
 
 def console_writer(result: DataFrame, rows: int = 50, truncate: bool = False,
-                   mode: str = "update", trigger: str | None = None, checkpoint: str | None = None):
-    """Start a query printing a bounded slice of each batch (for operators watching a job)."""
+                   mode: str = "update", trigger: dict | None = None,
+                   checkpoint: str | None = None):
+    """Start a query printing a bounded slice of each batch (for operators watching
+    a job); ``trigger`` is as for the other jobs, e.g. ``{"processingTime": "2 seconds"}``."""
     writer = (result.writeStream.format("console").outputMode(mode)
               .option("numRows", rows).option("truncate", truncate))
     if trigger:
-        writer = writer.trigger(processingTime=trigger)
+        writer = writer.trigger(**trigger)
     if checkpoint:
         writer = writer.option("checkpointLocation", checkpoint)
     return writer.start()

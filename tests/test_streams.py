@@ -267,3 +267,13 @@ def test_socket_style_lines_feed_sliding_counts(spark, scratch):
                               "received_at", ["level"], "2 minutes", "2 seconds")
     got = job.read_totals(spark)
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_console_sink_prints_updates(spark, sf001, scratch):
+    from learnlens.streaming.sinks import console_writer
+    stream = read_table_stream(spark, os.path.join(sf001, "app_logs.parquet"))
+    counts = stream.groupBy("level").agg(F.count(F.lit(1)).alias("total"))
+    query = console_writer(counts, rows=5, trigger={"availableNow": True},
+                           checkpoint=os.path.join(scratch, "ckpt"))
+    jobs.finish(query)
+    assert query.lastProgress["numInputRows"] == load_table(spark, sf001, "app_logs").count()
