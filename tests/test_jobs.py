@@ -11,6 +11,7 @@ from learnlens.sources.tables import load_table
 
 def test_log_report_from_csv_with_header(spark, scratch):
     path = os.path.join(scratch, "biglog.csv")
+    # Made-up rows for the test.
     with open(path, "w") as fh:
         fh.write("level,datetime\nWARN,2016-12-18 16:27:00\nFATAL,2015-4-21 14:32:21\n"
                  "FATAL,2015-12-4 21:23:11\nINFO,2015-4-21 14:32:21\n")
@@ -46,6 +47,7 @@ def test_stop_words_feed_keyword_job(spark, sf001, scratch):
 
 def test_pass_marks_from_csv(spark, scratch):
     path = os.path.join(scratch, "students.csv")
+    # Made-up rows for the test.
     with open(path, "w") as fh:
         fh.write("student_id,subject,year,score,grade\n1,Biology,2007,91,A+\n2,Biology,2008,70,B\n"
                  "3,French,2009,50,C\n")
@@ -90,6 +92,7 @@ def test_command_line_jobs(spark, sf001, scratch, capsys):
 def test_command_line_csv_reports(spark, scratch):
     from learnlens.__main__ import main
     students = os.path.join(scratch, "students.csv")
+    # Made-up rows for the test.
     with open(students, "w") as fh:
         fh.write("subject,year,score,grade\nBiology,2007,91,A+\nBiology,2008,70,B\n")
     main(["exam-pass-marks", "--input", students, "--output", os.path.join(scratch, "marks")])
@@ -97,6 +100,7 @@ def test_command_line_csv_reports(spark, scratch):
     assert [r.passed for r in marks] == [True, False]
 
     biglog = os.path.join(scratch, "biglog.csv")
+    # Made-up rows for the test.
     with open(biglog, "w") as fh:
         fh.write("level,datetime\nWARN,2016-12-18 16:27:00\nFATAL,2015-4-21 14:32:21\n")
     main(["log-report", "--input", biglog, "--output", os.path.join(scratch, "report"),

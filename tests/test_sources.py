@@ -15,6 +15,7 @@ from learnlens.streaming.windows import enrich
 def test_text_round_trip(spark, scratch):
     lines = ["first line", "", "  third\tline  "]
     path = os.path.join(scratch, "input.txt")
+    # Made-up rows for the test.
     with open(path, "w") as fh:
         fh.write("\n".join(lines) + "\n")
     assert [r.line for r in read_text(spark, path).collect()] == lines
@@ -22,6 +23,7 @@ def test_text_round_trip(spark, scratch):
 
 def test_csv_header_reads_text(spark, scratch):
     path = os.path.join(scratch, "students.csv")
+    # Made-up rows for the test.
     with open(path, "w") as fh:
         fh.write("subject,year,score\nFrench,2007,9\nBiology,2005,100\n")
     df = read_csv_header(spark, path)
@@ -31,6 +33,7 @@ def test_csv_header_reads_text(spark, scratch):
 
 def test_csv_positional_keeps_quotes_and_spaces(spark, scratch):
     path = os.path.join(scratch, "titles.csv")
+    # Made-up rows for the test.
     with open(path, "w") as fh:
         fh.write('1,"Spark, the basics"\n2,Trailing space \n')
     rows = read_csv_positional(spark, path, "course_id INT, title STRING").collect()
@@ -40,6 +43,7 @@ def test_csv_positional_keeps_quotes_and_spaces(spark, scratch):
 
 def test_csv_positional_ignores_extra_fields(spark, scratch):
     path = os.path.join(scratch, "views.csv")
+    # Made-up rows for the test.
     with open(path, "w") as fh:
         fh.write("14,96,2024-01-01 00:00:00\n13,100,2024-01-01\n")
     rows = read_csv_positional(spark, path, "user_id BIGINT, chapter_id INT").collect()
