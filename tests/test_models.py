@@ -196,3 +196,20 @@ def test_models_beat_constant_predictors(spark, sf001):
     majority = _majority_rate(holdout, "label")
     for r in trials.trial_conversion_trees(spark, sf001).collect():
         assert r.accuracy >= majority - 1e-9, (r.model, r.accuracy, majority)
+
+
+def test_tree_regressor_leaves_are_training_means(spark, sf001):
+    from pyspark.ml.regression import DecisionTreeRegressor
+    frame = trials.model_frame(load_table(spark, sf001, "free_trials"))
+    train, _ = split_dataset(trials.feature_vectors(frame), trials.HOLDOUT, trials.SEED,
+                             ["trial_id"])
+    model = DecisionTreeRegressor(maxDepth=3, impurity="variance", seed=trials.SEED).fit(train)
+    # Rows sharing a prediction share a leaf (or leaves with the same mean), so the
+    # mean training label per prediction equals the prediction.
+    rows = (model.transform(train).groupBy("prediction")
+            .agg(F.avg("label").alias("mean")).collect())
+    assert len(rows) <= 8
+    for r in rows:
+        assert r.mean == pytest.approx(r.prediction, abs=1e-9)
+    held = trials.trial_tree_regressor(spark, sf001).select("prediction").distinct().collect()
+    assert {round(r.prediction, 9) for r in held} <= {round(r.prediction, 9) for r in rows}
