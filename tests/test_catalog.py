@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from learnlens.plans import catalog as cat
 from tests.oracle import assert_matches
