@@ -8,10 +8,22 @@ from pyspark.sql import functions as F
 # Largest dimension (in rows) that is replicated to every task. A catalog of
 # narrow rows this long stays in the tens of megabytes.
 MAX_BROADCAST_ROWS = 1_000_000
+# Largest size Spark's plan statistics may estimate for a replicated dimension,
+# which keeps a table of very wide rows from being broadcast.
+MAX_BROADCAST_BYTES = 256 * 1024 * 1024
 
 
-def is_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1``."""
+def estimated_bytes(df: DataFrame) -> int:
+    """Spark's size estimate of a plan, as used for its own broadcast decisions."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def is_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS,
+             max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows (proved by reading at most
+    ``max_rows + 1``) and Spark estimates it at most ``max_bytes``."""
+    if estimated_bytes(df) > max_bytes:
+        return False
     return df.limit(max_rows + 1).count() <= max_rows
 
 

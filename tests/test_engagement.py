@@ -91,3 +91,14 @@ def test_plan_broadcasts_catalog(spark, sf001):
     plan = eg.course_engagement_ranking(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_size_check_refuses_large_dimensions(spark):
+    from learnlens.operators.joins import broadcast_if_small, is_small
+    small = spark.range(10)
+    assert is_small(small, max_rows=10) and not is_small(small, max_rows=9)
+    assert not is_small(small, max_rows=10, max_bytes=1)
+    # Beyond the bound the frame comes back unmarked; within it, with a broadcast hint.
+    assert broadcast_if_small(small, max_rows=5) is small
+    hinted = broadcast_if_small(small, max_rows=10)
+    assert "broadcast" in hinted._jdf.queryExecution().analyzed().toString().lower()
