@@ -118,9 +118,11 @@ def elastic_net_fit(sales: DataFrame, reg: float = 0.3, l1_ratio: float = 0.8, m
     rows = []
     for name, part in (("training", train), ("holdout", test)):
         m = regression_metrics(model.transform(features.transform(part))).first()
-        rows.append((name, m["rows"], m["r2"], m["rmse"], float(model.intercept)))
+        rows.append((name, m["rows"], m["r2"], m["rmse"], float(model.intercept), float(reg),
+                     float(l1_ratio), int(max_iter)))
     return sales.sparkSession.createDataFrame(
-        rows, "dataset string, rows bigint, r2 double, rmse double, intercept double")
+        rows, "dataset string, rows bigint, r2 double, rmse double, intercept double, "
+              "reg_param double, elastic_net_param double, max_iter int")
 
 
 # Bound queries ---------------------------------------------------------------
