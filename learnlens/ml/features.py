@@ -57,6 +57,14 @@ def category_vector_pipeline(categorical: Sequence[str], before: Sequence[str],
     ])
 
 
+def feature_names(df: DataFrame, col: str = "features") -> list[str]:
+    """Names of the slots of an assembled feature vector, from its column metadata
+    (a one-hot slot reads ``<column>_index_vec_<category>``)."""
+    attrs = df.schema[col].metadata.get("ml_attr", {}).get("attrs", {})
+    slots = sorted((a["idx"], a["name"]) for group in attrs.values() for a in group)
+    return [name for _, name in slots]
+
+
 def as_array(col: str = "features") -> Column:
     """A feature vector as ``array<double>`` for tables and comparisons."""
     return vector_to_array(F.col(col)).alias(col)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from learnlens.ml.evaluation import cluster_silhouette, cluster_sse
-from learnlens.ml.features import as_array, category_vector_pipeline
+from learnlens.ml.features import as_array, category_vector_pipeline, feature_names
 from learnlens.ml.tuning import in_parallel
 from learnlens.sources.tables import load_table
 
@@ -55,8 +55,10 @@ def repetitions_predictions(gym: DataFrame) -> DataFrame:
 def repetitions_coefficients(gym: DataFrame) -> DataFrame:
     """Intercept and one coefficient per feature slot, in feature order."""
     model, vectors = repetitions_model(gym)
+    names = feature_names(vectors)
     terms = [("intercept", float(model.intercept))] + [
-        (f"feature_{i}", float(v)) for i, v in enumerate(model.coefficients.toArray())]
+        (names[i] if i < len(names) else f"feature_{i}", float(v))
+        for i, v in enumerate(model.coefficients.toArray())]
     return vectors.sparkSession.createDataFrame(terms, "term string, value double")
 
 

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from learnlens.functions.numbers import ratio
 from learnlens.ml.evaluation import regression_metrics
-from learnlens.ml.features import category_vector_pipeline, label_parts, split_dataset
+from learnlens.ml.features import (category_vector_pipeline, feature_names, label_parts,
+                                   split_dataset)
 from learnlens.ml.tuning import grid, tune_grid
 from learnlens.operators.aggregates import (correlation_matrix, describe_columns,
                                             target_correlations)
@@ -100,10 +101,12 @@ def price_grid_scores(sales: DataFrame, seed: int = SEED) -> DataFrame:
 def price_coefficients(sales: DataFrame, seed: int = SEED) -> DataFrame:
     """Intercept and coefficients of the chosen price model, by feature slot."""
     result, _, train_v, _ = price_model(sales, seed)
+    names = feature_names(train_v)
     train_v.unpersist()
     model = result.model
     terms = [("intercept", float(model.intercept))] + [
-        (f"feature_{i}", float(v)) for i, v in enumerate(model.coefficients.toArray())]
+        (names[i] if i < len(names) else f"feature_{i}", float(v))
+        for i, v in enumerate(model.coefficients.toArray())]
     return sales.sparkSession.createDataFrame(terms, "term string, value double")
 
 
