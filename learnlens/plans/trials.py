@@ -85,11 +85,19 @@ def conversion_accuracy(frame: DataFrame, seed: int = SEED) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
+def named_rules(model) -> str:
+    """A tree model's decision rules with feature slots shown by name."""
+    rules = model.toDebugString
+    for i, name in enumerate(FEATURES):
+        rules = rules.replace(f"(feature {i} ", f"({name} ")
+    return rules
+
+
 def print_conversion_report(frame: DataFrame, seed: int = SEED) -> None:
     """Print each model's decision rules and the index → country-group table."""
     tree, forest, _ = conversion_trees(frame, seed)
-    print("Decision tree:\n" + tree.toDebugString)
-    print("Random forest:\n" + forest.toDebugString)
+    print("Decision tree:\n" + named_rules(tree))
+    print("Random forest:\n" + named_rules(forest))
     country_index_table(frame).orderBy("index").show(truncate=False)
 
 

@@ -58,7 +58,7 @@ def test_pass_marks_from_csv(spark, scratch):
 def test_trial_report_prints_rules_and_index(spark, sf001, capsys):
     trials.print_conversion_report(trials.model_frame(load_table(spark, sf001, "free_trials")))
     out = capsys.readouterr().out
-    assert "Decision tree" in out and "If (feature" in out
+    assert "Decision tree" in out and "If (" in out and "(feature " not in out
     assert "country_group" in out
 
 
