@@ -15,7 +15,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from learnlens.llm.pieces import PieceEncoder, text_slices
+from learnlens.llm.pieces import PieceEncoder, row_slices
 
 # Pre-tokens of byte-level BPE vocabularies.
 WORD_PATTERN = regex.compile(
@@ -143,11 +143,10 @@ def encode_documents(docs: DataFrame, vocabulary: str, key: str = "doc_id",
     def encode(batches):
         encoder = load_encoder(vocabulary)[1]
         for batch in batches:
-            texts = [t or "" for t in batch.column(1).to_pylist()]
-            for a, b in text_slices(texts):
+            for part in row_slices(batch):
+                texts = [t or "" for t in part.column(1).to_pylist()]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(a, b - a), list_of_ids(encoder.encode_batch(texts[a:b]))],
-                    names=[key, "ids"])
+                    [part.column(0), list_of_ids(encoder.encode_batch(texts))], names=[key, "ids"])
 
     kind = docs.schema[key].dataType.simpleString()
     return _names(docs, key, text).mapInArrow(encode, f"`{key}` {kind}, ids array<int>")
@@ -159,14 +158,11 @@ def decode_documents(encoded: DataFrame, vocabulary: str, key: str = "doc_id",
     def decode(batches):
         words = load_encoder(vocabulary)[0]
         for batch in batches:
-            column = batch.column(1)
-            for start in range(0, batch.num_rows, 256):
-                part = column.slice(start, 256)
+            for part in row_slices(batch):
                 texts = [words.decode(p.values.to_numpy(zero_copy_only=False).tolist()
-                                      if p.is_valid else ()) for p in part]
+                                      if p.is_valid else ()) for p in part.column(1)]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(start, 256), part, pa.array(texts, pa.string())],
-                    names=[key, "ids", "text"])
+                    [*part.columns, pa.array(texts, pa.string())], names=[key, "ids", "text"])
 
     kind = encoded.schema[key].dataType.simpleString()
     return _names(encoded, key, ids).mapInArrow(

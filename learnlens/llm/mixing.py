@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 BLOCK_ROWS = 64
 CYCLE_PARTS = 1000
 # Rows of one source that are numbered together in one task.
-BUCKET_ROWS = 20_000
+BUCKET_ROWS = 2_000
 
 
 def cycle_slots(parts: list[int]) -> list[list[int]]:

@@ -13,8 +13,8 @@ import numpy as np
 
 _WIDE_GAP = re.compile(r" (?:\s|\Z)")
 _PIECE_START = re.compile(r" (?=\S)")
-# Distinct pieces a worker remembers; it starts afresh beyond that, so memory stays bounded.
-MAX_REMEMBERED = 400_000
+# Marks that end a pre-token of letters, and are one themselves at the end of a piece.
+END_MARKS = (",", ".")
 
 
 def split_pieces(text: str) -> list[str]:
@@ -26,21 +26,25 @@ class PieceEncoder:
     """Encodes texts through ``encode_many``, which gets distinct pieces (with
     their leading space) and returns the ids of each as little-endian uint32 bytes.
 
-    ``specials`` maps strings that are one token wherever they stand to their id.
+    A worker learns ``max_learned`` distinct pieces before it forgets those it has not met
+    since the last time. ``specials`` maps strings that are one token wherever they stand to their id.
     """
 
-    def __init__(self, encode_many, specials: dict[str, int]):
-        self.encode_many = encode_many
+    def __init__(self, encode_many, specials: dict[str, int], max_learned: int = 100_000):
+        self.encode_many, self.max_learned = encode_many, max_learned
         self.specials = {s: np.array([i], "<u4").tobytes() for s, i in specials.items()}
         self.special_pattern = (re.compile("(" + "|".join(
             re.escape(s) for s in sorted(specials, key=len, reverse=True)) + ")")
             if specials else None)
         self.inner: dict[str, bytes] = {}
         self.first: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}  # with their leading space
+        self.marks: dict[str, bytes] = {}
 
     def encode_batch(self, texts: list[str]) -> list[bytes]:
         """Token ids of each text as little-endian uint32 bytes."""
-        if len(self.inner) + len(self.first) > MAX_REMEMBERED:
+        if len(self.inner) + len(self.first) > self.max_learned:
+            self.older = {" " + p: ids for p, ids in self.inner.items()}
             self.inner, self.first = {}, {}
         plans = []
         inner, first = set(), set()
@@ -73,19 +77,27 @@ class PieceEncoder:
         return encoded
 
     def _learn(self, known: dict[str, bytes], lead: str, pieces: set[str]) -> None:
-        new = [p for p in pieces if p not in known]
+        older, new, marked = self.older, set(), []
+        for piece in pieces:
+            if piece in known:
+                continue
+            if (ids := older.get(lead + piece)) is not None:
+                known[piece] = ids
+            elif piece[-1:] in END_MARKS and piece[-2:-1].isalpha():
+                marked.append(piece)
+                new.add(piece[:-1])
+            else:
+                new.add(piece)
+        new = [p for p in new if p not in known]
         if new:
             known.update(zip(new, self.encode_many([lead + p for p in new])))
+        if marked:
+            if not self.marks:
+                self.marks = dict(zip(END_MARKS, self.encode_many(list(END_MARKS))))
+            known.update((p, known[p[:-1]] + self.marks[p[-1]]) for p in marked)
 
 
-def text_slices(texts: list, max_chars: int = 2_000_000):
-    """Consecutive (start, stop) slices of at most ``max_chars`` characters, or one text."""
-    start = size = 0
-    for i, text in enumerate(texts):
-        n = len(text or "")
-        if i > start and size + n > max_chars:
-            yield start, i
-            start, size = i, 0
-        size += n
-    if start < len(texts):
-        yield start, len(texts)
+def row_slices(batch, rows: int = 256):
+    """Consecutive parts of an Arrow batch, so that only few texts are Python strings at once."""
+    for start in range(0, batch.num_rows, rows):
+        yield batch.slice(start, rows)

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from learnlens.llm.binary_files import read_binary_files, write_binary_files
-from learnlens.llm.pieces import PieceEncoder, text_slices
+from learnlens.llm.pieces import PieceEncoder, row_slices
 from learnlens.llm.rans import BLOCK_SYMBOLS, FrequencyTable, decode_block, encode_block
 
 MAGIC = b"TOKRANS1"
@@ -39,9 +40,9 @@ def load_tokenizer(path: str) -> PieceEncoder:
 
     def encode_many(pieces: list[str]) -> list[bytes]:
         found = tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
+        return [array("I", e.ids).tobytes() for e in found]
 
-    return PieceEncoder(encode_many, specials)
+    return PieceEncoder(encode_many, specials, max_learned=400_000)
 
 
 def pack_file(keys: list[int | None], documents: list[bytes]) -> bytes:
@@ -104,10 +105,9 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int,
         encoder, end = load_tokenizer(tokenizer), np.array([end_id], "<u4").tobytes()
         keys, documents, size = [], [], 0
         for batch in batches:
-            names, texts = batch.column(0).to_pylist(), batch.column(1).to_pylist()
-            texts = [t or "" for t in texts]
-            for a, b in text_slices(texts):
-                for name, ids in zip(names[a:b], encoder.encode_batch(texts[a:b])):
+            for part in row_slices(batch):
+                texts = [t or "" for t in part.column(1).to_pylist()]
+                for name, ids in zip(part.column(0).to_pylist(), encoder.encode_batch(texts)):
                     keys.append(name)
                     documents.append(ids + end)
                     size += len(ids) // 4 + 1
