@@ -34,7 +34,7 @@ def main(argv=None) -> None:
     words.add_argument("--stop-words", required=True)
     words.add_argument("--output", required=True)
     words.add_argument("--top", type=int, default=50, help="0 writes every count")
-    words.add_argument("--stop-words-format", choices=["text", "parquet"], default="text")
+    words.add_argument("--stop-words-format", choices=["text", "parquet"], default="parquet")
 
     stops = sub.add_parser("derive-stop-words", help="words present in every course's subtitles")
     stops.add_argument("--tables", required=True)

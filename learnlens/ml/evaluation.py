@@ -68,15 +68,14 @@ def cluster_sse(assigned: DataFrame, group: list[str], features: str = "features
                 prediction: str = "prediction") -> DataFrame:
     """Sum of squared distances from each point to its cluster's mean, per group.
 
-    Cluster means are a small aggregate joined back to the points, one row
-    per cluster, so nothing is collected.
+    Cluster means are one row per cluster, and go to every task.
     """
     centres = cluster_profile(assigned, group, features, prediction).select(
         *group, prediction, "centre")
     pts = assigned.select(*group, prediction, vector_to_array(F.col(features)).alias("_x"))
     sq = F.aggregate(F.zip_with("_x", "centre", lambda a, b: (a - b) * (a - b)),
                      F.lit(0.0), lambda acc, v: acc + v)
-    return (pts.join(centres, [*group, prediction])
+    return (pts.join(F.broadcast(centres), [*group, prediction])
             .groupBy(*group).agg(F.sum(sq).alias("sse")))
 
 

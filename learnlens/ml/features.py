@@ -44,17 +44,27 @@ def assemble_features(cols: Sequence[str], output: str = "features") -> VectorAs
     return VectorAssembler(inputCols=list(cols), outputCol=output)
 
 
-def category_vector_pipeline(categorical: Sequence[str], before: Sequence[str],
-                             after: Sequence[str] = (), handle_invalid: str = "error",
-                             output: str = "features") -> Pipeline:
-    """Index and one-hot the categorical columns, then assemble
-    ``before`` + one-hot vectors + ``after``."""
-    indexed = [c + "_index" for c in categorical]
-    return Pipeline(stages=[
-        index_categories(categorical, handle_invalid),
-        one_hot(indexed, handle_invalid=handle_invalid),
-        assemble_features([*before, *[c + "_vec" for c in indexed], *after], output),
-    ])
+class CategoryVectors:
+    """Indexes and one-hot encodes categorical columns, then assembles ``before`` +
+    one-hot vectors + ``after``.
+
+    A column with a single category has no slot, as its last index never has one.
+    """
+
+    def __init__(self, categorical: Sequence[str], before: Sequence[str],
+                 after: Sequence[str] = (), handle_invalid: str = "error", output: str = "features"):
+        self.categorical, self.before, self.after = list(categorical), list(before), list(after)
+        self.handle_invalid, self.output = handle_invalid, output
+
+    def fit(self, df: DataFrame) -> PipelineModel:
+        indexer = index_categories(self.categorical, self.handle_invalid).fit(df)
+        unseen = self.handle_invalid == "keep"
+        varied = [c + "_index" for c, labels in zip(self.categorical, indexer.labelsArray)
+                  if len(labels) + unseen > 1]
+        encoder = [one_hot(varied, handle_invalid=self.handle_invalid)] if varied else []
+        vectors = [c + "_vec" for c in varied]
+        return Pipeline(stages=[indexer, *encoder, assemble_features(
+            [*self.before, *vectors, *self.after], self.output)]).fit(df)
 
 
 def feature_names(df: DataFrame, col: str = "features") -> list[str]:
@@ -144,8 +154,3 @@ def label_parts(df: DataFrame, holdout: float, seed: int, key: Sequence[str],
     """Every row with ``part`` = 'training' or 'holdout' under the keyed split."""
     return df.withColumn(part_col, F.when(hash_fraction(key, seed) < holdout, "holdout")
                          .otherwise("training"))
-
-
-def fit_features(stages: Pipeline, train: DataFrame) -> PipelineModel:
-    """Fit feature stages on training rows only."""
-    return stages.fit(train)

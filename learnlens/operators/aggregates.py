@@ -22,9 +22,13 @@ def pivot_count(df: DataFrame, row: str, col: str, values: Sequence) -> DataFram
     return df.groupBy(row).pivot(col, list(values)).agg(F.count(F.lit(1)))
 
 
-def pivot_stats(df: DataFrame, row: str, col: str, value: str, places: int = 2) -> DataFrame:
-    """Row × column mean and sample deviation, rounded; columns come from the data."""
-    return df.groupBy(row).pivot(col).agg(
+def pivot_stats(df: DataFrame, row: str, col: str, value: str, places: int = 2,
+                values: Sequence | None = None) -> DataFrame:
+    """Row × column mean and sample deviation, rounded; ``values`` names the columns,
+    which Spark otherwise finds itself, up to a limit."""
+    grouped = df.groupBy(row)
+    pivoted = grouped.pivot(col, list(values)) if values is not None else grouped.pivot(col)
+    return pivoted.agg(
         F.round(F.avg(value), places).alias("mean"),
         F.round(F.stddev_samp(value), places).alias("stddev"))
 

@@ -107,7 +107,7 @@ def run_course_ranking_job(spark: SparkSession, views_path: str, chapters_path:
     chapters = read_csv_positional(spark, chapters_path, CHAPTER_SCHEMA, header=header)
     titles = read_csv_positional(spark, titles_path, TITLE_SCHEMA, header=header)
     ranking = course_ranking(views, chapters, titles)
-    ranking.coalesce(1).write.mode("errorifexists").parquet(output_path)
+    ranking.write.mode("errorifexists").parquet(output_path)
     return spark.read.parquet(output_path).count()
 
 

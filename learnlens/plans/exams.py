@@ -36,7 +36,7 @@ def top_score_by_subject(results: DataFrame) -> DataFrame:
 
 def subject_year_stats(results: DataFrame, places: int = 2) -> DataFrame:
     """Mean and sample deviation of valid scores per (subject, year), rounded."""
-    score = integer_text("score")
+    score = integer_text("score", "double")
     return results.groupBy("subject", "year").agg(
         round_to(F.avg(score), places).alias("mean_score"),
         round_to(F.stddev_samp(score), places).alias("stddev_score"))
@@ -44,13 +44,15 @@ def subject_year_stats(results: DataFrame, places: int = 2) -> DataFrame:
 
 def subject_year_pivot(results: DataFrame, places: int = 2) -> DataFrame:
     """The same statistics as a subject × year table (years found in the data)."""
-    return pivot_stats(results.withColumn("_score", integer_text("score")), "subject", "year",
-                       "_score", places)
+    results = results.withColumn("year", F.coalesce("year", F.lit("null")))
+    years = [r.year for r in results.select("year").distinct().orderBy("year").collect()]
+    return pivot_stats(results.withColumn("_score", integer_text("score", "double")), "subject", "year",
+                       "_score", places, years)
 
 
 def subject_from_year(results: DataFrame, subject: str, min_year: int) -> DataFrame:
     """Results of one subject (exact match) whose trimmed year is at least ``min_year``."""
-    year = integer_text("year")
+    year = integer_text("year", "double")
     return results.where((F.col("subject") == subject) & (year >= min_year))
 
 
@@ -62,14 +64,16 @@ def subject_scores(results: DataFrame, subject: str) -> DataFrame:
 def subject_mean(results: DataFrame, subject: str) -> DataFrame:
     """Mean valid score over one subject's results, as one row."""
     return (results.where(F.col("subject") == subject)
-            .agg(F.avg(integer_text("score")).alias("mean_score")))
+            .agg(F.avg(integer_text("score", "double")).alias("mean_score")))
 
 
 def score_totals(results: DataFrame) -> DataFrame:
-    """Row count, valid-score count and valid-score sum, as one row."""
-    score = integer_text("score", "bigint")
+    """Row count, valid-score count and valid-score sum, as one row.
+
+    Every integer text counts, however long; the sum is null when it exceeds 64 bits."""
+    score = integer_text("score", "double")
     return results.agg(F.count(F.lit(1)).alias("results"), F.count(score).alias("scored"),
-                       F.coalesce(F.sum(score), F.lit(0)).cast("bigint").alias("score_sum"))
+                       F.coalesce(F.sum(integer_text("score", "decimal(28,0)")), F.lit(0)).try_cast("bigint").alias("score_sum"))
 
 
 def score_roots(results: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from learnlens.ml.evaluation import cluster_silhouette, cluster_sse
-from learnlens.ml.features import as_array, category_vector_pipeline, feature_names
+from learnlens.ml.features import CategoryVectors, as_array, feature_names
 from learnlens.ml.tuning import in_parallel
 from learnlens.sources.tables import load_table
 
@@ -36,7 +36,7 @@ def feature_vectors(gym: DataFrame, with_reps: bool = False) -> DataFrame:
     """competitor_id, features (one-hot gender, age, height, weight[, reps]) and label."""
     usable = usable_competitors(gym).withColumn("label", F.col("no_of_reps").cast("double"))
     after = [*NUMERIC, *(["no_of_reps"] if with_reps else [])]
-    model = category_vector_pipeline(["gender"], [], after).fit(usable)
+    model = CategoryVectors(["gender"], [], after).fit(usable)
     return model.transform(usable).select("competitor_id", "features", "label")
 
 
@@ -62,6 +62,10 @@ def repetitions_coefficients(gym: DataFrame) -> DataFrame:
     return vectors.sparkSession.createDataFrame(terms, "term string, value double")
 
 
+# Far beyond what k-means needs: fits end when the centres stop moving.
+MAX_ITERATIONS = 1_000_000
+
+
 def cluster_sweep(gym: DataFrame, ks=SWEEP_KS, seed: int = 1, parallelism: int = 8) -> DataFrame:
     """(k, competitor_id, cluster, features) for every k, each from its own k-means fit.
 
@@ -73,19 +77,19 @@ def cluster_sweep(gym: DataFrame, ks=SWEEP_KS, seed: int = 1, parallelism: int =
     points = points.persist(StorageLevel.MEMORY_AND_DISK)
 
     def fit(k):
-        return k, KMeans(k=k, seed=seed, maxIter=200, tol=1e-9).fit(points)
+        return k, KMeans(k=k, seed=seed, maxIter=MAX_ITERATIONS, tol=1e-9).fit(points)
 
     try:
         models = in_parallel(fit, list(ks), parallelism)
     finally:
         points.unpersist()
-    parts = [model.transform(points).select(
-        F.lit(k).alias("k"), "competitor_id", F.col("prediction").cast("int").alias("cluster"),
-        "features") for k, model in models]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    assigned = points
+    for k, model in models:
+        assigned = model.setPredictionCol(f"_cluster_{k}").transform(assigned)
+    clusters = F.explode(F.array(*(F.struct(
+        F.lit(k).alias("k"), F.col(f"_cluster_{k}").cast("int").alias("cluster")) for k, _ in models)))
+    return (assigned.select("competitor_id", "features", clusters.alias("_c"))
+            .select("_c.k", "competitor_id", "_c.cluster", "features"))
 
 
 def cluster_report(sweep: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from learnlens.functions.numbers import ratio
 from learnlens.ml.evaluation import regression_metrics
-from learnlens.ml.features import (category_vector_pipeline, feature_names, label_parts,
+from learnlens.ml.features import (CategoryVectors, feature_names, label_parts,
                                    split_dataset)
 from learnlens.ml.tuning import grid, tune_grid
 from learnlens.operators.aggregates import (correlation_matrix, describe_columns,
@@ -51,7 +51,7 @@ def model_frame(sales: DataFrame) -> DataFrame:
 
 
 def price_features():
-    return category_vector_pipeline(CATEGORICAL, BEFORE, AFTER, handle_invalid="keep")
+    return CategoryVectors(CATEGORICAL, BEFORE, AFTER, handle_invalid="keep")
 
 
 def _r2(scored: DataFrame) -> float:

@@ -40,8 +40,8 @@ def word_counts(lines: DataFrame, stop_words: DataFrame, min_length: int = 1,
     words = line_tokens(lines.select(text_col), text_col).select(F.explode("tokens").alias("word"))
     if min_length > 1:
         words = words.where(F.length("word") >= min_length)
-    kept = remove_stop_words(words, stop_words)
-    return kept.groupBy("word").agg(F.count(F.lit(1)).alias("total"))
+    counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("total"))
+    return remove_stop_words(counts, stop_words)
 
 
 def keyword_top(lines: DataFrame, stop_words: DataFrame, k: int = 50,
@@ -63,17 +63,20 @@ def derive_stop_words(lines: DataFrame, group_col: str = "course_id") -> DataFra
     return presence.where(F.col("_groups") == groups).select("word")
 
 
-def read_word_list(spark: SparkSession, uri: str, fmt: str = "text") -> DataFrame:
+def read_word_list(spark: SparkSession, uri: str, fmt: str = "parquet") -> DataFrame:
     """A word list: a text file of one word per line, or a Parquet table with ``word``."""
     if fmt == "text":
-        return read_text(spark, uri, "word")
+        words = read_text(spark, uri, "word")
+        if words.where(F.col("word").startswith("PAR1")).limit(1).count():
+            raise ValueError(f"{uri} holds Parquet files, not text")
+        return words
     if fmt == "parquet":
         return spark.read.parquet(uri).select("word")
     raise ValueError(f"unknown word list format {fmt!r}")
 
 
 def run_keyword_job(spark: SparkSession, text_uri: str, stop_words_uri: str, output_path: str,
-                    k: int | None = 50, stop_words_format: str = "text") -> None:
+                    k: int | None = 50, stop_words_format: str = "parquet") -> None:
     """Read subtitle text and a stop list from files or object storage, and write
     the top-k words, or every count when ``k`` is None."""
     lines = read_text(spark, text_uri, "text")
@@ -95,7 +98,7 @@ def write_stop_words(stop_words: DataFrame, uri: str, fmt: str = "parquet") -> N
         broken = words.where(F.col("word").rlike("[\\n\\r]")).limit(1).count()
         if broken:
             raise ValueError("a stop word holds a line break; write the list as parquet")
-        words.coalesce(1).write.mode("errorifexists").text(uri)
+        words.write.mode("errorifexists").text(uri)
     else:
         raise ValueError(f"unknown word list format {fmt!r}")
 

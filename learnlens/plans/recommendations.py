@@ -25,7 +25,6 @@ RANK = 10
 REG = 0.1
 ITERATIONS = 10
 SEED = 42
-MAX_MATRIX_COURSES = 10_000
 
 
 def ratings(views: DataFrame, chapters: DataFrame) -> DataFrame:
@@ -34,12 +33,20 @@ def ratings(views: DataFrame, chapters: DataFrame) -> DataFrame:
         "user_id", "course_id", scale("share", 100).alias("rating"))
 
 
+def with_items(rated: DataFrame) -> DataFrame:
+    """Ratings with the item ids that the model knows the courses by."""
+    return rated.withColumn("item", -F.col("course_id"))
+
+
 def fit_als(rated: DataFrame, seed: int = SEED, cold_start: str = "nan",
             user_col: str = "user_id"):
-    """Explicit ALS on ids within 32 bits (see ``recommendations`` for wider ids)."""
+    """Explicit ALS on ids within 32 bits (see ``recommendations`` for wider ids).
+
+    Spark's top-n keeps the largest item ids of equal ratings, so courses are fitted
+    under their negated ids (``with_items``)."""
     return ALS(rank=RANK, maxIter=ITERATIONS, regParam=REG, userCol=user_col,
-               itemCol="course_id", ratingCol="rating", implicitPrefs=False, seed=seed,
-               coldStartStrategy=cold_start).fit(rated)
+               itemCol="item", ratingCol="rating", implicitPrefs=False, seed=seed,
+               coldStartStrategy=cold_start).fit(with_items(rated))
 
 
 def recommend(model, n: int = 5, user_col: str = "user_id") -> DataFrame:
@@ -47,7 +54,7 @@ def recommend(model, n: int = 5, user_col: str = "user_id") -> DataFrame:
     recs = model.recommendForAllUsers(n)
     ordered = F.transform(
         F.sort_array(F.transform("recommendations", lambda r: F.struct(
-            (-r["rating"]).alias("neg"), r["course_id"].alias("course_id"),
+            (-r["rating"]).alias("neg"), (-r["item"]).alias("course_id"),
             r["rating"].alias("rating")))),
         lambda r: F.struct(r["course_id"].alias("course_id"), r["rating"].alias("rating")))
     return (recs.select(F.col(user_col).cast("bigint").alias("user_id"),
@@ -103,7 +110,7 @@ def holdout_score(views: DataFrame, chapters: DataFrame, seed: int = SEED) -> Da
         if users is not None:
             train, test = (part.join(users, "user_id").drop("user_id") for part in (train, test))
         model = fit_als(train, seed, cold_start="drop", user_col=user_col)
-        m = regression_metrics(model.transform(test), "rating").first()
+        m = regression_metrics(model.transform(with_items(test)), "rating").first()
         row = (train.count(), test.count(), m["rows"], m["rmse"])
     finally:
         rated.unpersist()
@@ -115,13 +122,10 @@ def rating_matrix(views: DataFrame, chapters: DataFrame) -> DataFrame:
     """User × course matrix of the share watched, one column per catalog course.
 
     Column names are the course ids; a course the user has not watched is
-    null. The columns come from the catalog, whose size is checked, so no
-    extra pass over the views is needed to find them.
+    null. The columns come from the catalog, so no extra pass over the views is
+    needed to find them.
     """
     courses = catalog_pairs(chapters).select("course_id").distinct()
-    n = courses.limit(MAX_MATRIX_COURSES + 1).count()
-    if n > MAX_MATRIX_COURSES:
-        raise ValueError(f"more than {MAX_MATRIX_COURSES} courses: keep ratings in long form")
     ids = sorted(r.course_id for r in courses.collect())
     # One share per (user, course), so the sum of a cell is that share.
     return pivot_sum(user_progress(views, chapters), "user_id", "course_id", "share", ids)

@@ -36,9 +36,9 @@ LEVEL_WINDOW_SCHEMA = "window_start TIMESTAMP, window_end TIMESTAMP, level STRIN
 LEVEL_BATCH_SCHEMA = "batch_start TIMESTAMP, level STRING, total BIGINT"
 
 
-def _records(spark, tables_dir):
+def _records(spark, tables_dir, files_per_batch=REPLAY_FILES_PER_BATCH):
     return read_table_stream(spark, table_path(tables_dir, "view_reports"),
-                             max_files_per_trigger=REPLAY_FILES_PER_BATCH)
+                             max_files_per_trigger=files_per_batch)
 
 
 def _log_lines(spark, tables_dir):
@@ -102,9 +102,11 @@ def course_watch_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def course_watch_final_windows(spark: SparkSession, tables_dir: str,
                                delay: str = "10 minutes") -> DataFrame:
+    """Closed windows of a stored table, replayed as one batch: how the table is cut into
+    files must not decide which records count as late."""
     root = run_folder(spark, "course_watch_final_windows")
     jobs.finish(jobs.start_final_windows(
-        watched_views(_records(spark, tables_dir)), "timestamp", ["course_name"], "2 minutes",
+        watched_views(_records(spark, tables_dir, files_per_batch=None)), "timestamp", ["course_name"], "2 minutes",
         delay, f"{root}/table", f"{root}/checkpoint", SECONDS_PER_RECORD, "seconds_watched"))
     return spark.read.schema(WATCH_WINDOW_SCHEMA).parquet(f"{root}/table")
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from learnlens.functions.rules import binary_label
 from learnlens.ml.evaluation import accuracy, classification_metrics, regression_metrics
-from learnlens.ml.features import as_array, category_vector_pipeline, frequency_index, split_dataset
+from learnlens.ml.features import CategoryVectors, as_array, frequency_index, split_dataset
 from learnlens.ml.tuning import grid, tune_grid
 from learnlens.sources.tables import load_table
 
@@ -52,7 +52,7 @@ def modelled_rows(months: DataFrame) -> DataFrame:
 
 
 def features(handle_invalid: str = "error"):
-    return category_vector_pipeline(CATEGORICAL, NUMERIC, [], handle_invalid=handle_invalid)
+    return CategoryVectors(CATEGORICAL, NUMERIC, [], handle_invalid=handle_invalid)
 
 
 def _split(rows: DataFrame, seed: int):

@@ -5,23 +5,24 @@ from tests.oracle import assert_matches
 
 
 def small_views(spark):
-    # Courses 1 (chapters 96-98), 2 (99) and 3 (100-109); user 14 views 96, 97
-    # and 99, user 13 views 96 three times and 100 once.
+    # Made-up catalog: course 7 has five chapters, course 8 one and course 9 four.
     chapters = spark.createDataFrame(
-        [(96, 1), (97, 1), (98, 1), (99, 2)] + [(c, 3) for c in range(100, 110)],
+        [(500 + c, 7) for c in range(5)] + [(610, 8)] + [(700 + c, 9) for c in range(4)],
         eg.CHAPTER_SCHEMA)
+    # User 31 sees 3 of 5 chapters of course 7 (one of them twice) and all of course 8;
+    # user 32 sees 1 of 4 chapters of course 9 and all of course 7.
     views = spark.createDataFrame(
-        [(14, 96, None), (14, 97, None), (14, 99, None), (13, 96, None), (13, 96, None),
-         (13, 96, None), (13, 100, None)], eg.VIEW_SCHEMA)
-    titles = spark.createDataFrame([(1, "How to find a better job"), (2, "Work faster"),
-                                    (3, "Content creation is a mug's game")], eg.TITLE_SCHEMA)
+        [(31, 500, None), (31, 501, None), (31, 501, None), (31, 502, None), (31, 610, None),
+         (32, 700, None)] + [(32, 500 + c, None) for c in range(5)], eg.VIEW_SCHEMA)
+    titles = spark.createDataFrame([(7, "Sourdough basics"), (8, "Bicycle repair"),
+                                    (9, "Reading the night sky")], eg.TITLE_SCHEMA)
     return views, chapters, titles
 
 
 def test_ranking_known_answer(spark):
     views, chapters, titles = small_views(spark)
     rows = eg.course_ranking(views, chapters, titles).collect()
-    assert [(r.course_id, r.score) for r in rows] == [(2, 10), (1, 6), (3, 0)]
+    assert [(r.course_id, r.score) for r in rows] == [(7, 14), (8, 10), (9, 0)]
 
 
 def test_thresholds_are_strict(spark):

@@ -13,8 +13,8 @@ def test_log_report_from_csv_with_header(spark, scratch):
     path = os.path.join(scratch, "biglog.csv")
     # Made-up rows for the test.
     with open(path, "w") as fh:
-        fh.write("level,datetime\nWARN,2016-12-18 16:27:00\nFATAL,2015-4-21 14:32:21\n"
-                 "FATAL,2015-12-4 21:23:11\nINFO,2015-4-21 14:32:21\n")
+        fh.write("level,datetime\nWARN,2016-12-09 05:41:10\nFATAL,2015-4-3 9:30:00\n"
+                 "FATAL,2019-12-30 17:00:45\nINFO,2014-4-28 22:11:00\n")
     df = logs.read_log_csv(spark, path)
     assert [f.dataType.simpleString() for f in df.schema] == ["string", "string"]
     got = [(r.level, r.month, r.total) for r in logs.period_report(df, "month").collect()]
@@ -28,11 +28,11 @@ def test_stop_words_feed_keyword_job(spark, sf001, scratch):
     stops = os.path.join(scratch, "stops")
     keywords.write_stop_words(keywords.stop_word_derivation(spark, sf001), stops)
     top = os.path.join(scratch, "top")
-    keywords.run_keyword_job(spark, text, stops, top, stop_words_format="parquet")
+    keywords.run_keyword_job(spark, text, stops, top)
     every = os.path.join(scratch, "every")
     stops_text = os.path.join(scratch, "stops_text")
     keywords.write_stop_words(keywords.stop_word_derivation(spark, sf001), stops_text, "text")
-    keywords.run_keyword_job(spark, text, stops_text, every, k=None)
+    keywords.run_keyword_job(spark, text, stops_text, every, k=None, stop_words_format="text")
 
     derived = {r.word for r in keywords.stop_word_derivation(spark, sf001).collect()}
     lines = load_table(spark, sf001, "subtitle_lines", ["text"])
@@ -102,7 +102,7 @@ def test_command_line_csv_reports(spark, scratch):
     biglog = os.path.join(scratch, "biglog.csv")
     # Made-up rows for the test.
     with open(biglog, "w") as fh:
-        fh.write("level,datetime\nWARN,2016-12-18 16:27:00\nFATAL,2015-4-21 14:32:21\n")
+        fh.write("level,datetime\nWARN,2016-12-09 05:41:10\nFATAL,2015-4-3 9:30:00\n")
     main(["log-report", "--input", biglog, "--output", os.path.join(scratch, "report"),
           "--period", "year"])
     got = {(r.level, r.year, r.total) for r in
