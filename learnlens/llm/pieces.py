@@ -46,35 +46,38 @@ class PieceEncoder:
         if len(self.inner) + len(self.first) > self.max_learned:
             self.older = {" " + p: ids for p, ids in self.inner.items()}
             self.inner, self.first = {}, {}
-        plans = []
+        known, heads = self.inner, self.first
+        encoded, gaps = [], []
         inner, first = set(), set()
         for text in texts:
             parts = (self.special_pattern.split(text)
                      if self.special_pattern and self.special_pattern.search(text) else [text])
-            plan = []
+            ids: list[bytes | None] = []
             for part in parts:
                 if part in self.specials:
-                    plan.append(part)
+                    ids.append(self.specials[part])
                 elif part:
                     pieces = split_pieces(part)
-                    first.add(pieces[0])
-                    inner.update(pieces[1:])
-                    plan.append(pieces)
-            plans.append(plan)
-        self._learn(self.inner, " ", inner)
-        self._learn(self.first, "", first)
-        lookup = self.inner.__getitem__
-        encoded = []
-        for plan in plans:
-            out = []
-            for part in plan:
-                if isinstance(part, str):
-                    out.append(self.specials[part])
-                else:
-                    out.append(self.first[part[0]])
-                    out.extend(map(lookup, part[1:]))
-            encoded.append(b"".join(out))
-        return encoded
+                    if pieces[0] not in heads:
+                        first.add(pieces[0])
+                    gaps.append((ids, len(ids), heads, pieces[0]))
+                    ids.append(None)
+                    del pieces[0]
+                    found = list(map(known.get, pieces))
+                    try:
+                        ids.append(b"".join(found))
+                    except TypeError:  # some pieces are new
+                        new = [(ids, i, known, p) for i, (p, f) in enumerate(zip(pieces, found), len(ids))
+                               if f is None]
+                        inner.update([p for _, _, _, p in new])
+                        gaps += new
+                        ids += found
+            encoded.append(ids)
+        self._learn(known, " ", inner)
+        self._learn(heads, "", first)
+        for ids, i, words, piece in gaps:
+            ids[i] = words[piece]
+        return [b"".join(ids) for ids in encoded]
 
     def _learn(self, known: dict[str, bytes], lead: str, pieces: set[str]) -> None:
         older, new, marked = self.older, set(), []

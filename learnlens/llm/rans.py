@@ -25,22 +25,30 @@ class FrequencyTable:
 
     @classmethod
     def of(cls, values: np.ndarray) -> FrequencyTable:
-        symbols, counts = np.unique(values, return_counts=True)
+        counts = np.bincount(values)
+        symbols = np.flatnonzero(counts)
+        counts = counts[symbols]
         total = 1 << max(14, int(symbols.size).bit_length() + 3)
         scaled = 1 + counts * (total - symbols.size) // counts.sum()
         scaled[np.argmax(counts)] += total - scaled.sum()
         return cls(symbols, scaled)
 
+    def places(self) -> np.ndarray:
+        """The index of each symbol value in the table."""
+        at = np.zeros(int(self.symbols[-1]) + 1, np.int32)
+        at[self.symbols] = np.arange(self.symbols.size)
+        return at
+
     def slots(self) -> np.ndarray:
         """The symbol's index for each slot of the scaled range."""
         return np.repeat(np.arange(self.symbols.size), self.frequencies)
 
 
-def encode_block(values: np.ndarray, table: FrequencyTable) -> bytes:
+def encode_block(values: np.ndarray, table: FrequencyTable, places: np.ndarray) -> bytes:
     """Final lane states, then the words in the order the decoder takes them."""
     steps = -(-values.size // LANES)
     index = np.zeros(steps * LANES, np.int64)  # the last step is filled up with the first symbol
-    index[:values.size] = np.searchsorted(table.symbols, values)
+    index[:values.size] = places[values]
     frequency = table.frequencies[index].astype(np.uint64).reshape(steps, LANES)
     start = table.starts[index].reshape(steps, LANES)
     bits = np.uint64(table.bits)

@@ -49,7 +49,8 @@ def pack_file(keys: list[int | None], documents: list[bytes]) -> bytes:
     """One file of documents, each given as its ids in little-endian uint32 bytes."""
     tokens = np.frombuffer(b"".join(documents), "<u4")
     table = FrequencyTable.of(tokens)
-    blocks = [encode_block(tokens[i:i + BLOCK_SYMBOLS], table)
+    places = table.places()
+    blocks = [encode_block(tokens[i:i + BLOCK_SYMBOLS], table, places)
               for i in range(0, tokens.size, BLOCK_SYMBOLS)]
     points = np.zeros(len(blocks), CHECKPOINT)
     points["bytes"] = [len(b) for b in blocks]
