@@ -9,12 +9,12 @@ anti-join; the top 50 is a per-task top-k, never a global sort.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from learnlens.functions.text import has_content, normalize_text, token_array
 from learnlens.operators.joins import remove_stop_words
-from learnlens.operators.ordering import top_k
+from learnlens.operators.ordering import top_k, top_k_per_group
 from learnlens.sources.files import read_text
 from learnlens.sources.tables import load_table
 
@@ -63,6 +63,24 @@ def derive_stop_words(lines: DataFrame, group_col: str = "course_id") -> DataFra
     return presence.where(F.col("_groups") == groups).select("word")
 
 
+def distinctive_words(lines: DataFrame, k: int = 50) -> DataFrame:
+    """The ``k`` words of every course that set it apart: frequent there, rare elsewhere.
+
+    A word scores its occurrences in the course times the logarithm of all courses over
+    those that use it; words of every course are left out.
+    """
+    all_courses = lines.select(F.count_distinct("course_id")).scalar()
+    counts = (line_tokens(lines.select("course_id", "text"))
+              .select("course_id", F.explode("tokens").alias("word"))
+              .groupBy("course_id", "word").agg(F.count(F.lit(1)).alias("occurrences")))
+    scored = (counts.withColumn("courses", F.count(F.lit(1)).over(Window.partitionBy("word")))
+              .withColumn("_all", all_courses).where(F.col("courses") < F.col("_all"))
+              .withColumn("score", F.col("occurrences") * F.ln(F.col("_all") / F.col("courses")))
+              .withColumn("_rounded", F.round("score", 6)))
+    return (top_k_per_group(scored, ["course_id"], "_rounded", ["word"], k)
+            .select("course_id", "rank", "word", "occurrences", "courses", "score"))
+
+
 def read_word_list(spark: SparkSession, uri: str, fmt: str = "parquet") -> DataFrame:
     """A word list: a text file of one word per line, or a Parquet table with ``word``."""
     if fmt == "text":
@@ -133,6 +151,10 @@ def stop_word_derivation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return derive_stop_words(_lines(spark, tables_dir))
 
 
+def course_distinctive_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return distinctive_words(_lines(spark, tables_dir))
+
+
 # The same results in SQL over tables registered under their names.
 
 TOKENS_CTE = r"""
@@ -174,3 +196,16 @@ WITH {TOKENS_CTE}
 SELECT word FROM toks GROUP BY word
 HAVING count(DISTINCT course_id) = (SELECT count(DISTINCT course_id) FROM subtitle_lines)
 """
+
+DISTINCTIVE_WORDS_SQL = f"""
+WITH {TOKENS_CTE},
+counts AS (SELECT course_id, word, count(*) AS occurrences FROM toks GROUP BY course_id, word),
+spread AS (SELECT *, count(*) OVER (PARTITION BY word) AS courses,
+                  (SELECT count(DISTINCT course_id) FROM subtitle_lines) AS all_courses FROM counts),
+scored AS (SELECT *, occurrences * ln(all_courses / courses) AS score FROM spread
+           WHERE courses < all_courses)
+SELECT course_id, CAST(row_number() OVER (PARTITION BY course_id
+         ORDER BY round(score, 6) DESC, word) AS INTEGER) AS rank,
+       word, occurrences, courses, score
+FROM scored QUALIFY rank <= 50
+"""

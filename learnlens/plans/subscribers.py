@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -107,6 +108,28 @@ def inactivity_model(months: DataFrame, seed: int = SEED) -> DataFrame:
                           F.lit(float(result.params["elasticNetParam"])).alias("elastic_net_param"))
 
 
+def inactivity_scores(months: DataFrame, reg_param: float = 0.01) -> DataFrame:
+    """Each customer active in the latest month with the chance of watching nothing next.
+
+    The model learns from earlier months alone; without any there are no rows. Payment
+    methods and countries that are missing or new in the latest month count as one
+    category of their own. A customer with several rows gets the highest chance.
+    """
+    active = months.where(F.col("is_cancelled") == F.lit(False))
+    latest = active.agg(F.max("observation_date")).first()[0]
+    earlier = model_frame(months.where(F.col("observation_date") < F.lit(latest)))
+    if latest is None or earlier.isEmpty():
+        return months.sparkSession.createDataFrame(
+            [], months.select("customer_id", F.col("observation_date").cast("date"),
+                              F.lit(0.0).alias("probability")).schema)
+    stages = features("keep").fit(earlier)
+    model = LogisticRegression(labelCol="inactive", regParam=reg_param).fit(stages.transform(earlier))
+    current = model_frame(months.where(F.col("observation_date") == F.lit(latest)))
+    return (model.transform(stages.transform(current))
+            .groupBy("customer_id").agg(F.max(vector_to_array("probability")[1]).alias("probability"))
+            .select("customer_id", F.lit(latest).cast("date").alias("observation_date"), "probability"))
+
+
 # Bound queries ---------------------------------------------------------------
 
 def _months(spark, tables_dir):
@@ -135,6 +158,10 @@ def subscriber_inactivity_model(spark: SparkSession, tables_dir: str) -> DataFra
     return inactivity_model(_months(spark, tables_dir))
 
 
+def subscriber_inactivity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return inactivity_scores(_months(spark, tables_dir))
+
+
 # The same results in SQL over tables registered under their names.
 
 MODEL_FRAME_SQL = """
