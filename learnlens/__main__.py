@@ -53,6 +53,22 @@ def main(argv=None) -> None:
     trials = sub.add_parser("trial-report", help="print conversion tree rules and country index")
     trials.add_argument("--tables", required=True)
 
+    scores = sub.add_parser("inactivity-scores", help="chance of each subscriber watching nothing next month")
+    scores.add_argument("--tables", required=True)
+    scores.add_argument("--output", required=True)
+
+    publish = sub.add_parser("publish-views", help="send chapter views to a message topic")
+    publish.add_argument("--tables", required=True)
+    publish.add_argument("--servers", required=True)
+    publish.add_argument("--topic", required=True)
+
+    land = sub.add_parser("land-views", help="append the records of a message topic to a table")
+    land.add_argument("--servers", required=True)
+    land.add_argument("--topic", required=True)
+    land.add_argument("--output", required=True)
+    land.add_argument("--checkpoint", required=True)
+    land.add_argument("--once", action="store_true", help="stop at the end of what is there now")
+
     args = parser.parse_args(argv)
     spark = build_session(app_name=f"learnlens-{args.job}")
 
@@ -88,6 +104,17 @@ def main(argv=None) -> None:
         from learnlens.plans.trials import model_frame, print_conversion_report
         from learnlens.sources.tables import load_table
         print_conversion_report(model_frame(load_table(spark, args.tables, "free_trials")))
+    elif args.job == "inactivity-scores":
+        from learnlens.plans.subscribers import subscriber_inactivity_scores
+        subscriber_inactivity_scores(spark, args.tables).write.mode("errorifexists").parquet(args.output)
+    elif args.job == "publish-views":
+        from learnlens.plans.catalog import publish_records, view_event_publish
+        publish_records(view_event_publish(spark, args.tables), args.servers, args.topic)
+    elif args.job == "land-views":
+        from learnlens.plans.streams import start_topic_landing
+        from learnlens.streaming.jobs import REPLAY, finish
+        finish(start_topic_landing(spark, args.servers, args.topic, args.output, args.checkpoint,
+                                   REPLAY if args.once else None))
 
 
 if __name__ == "__main__":

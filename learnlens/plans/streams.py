@@ -14,12 +14,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from learnlens.functions.text import split_field
+from learnlens.functions.text import WHITE_SPACE, split_field
 from learnlens.functions.time import parse_log_datetime
 from learnlens.session import run_folder
 from learnlens.sources.tables import table_path
 from learnlens.streaming import jobs
-from learnlens.streaming.sources import read_socket_stream, read_table_stream
+from learnlens.streaming.sinks import read_all_rows
+from learnlens.streaming.sources import read_kafka_stream, read_socket_stream, read_table_stream
 from learnlens.streaming.windows import decode_views, watched_views
 
 SECONDS_PER_RECORD = 5
@@ -32,6 +33,8 @@ WATCH_WINDOW_SCHEMA = ("window_start TIMESTAMP, window_end TIMESTAMP, course_nam
 WATCH_BATCH_SCHEMA = "batch_start TIMESTAMP, course_name STRING, seconds_watched BIGINT"
 WATCH_BOARD_SCHEMA = ("window_start TIMESTAMP, window_end TIMESTAMP, rank INT, course_name STRING, "
                       "seconds_watched BIGINT")
+WATCH_DAY_SCHEMA = "day_start TIMESTAMP, course_name STRING, seconds_watched BIGINT"
+LOG_LINE_SCHEMA = "log_id BIGINT, level STRING, event_time TIMESTAMP, received_at TIMESTAMP"
 LEVEL_WINDOW_SCHEMA = "window_start TIMESTAMP, window_end TIMESTAMP, level STRING, total BIGINT"
 LEVEL_BATCH_SCHEMA = "batch_start TIMESTAMP, level STRING, total BIGINT"
 
@@ -53,6 +56,14 @@ def view_stream_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(DECODED_SCHEMA).parquet(f"{root}/table")
 
 
+def start_topic_landing(spark: SparkSession, servers: str, topic: str, table: str, checkpoint: str,
+                        trigger: dict | None = None):
+    """Subscribe to the view topic from its earliest record and append decoded rows to a
+    table; restarting with the same checkpoint continues after the last landed record."""
+    return jobs.start_append(decode_views(read_kafka_stream(spark, servers, topic)), table,
+                             checkpoint, trigger or {"processingTime": "2 seconds"})
+
+
 def _or_empty(spark, read, schema):
     """The result table, or an empty one when the replay wrote no rows."""
     try:
@@ -81,6 +92,12 @@ def course_watch_batch_totals(spark: SparkSession, tables_dir: str) -> DataFrame
                            WATCH_BATCH_SCHEMA, start="batch_start", end=None)
 
 
+def course_watch_daily_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    days = _watch_tumbling(spark, tables_dir, "course_watch_daily_totals", "1 day",
+                           WATCH_DAY_SCHEMA, start="day_start", end=None)
+    return days.select(F.to_date("day_start").alias("day"), "course_name", "seconds_watched")
+
+
 def _watch_sliding(spark, tables_dir, job, top=None):
     root = run_folder(spark, job)
     sliding = jobs.SlidingJob(f"{root}/table", ["course_name"], 3600, 60, "seconds_watched",
@@ -130,6 +147,26 @@ def log_event_time_level_counts(spark: SparkSession, tables_dir: str) -> DataFra
     return _level_sliding(spark, lines, "event_time", "log_event_time_level_counts")
 
 
+def start_log_landing(lines: DataFrame, table: str, quarantine: str, checkpoint: str,
+                      trigger: dict | None = None):
+    """Land each log line once: those with a valid time typed in ``table``, with the level
+    trimmed and in capitals, the rest unchanged in ``quarantine``."""
+    level = F.upper(F.regexp_replace("level", f"^[{WHITE_SPACE}]+|[{WHITE_SPACE}]+$", ""))
+    event_time = parse_log_datetime("datetime")
+    return jobs.start_split_once(
+        lines, "log_id", event_time.isNotNull(),
+        [F.col("log_id"), level.alias("level"), event_time.alias("event_time"), F.col("received_at")],
+        table, quarantine, checkpoint, trigger)
+
+
+def log_line_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = run_folder(spark, "log_line_ingest")
+    jobs.finish(start_log_landing(_log_lines(spark, tables_dir), f"{root}/lines",
+                                  f"{root}/quarantine", f"{root}/checkpoint"))
+    return _or_empty(spark, lambda: read_all_rows(
+        spark, f"{root}/lines", ["log_id", "level", "event_time", "received_at"]), LOG_LINE_SCHEMA)
+
+
 def levels_of_lines(lines: DataFrame, sep: str = ",", line_col: str = "line") -> DataFrame:
     """(level, received_at) of raw log lines ``LEVEL<sep>date``, batch or streaming.
 
@@ -230,3 +267,15 @@ SELECT timezone('UTC', to_timestamp(CAST(floor(epoch(received_at) / 2) AS BIGINT
        CAST(count(*) AS BIGINT) AS total
 FROM app_logs GROUP BY batch_start, level
 """
+
+DAILY_SQL = f"""
+SELECT CAST(timezone('UTC', timestamp) AS DATE) AS day, decode(value) AS course_name,
+       CAST({SECONDS_PER_RECORD} * count(*) AS BIGINT) AS seconds_watched
+FROM view_reports WHERE value IS NOT NULL GROUP BY ALL
+"""
+
+LOG_LINES_SQL = rf"""
+SELECT DISTINCT log_id, upper(regexp_replace(level, '^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$', '', 'g')) AS level,
+       CAST({_LOG_TIME} AS TIMESTAMP) AS event_time, timezone('UTC', received_at) AS received_at
+FROM app_logs WHERE {_LOG_TIME} IS NOT NULL
+"""

@@ -12,19 +12,19 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from learnlens.operators.joins import broadcast_if_small
 from learnlens.operators.ordering import top_k_per_group
-from learnlens.streaming.sinks import (batch_folder, later_batches, read_latest_groups,
-                                      read_latest_rows, snapshot_groups, snapshot_rows,
-                                      upsert_writer, write_batch)
+from learnlens.streaming.sinks import (TableWriter, batch_folder, later_batches,
+                                      read_latest_groups, read_latest_rows, replace_writer,
+                                      snapshot_groups, snapshot_rows, upsert_writer, write_batch)
 from learnlens.streaming.windows import tumbling_counts
 
 REPLAY = {"availableNow": True}
-# Micro-batches between snapshots of a result table.
+# Micro-batches between looks at whether a result table is due for a snapshot.
 SNAPSHOT_EVERY = 50
 
 
@@ -78,10 +78,9 @@ def start_complete(result: DataFrame, table: str, checkpoint: str,
                    trigger: dict | None = None) -> StreamingQuery:
     """Re-emit the whole aggregate on every trigger (complete mode), each time as
     that batch's rows of ``table``; for results small enough to rewrite, such as
-    totals per key, and the only mode in which a stream may be sorted. Every
-    trigger's result is kept in its own folder, so ``table`` never has to be
-    emptied; ``read_complete`` returns the newest."""
-    return (result.writeStream.outputMode("complete").foreachBatch(upsert_writer(table))
+    totals per key, and the only mode in which a stream may be sorted. Each
+    trigger's result has its own folder; ``read_complete`` returns the newest."""
+    return (result.writeStream.outputMode("complete").foreachBatch(replace_writer(table))
             .option("checkpointLocation", checkpoint).trigger(**(trigger or REPLAY)).start())
 
 
@@ -91,6 +90,27 @@ def read_complete(spark, table: str) -> DataFrame:
     return spark.read.parquet(batch_folder(table, newest))
 
 
+def start_split_once(rows: DataFrame, key: str, usable: Column, columns: Sequence[Column],
+                     table: str, quarantine: str, checkpoint: str,
+                     trigger: dict | None = None) -> StreamingQuery:
+    """Land each ``key`` once: as ``columns`` in ``table`` where ``usable`` (never null)
+    holds, and else unchanged in ``quarantine``. ``read_all_rows`` reads both.
+
+    Copies may arrive any time later, so the stream's state remembers every key; keep
+    it in RocksDB (``build_session(rocksdb_state=True)``) when there are many.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            write_batch(batch.where(usable).select(*columns), table, batch_id)
+            write_batch(batch.where(~usable), quarantine, batch_id)
+        finally:
+            batch.unpersist()
+
+    return (rows.dropDuplicates([key]).writeStream.foreachBatch(write)
+            .option("checkpointLocation", checkpoint).trigger(**(trigger or REPLAY)).start())
+
+
 def start_micro_batch_totals(stream: DataFrame, keys: Sequence[str], table: str,
                              checkpoint: str, weight: int = 1, value: str = "total",
                              trigger: dict | None = None) -> StreamingQuery:
@@ -123,7 +143,9 @@ class SlidingJob:
             raise ValueError("window length must be a whole number of slides")
         self.root, self.keys, self.value = root, list(keys), value
         self.length_s, self.slide_s, self.top, self.ties = length_s, slide_s, top, list(ties)
-        self.snapshot_every = snapshot_every
+        self.pane_writer = TableWriter(self.panes, snapshot_every)
+        self.window_writer = TableWriter(self.windows, snapshot_every)
+        self.board_writer = TableWriter(self.boards, snapshot_every)
 
     @property
     def panes(self) -> str:
@@ -148,7 +170,7 @@ class SlidingJob:
         spark = changed.sparkSession
         changed = changed.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            write_batch(changed, self.panes, batch_id)
+            self.pane_writer.write(changed, batch_id)
             # Time cut into buckets one window long: the panes sharing a window
             # with a changed pane lie in its bucket or the two beside it.
             bucket = F.floor(F.unix_seconds("pane_start") / F.lit(self.length_s))
@@ -182,12 +204,12 @@ class SlidingJob:
                         F.timestamp_seconds(F.col("_ws") + F.lit(self.length_s)).alias("window_end"),
                         *self.keys, self.value, "_changed"))
             if not self.top:
-                write_batch(totals.where("_changed").drop("_changed"), self.windows, batch_id)
-                self._snapshot(spark, batch_id)
+                self.window_writer.write(totals.where("_changed").drop("_changed"), batch_id)
+                self._compact(spark, batch_id)
                 return
             totals = totals.persist(StorageLevel.MEMORY_AND_DISK)
             try:
-                write_batch(totals.where("_changed").drop("_changed"), self.windows, batch_id)
+                self.window_writer.write(totals.where("_changed").drop("_changed"), batch_id)
                 w = Window.partitionBy("window_start")
                 ranked = top_k_per_group(
                     totals.withColumn("_touched", F.max("_changed").over(w)),
@@ -195,24 +217,24 @@ class SlidingJob:
                 board = (ranked.where("_touched")
                          .select("window_start", "window_end", F.col("rank").cast("int"),
                                  *self.keys, self.value))
-                write_batch(board, self.boards, batch_id)
-                self._snapshot(spark, batch_id)
+                self.board_writer.write(board, batch_id)
+                self._compact(spark, batch_id)
             finally:
                 totals.unpersist()
         finally:
             changed.unpersist()
 
-    def _snapshot(self, spark, batch_id: int) -> None:
-        if not self.snapshot_every or batch_id == 0 or batch_id % self.snapshot_every:
-            return
-        snapshot_rows(spark, self.panes, ["pane_start", *self.keys],
-                      ["pane_start", *self.keys, self.value], batch_id)
-        snapshot_rows(spark, self.windows, ["window_start", *self.keys],
-                      ["window_start", "window_end", *self.keys, self.value], batch_id)
+    def _compact(self, spark, batch_id: int) -> None:
+        self.pane_writer.compact(spark, batch_id, lambda: snapshot_rows(
+            spark, self.panes, ["pane_start", *self.keys],
+            ["pane_start", *self.keys, self.value], batch_id))
+        self.window_writer.compact(spark, batch_id, lambda: snapshot_rows(
+            spark, self.windows, ["window_start", *self.keys],
+            ["window_start", "window_end", *self.keys, self.value], batch_id))
         if self.top:
-            snapshot_groups(spark, self.boards, ["window_start"],
-                            ["window_start", "window_end", "rank", *self.keys, self.value],
-                            batch_id)
+            self.board_writer.compact(spark, batch_id, lambda: snapshot_groups(
+                spark, self.boards, ["window_start"],
+                ["window_start", "window_end", "rank", *self.keys, self.value], batch_id))
 
     def read_totals(self, spark) -> DataFrame:
         return read_latest_rows(spark, self.windows, ["window_start", *self.keys],

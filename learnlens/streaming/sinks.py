@@ -4,10 +4,11 @@ Each micro-batch writes its rows to its own folder,
 ``epoch=E/batch_id=N`` with E = N // 100, replacing whatever an earlier
 attempt of the same batch wrote. Readers take, for every key, the rows of the
 newest batch that wrote it, so a rerun batch replaces rather than adds and an
-upsert needs no table format beyond Parquet. Every so many batches the
-current rows are written as a snapshot (``<table>_snapshots/upto=N``);
-readers start from the newest snapshot and list only the epochs after it, so
-the folders a read touches do not grow with the stream's age.
+upsert needs no table format beyond Parquet. Once the batches since the last
+snapshot hold as much data as it does, the current rows are written as a new
+one (``<table>_snapshots/upto=N``), and what the one before it covers is
+removed. Readers start from the newest snapshot, so neither reads nor
+storage grow with the stream's age.
 """
 
 from __future__ import annotations
@@ -31,14 +32,74 @@ def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(batch_folder(table, batch_id))
 
 
-def upsert_writer(table: str, keys: Sequence[str] | None = None,
+class TableWriter:
+    """Writes the batches of one result table and keeps its folders few.
+
+    Whether a snapshot is due is looked up every ``snapshot_every`` batches (0: never).
+    Only folders that this writer made are ever removed; those of earlier runs stay.
+    """
+
+    def __init__(self, table: str, snapshot_every: int = 0):
+        self.table, self.snapshot_every = table, snapshot_every
+        self.batches: set[int] = set()
+        self.snapshots: set[int] = set()
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        write_batch(df, self.table, batch_id)
+        self.batches.add(batch_id)
+
+    def snapshot_due(self, spark: SparkSession, batch_id: int) -> bool:
+        if not self.snapshot_every or batch_id == 0 or batch_id % self.snapshot_every:
+            return False
+        covered = latest_snapshot(spark, self.table)
+        if covered is None:
+            return True
+        later = [batch_folder(self.table, b) for b in later_batches(spark, self.table, covered)]
+        return bool(later) and (sum(_stored_bytes(spark, path) for path in later)
+                                >= _stored_bytes(spark, snapshot_folder(self.table, covered)))
+
+    def compact(self, spark: SparkSession, batch_id: int, snapshot: Callable[[], None]) -> None:
+        """Take a snapshot through ``snapshot`` when one is due, and remove what the one
+        before it covers; that one and the batches after it stay for running readers."""
+        if not self.snapshot_due(spark, batch_id):
+            return
+        snapshot()
+        if self.snapshots:
+            previous = max(self.snapshots)
+            self.remove_batches(spark, previous)
+            for upto in [s for s in self.snapshots if s < previous]:
+                _remove(spark, snapshot_folder(self.table, upto))
+                self.snapshots.remove(upto)
+        self.snapshots.add(batch_id)
+
+    def remove_batches(self, spark: SparkSession, upto: int) -> None:
+        """Remove the batches up to ``upto`` that this writer made."""
+        for b in [b for b in self.batches if b <= upto]:
+            _remove(spark, batch_folder(self.table, b))
+            self.batches.remove(b)
+
+
+def upsert_writer(table: str, keys: Sequence[str],
                   snapshot_every: int = 0) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function that upserts each batch's changed rows into
-    ``table``, snapshotting the current rows every ``snapshot_every`` batches."""
+    """A ``foreachBatch`` function that upserts each batch's changed rows into ``table``."""
+    writer = TableWriter(table, snapshot_every)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        writer.write(batch, batch_id)
+        writer.compact(spark, batch_id,
+                       lambda: snapshot_rows(spark, table, keys, batch.columns, batch_id))
+    return write
+
+
+def replace_writer(table: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function whose newest batch is the whole result; the one before
+    it stays for running readers."""
+    writer = TableWriter(table)
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, table, batch_id)
-        if snapshot_every and keys and batch_id > 0 and batch_id % snapshot_every == 0:
-            snapshot_rows(batch.sparkSession, table, keys, batch.columns, batch_id)
+        writer.write(batch, batch_id)
+        writer.remove_batches(batch.sparkSession, batch_id - 2)
     return write
 
 
@@ -52,6 +113,16 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def _stored_bytes(spark: SparkSession, path: str) -> int:
+    fs, p = _fs(spark, path)
+    return fs.getContentSummary(p).getLength()
+
+
+def _remove(spark: SparkSession, path: str) -> None:
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
+
+
 def snapshot_folder(table: str, batch_id: int) -> str:
     return f"{table}_snapshots/upto={batch_id}"
 
@@ -130,10 +201,15 @@ def read_latest_rows(spark: SparkSession, table: str, keys: Sequence[str],
         # One batch (or one snapshot) holds at most one row per key.
         return batches.select(*out)
     values = [c for c in columns if c not in keys]
-    latest = batches.groupBy(*keys).agg(
-        F.max_by(F.struct(*values), "batch_id").alias("_v"), F.max("batch_id").alias("batch_id"))
-    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values],
-                         "batch_id").select(*out)
+    # One plain value each: a struct of them would make Spark sort all rows to aggregate.
+    return batches.groupBy(*keys).agg(
+        *[F.max_by(c, "batch_id").alias(c) for c in values],
+        F.max("batch_id").alias("batch_id")).select(*out)
+
+
+def read_all_rows(spark: SparkSession, table: str, columns: Sequence[str]) -> DataFrame:
+    """The rows of every batch, for tables whose rows are written once."""
+    return _batches(spark, table)[0].select(*columns)
 
 
 def read_latest_groups(spark: SparkSession, table: str, group: Sequence[str],

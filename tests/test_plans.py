@@ -4,12 +4,13 @@ import re
 
 import pytest
 
-from learnlens.plans import catalog, engagement, exams, houses, keywords, logs, subscribers, trials
+from learnlens.plans import audience, catalog, engagement, exams, houses, keywords, logs, subscribers, trials
 
 BATCH_JOBS = [
     engagement.course_engagement_ranking, engagement.user_course_progress,
     engagement.course_chapter_totals, engagement.distinct_chapter_views,
-    engagement.chapter_view_counts, catalog.chapter_catalog_check, catalog.chapter_view_ingest,
+    audience.viewer_month_retention, audience.course_also_watched,
+    keywords.course_distinctive_keywords, engagement.chapter_view_counts, catalog.chapter_catalog_check, catalog.chapter_view_ingest,
     catalog.view_event_publish, keywords.keyword_ranking, keywords.keyword_counts,
     keywords.keyword_ranking_min_length, keywords.subtitle_tokens, keywords.stop_word_derivation,
     logs.log_level_counts, logs.log_level_dated_counts, logs.log_month_report,

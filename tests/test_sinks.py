@@ -27,3 +27,44 @@ def test_newest_groups(spark, scratch):
     _write(spark, table, 120, [("w1", 7)])
     got = sorted((r.k, r.v) for r in sinks.read_latest_groups(spark, table, ["k"], ["k", "v"]).collect())
     assert got == [("w1", 7), ("w2", 5)]
+
+
+def test_many_batches_keep_few_folders(spark, scratch):
+    table = os.path.join(scratch, "table")
+    write = sinks.upsert_writer(table, ["k"], snapshot_every=5)
+    expected = {}
+    for b in range(120):
+        rows = [(f"k{b % 7}", b), ("hot", b)]
+        expected |= dict(rows)
+        write(spark.createDataFrame(rows, "k string, v bigint").coalesce(1), b)
+    write(spark.createDataFrame(rows, "k string, v bigint").coalesce(1), b)  # the last batch again
+    got = dict(sinks.read_latest_rows(spark, table, ["k"], ["k", "v"]).collect())
+    assert got == expected
+    assert len(sinks.later_batches(spark, table, None)) <= 25
+    assert len(os.listdir(f"{table}_snapshots")) <= 2
+
+
+def test_folders_of_earlier_runs_stay(spark, scratch):
+    table = os.path.join(scratch, "table")
+    _write(spark, table, 0, [("a", 1)])
+    write = sinks.upsert_writer(table, ["k"], snapshot_every=1)
+    for b in range(1, 6):
+        write(spark.createDataFrame([("b", b)], "k string, v bigint"), b)
+    assert 0 in sinks.later_batches(spark, table, None)
+    assert dict(sinks.read_latest_rows(spark, table, ["k"], ["k", "v"]).collect()) == {"a": 1, "b": 5}
+
+
+def test_newest_rows_by_hash_aggregate(spark, scratch):
+    table = os.path.join(scratch, "table")
+    for b in range(2):
+        _write(spark, table, b, [("a", b)])
+    newest = sinks.read_latest_rows(spark, table, ["k"], ["k", "v"])
+    assert "SortAggregate" not in newest._jdf.queryExecution().executedPlan().toString()
+
+
+def test_complete_results_keep_the_last_two(spark, scratch):
+    table = os.path.join(scratch, "table")
+    write = sinks.replace_writer(table)
+    for b in range(6):
+        write(spark.createDataFrame([("a", b)], "k string, v bigint"), b)
+    assert sorted(sinks.later_batches(spark, table, None)) == [4, 5]

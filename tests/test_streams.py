@@ -17,6 +17,8 @@ CASES = [
     (streams.course_watch_batch_totals, streams.BATCH_TOTALS_SQL),
     (streams.course_watch_sliding_totals, streams.SLIDING_SQL),
     (streams.course_watch_leaderboard, streams.LEADERBOARD_SQL),
+    (streams.course_watch_daily_totals, streams.DAILY_SQL),
+    (streams.log_line_ingest, streams.LOG_LINES_SQL),
     (streams.log_stream_level_counts, streams.LOG_STREAM_SQL),
     (streams.log_event_time_level_counts, streams.LOG_EVENT_TIME_SQL),
     (streams.log_arrival_batch_counts, streams.LOG_ARRIVAL_SQL),
