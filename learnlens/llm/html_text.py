@@ -3,7 +3,8 @@
 A wrapper is a union-free expression over block elements and texts. It starts as one
 page and is aligned with the next: equal blocks side by side become a repeated group,
 blocks that only one page has become optional, and texts that differ become slots. The
-wrapper of a host shows where its articles stand, and which texts are fixed furniture.
+wrapper of a host decides which places are read on its pages: slots, repeated groups and
+optional texts outside menus, adverts and the like. Texts that never change are left out.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from collections import defaultdict
 from difflib import SequenceMatcher
 from functools import lru_cache
 from html import unescape
+from zlib import crc32
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -35,7 +37,6 @@ BLOCKS = frozenset(
 # An opening tag on the left ends an open element on the right.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
         "td": {"td", "th"}, "th": {"td", "th"}}
-CONTENT = frozenset(["article", "main"])
 FURNITURE_TAGS = frozenset("head nav header footer aside form menu dialog button select".split())
 # Words in class, id or role attributes that mark menus, adverts, notices and comments.
 FURNITURE_WORDS = frozenset(
@@ -45,22 +46,22 @@ FURNITURE_WORDS = frozenset(
     "signup login share sharing social related recommended comment comments respond disqus replies "
     "pagination pager widget toolbar".split())
 SLOT = True  # the text of a slot; fixed texts are kept as they are
-MIN_PAGES = 3  # pages that must agree before a text counts as fixed
+MIN_PAGES = 3  # different pages that must agree before a text counts as fixed
 GAP = re.compile(r"[^a-z]+")
 
 
 @lru_cache(maxsize=10_000)
 def block_label(tag: str, attributes: str) -> tuple[str, bool]:
-    """The block's name in wrappers, and whether it is page furniture."""
+    """The block's name in wrappers, and whether it is marked as page furniture."""
     words = [w for _, *values in ATTRIBUTE.findall(attributes) for w in GAP.split("".join(values).lower()) if w]
-    furniture = tag in FURNITURE_TAGS or any(w in FURNITURE_WORDS for w in words)
-    return ".".join([tag, *sorted(set(words))]), furniture
+    marked = tag in FURNITURE_TAGS or any(w in FURNITURE_WORDS for w in words)
+    return ".".join([tag, *sorted(set(words))]), marked
 
 
 def page_blocks(html: str):
     """(path, text) of each run of text between block tags, in page order.
 
-    A path lists the (label, is furniture) pairs of the open blocks. Inline markup
+    A path lists the (label, is marked) pairs of the open blocks. Inline markup
     belongs to the text; line breaks and other white space become single spaces.
     """
     path: list[tuple[str, bool]] = []
@@ -98,10 +99,12 @@ def page_blocks(html: str):
     yield from flush()
 
 
-# A wrapper node: [label, repeated, optional, text, children]; texts have the label "#".
+# A wrapper node: [label, repeated, optional, text, children, marked, characters]. Texts have the
+# label "#", and only they count characters, over all pages.
 
 def merge_nodes(a: list, b: list) -> list:
-    return [a[0], a[1] or b[1], a[2] or b[2], a[3] if a[3] == b[3] else SLOT, align(a[4], b[4])]
+    return [a[0], a[1] or b[1], a[2] or b[2], a[3] if a[3] == b[3] else SLOT, align(a[4], b[4]),
+            a[5], a[6] + b[6]]
 
 
 def align(a: list, b: list) -> list:
@@ -132,7 +135,7 @@ def fold(nodes: list) -> list:
 
 def page_wrapper(html: str) -> list:
     """The page as a wrapper of itself."""
-    root: list = ["", False, False, None, []]
+    root: list = ["", False, False, None, [], False, 0]
     last: tuple = ()
     nodes = [root]
     for path, text in page_blocks(html):
@@ -142,10 +145,10 @@ def page_wrapper(html: str) -> list:
         if same == len(path) and nodes[-1][4] and len(path) == len(last) and path[same - 1:same] != ():
             same -= 1  # the next element of the same kind
         del nodes[same + 1:]
-        for label, _ in path[same:]:
-            nodes[-1][4].append([label, False, False, None, []])
+        for label, marked in path[same:]:
+            nodes[-1][4].append([label, False, False, None, [], marked, 0])
             nodes.append(nodes[-1][4][-1])
-        nodes[-1][4].append(["#", False, False, text, []])
+        nodes[-1][4].append(["#", False, False, text, [], False, len(text)])
         last = path
 
     def folded(node):
@@ -155,73 +158,92 @@ def page_wrapper(html: str) -> list:
 
 
 def reading_rule(wrapper: list, pages: int) -> str:
-    """What to read on the host's pages, as JSON: whether an article block holds the
-    text, and otherwise the fixed texts to leave out."""
-    articles, fixed = False, []
-
-    def visit(node, inside):
-        nonlocal articles
-        articles = articles or node[0].split(".")[0] in CONTENT
-        if node[0] == "#" and isinstance(node[3], str) and not node[2] and pages >= MIN_PAGES:
-            fixed.append(node[3])
-        for child in node[4]:
-            visit(child, inside)
+    """What to read on the host's pages, as JSON: for each place of texts outside
+    furniture, the fixed texts to leave out there.
 
-    visit(wrapper, False)
-    return json.dumps({"articles": articles, "fixed": [] if articles else fixed})
+    Fixed texts need ``MIN_PAGES`` different pages and a slot beside them.
+    """
+    texts: list[tuple] = []
+
+    def visit(node, path, marks):
+        for child in node[4]:
+            if child[0] == "#":
+                texts.append((path, marks, child))
+                continue
+            visit(child, f"{path}/{child[0]}", marks or child[5])
+
+    visit(wrapper, "", False)
+    read = [(path, node) for path, marks, node in texts if not marks]
+    varies = pages >= MIN_PAGES and any(node[3] is SLOT for _, node in read)
+    places: dict[str, list[str]] = {}
+    for path, node in read:
+        fixed = places.setdefault(path, [])
+        if varies and node[3] is not SLOT and not node[2]:
+            fixed.append(node[3])
+    return json.dumps(places)
 
 
 @lru_cache(maxsize=2000)
-def load_rule(rule: str | None) -> tuple[bool, frozenset[str]]:
-    stored = json.loads(rule) if rule else {"articles": True, "fixed": []}
-    return stored["articles"], frozenset(stored["fixed"])
+def load_rule(rule: str) -> dict[str, frozenset[str]]:
+    return {path: frozenset(fixed) for path, fixed in json.loads(rule).items()}
 
 
-def main_text(html: str, rule: str | None = None) -> str:
-    """The page's article, one line per block, read by its host's rule.
+def main_text(html: str, rule: str) -> str:
+    """The page's texts at the places its host's rule reads, one line per block.
 
-    A page without an article block, on a host that has them or not, gives all text
-    outside furniture that is not fixed on the host.
+    A page that has none there, as its layout is unlike the host's others, is read by a
+    rule of its own.
     """
-    articles, fixed = load_rule(rule)
-    blocks = [(path, text) for path, text in page_blocks(html) if not any(f for _, f in path)]
-    if articles:
-        inside = [t for path, t in blocks if any(label.split(".")[0] in CONTENT for label, _ in path)]
-        if inside:
-            return "\n".join(inside)
-    return "\n".join(t for _, t in blocks if t not in fixed)
+    def read(places):
+        found = []
+        for path, text in blocks:
+            fixed = places.get("".join("/" + label for label, _ in path))
+            if fixed is not None and text not in fixed:
+                found.append(text)
+        return found
+
+    blocks = list(page_blocks(html))
+    return "\n".join(read(load_rule(rule)) or read(load_rule(reading_rule(page_wrapper(html), 1))))
+
+
+def merge_pages(a: list[int], b: list[int]) -> list[int]:
+    """Digests of different pages, no more than are asked for."""
+    return sorted({*a, *b})[:MIN_PAGES]
 
 
 def merge_wrappers(table: pa.Table) -> pa.Table:
     """One wrapper from those that several tasks inferred for a host."""
-    merged, pages = None, 0
+    merged, pages = None, []
     for text, n in zip(table["wrapper"].to_pylist(), table["pages"].to_pylist()):
         wrapper = json.loads(text)
         merged = merge_nodes(merged, wrapper) if merged else wrapper
-        pages += n
-    return pa.table({"host": table["host"].slice(0, 1), "wrapper": [json.dumps(merged)], "pages": [pages]})
+        pages = merge_pages(pages, n)
+    return pa.table({"host": table["host"].slice(0, 1), "wrapper": [json.dumps(merged)],
+                     "pages": pa.array([pages], pa.list_(pa.int64()))})
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """(host, wrapper, pages) over all rows of (host, html).
+    """(host, wrapper, pages) over all rows of (host, html); ``pages`` holds digests of a
+    few different pages, so copies of one page do not make its text fixed.
 
     Tasks align their own pages first, so a host brings one wrapper per task; these
     merge in two levels.
     """
     def infer(batches):
         found: dict[str, list] = {}
-        count: dict[str, int] = defaultdict(int)
+        seen: dict[str, list[int]] = defaultdict(list)
         for batch in batches:
             for host, html in zip(batch.column(0).to_pylist(), batch.column(1)):
-                wrapper = page_wrapper(html.as_py() or "")
+                text = html.as_py() or ""
+                wrapper = page_wrapper(text)
                 found[host] = merge_nodes(found[host], wrapper) if host in found else wrapper
-                count[host] += 1
+                seen[host] = merge_pages(seen[host], [crc32(text.encode("utf-8", "replace"))])
         if found:
             yield pa.RecordBatch.from_pydict({
                 "host": list(found), "wrapper": [json.dumps(w) for w in found.values()],
-                "pages": [count[h] for h in found]})
+                "pages": pa.array([seen[h] for h in found], pa.list_(pa.int64()))})
 
-    kinds = "host string, wrapper string, pages long"
+    kinds = "host string, wrapper string, pages array<long>"
     partial = pages.select("host", "html").mapInArrow(infer, kinds)
     return (partial.withColumn("part", F.spark_partition_id() % 64)
             .groupBy("host", "part").applyInArrow(merge_wrappers, kinds)
@@ -243,7 +265,7 @@ def extract_pages(pages: DataFrame, path: str) -> DataFrame:
         for batch in batches:
             wrappers, counts = batch.column(1).to_pylist(), batch.column(2).to_pylist()
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(
-                [reading_rule(json.loads(w), n) for w, n in zip(wrappers, counts)], pa.string())],
+                [reading_rule(json.loads(w), len(n)) for w, n in zip(wrappers, counts)], pa.string())],
                 names=["host", "rule"])
 
     infer_wrappers(named).mapInArrow(rules, "host string, rule string").write.parquet(path)
