@@ -37,6 +37,8 @@ BLOCKS = frozenset(
 # An opening tag on the left ends an open element on the right.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
         "td": {"td", "th"}, "th": {"td", "th"}}
+# Blocks that hold the article whatever their attributes say.
+CONTENT = frozenset(["html", "body", "main", "article"])
 FURNITURE_TAGS = frozenset("head nav header footer aside form menu dialog button select".split())
 # Words in class, id or role attributes that mark menus, adverts, notices and comments.
 FURNITURE_WORDS = frozenset(
@@ -47,6 +49,8 @@ FURNITURE_WORDS = frozenset(
     "pagination pager widget toolbar".split())
 SLOT = True  # the text of a slot; fixed texts are kept as they are
 MIN_PAGES = 3  # different pages that must agree before a text counts as fixed
+# A form or a block marked by a word is no furniture once it holds this part of the article.
+MOST_TEXT = 0.75
 GAP = re.compile(r"[^a-z]+")
 
 
@@ -54,7 +58,7 @@ GAP = re.compile(r"[^a-z]+")
 def block_label(tag: str, attributes: str) -> tuple[str, bool]:
     """The block's name in wrappers, and whether it is marked as page furniture."""
     words = [w for _, *values in ATTRIBUTE.findall(attributes) for w in GAP.split("".join(values).lower()) if w]
-    marked = tag in FURNITURE_TAGS or any(w in FURNITURE_WORDS for w in words)
+    marked = tag in FURNITURE_TAGS or tag not in CONTENT and any(w in FURNITURE_WORDS for w in words)
     return ".".join([tag, *sorted(set(words))]), marked
 
 
@@ -161,19 +165,39 @@ def reading_rule(wrapper: list, pages: int) -> str:
     """What to read on the host's pages, as JSON: for each place of texts outside
     furniture, the fixed texts to leave out there.
 
-    Fixed texts need ``MIN_PAGES`` different pages and a slot beside them.
+    A marked block is furniture unless the host's articles stand in it, or most of their
+    text does. Fixed texts need ``MIN_PAGES`` different pages and a slot beside them.
     """
     texts: list[tuple] = []
+    holders: dict[str, list[tuple]] = {"article": [], "main": []}
 
     def visit(node, path, marks):
         for child in node[4]:
             if child[0] == "#":
                 texts.append((path, marks, child))
                 continue
-            visit(child, f"{path}/{child[0]}", marks or child[5])
-
-    visit(wrapper, "", False)
-    read = [(path, node) for path, marks, node in texts if not marks]
+            place, tag = f"{path}/{child[0]}", child[0].split(".")[0]
+            inside = {**marks, place: tag} if child[5] else marks
+            if tag in holders:
+                holders[tag].append((place + "/", inside))
+            visit(child, place, inside)
+
+    visit(wrapper, "", {})
+    articles = holders["article"] or holders["main"] or [("/", {})]
+    # Articles in more marked blocks than others are comments or teasers.
+    least = min(len(marks) for _, marks in articles)
+    articles = [(place, marks) for place, marks in articles if len(marks) == least]
+    opened = {m for _, marks in articles for m in marks}
+    total, held = 0, defaultdict(int)
+    for path, marks, node in texts:
+        closed = {m: tag for m, tag in marks.items() if m not in opened}
+        if (f"{path}/".startswith(tuple(place for place, _ in articles))
+                and (FURNITURE_TAGS - {"form"}).isdisjoint(closed.values())):
+            total += node[6]
+            for m in closed:
+                held[m] += node[6]
+    opened |= {m for m, size in held.items() if size >= MOST_TEXT * total}
+    read = [(path, node) for path, marks, node in texts if opened.issuperset(marks)]
     varies = pages >= MIN_PAGES and any(node[3] is SLOT for _, node in read)
     places: dict[str, list[str]] = {}
     for path, node in read:

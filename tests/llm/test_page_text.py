@@ -1,5 +1,7 @@
 """Which texts are read from web pages, on small made-up pages."""
 
+import pytest
+
 from learnlens.llm import html_text
 
 
@@ -13,3 +15,15 @@ def test_wrapper_decides_on_hosts_with_articles(spark, scratch):
     got = {r.page_id: r.text for r in html_text.extract_pages(
         spark.createDataFrame(rows, "page_id long, url string, html string"), scratch + "/h").collect()}
     assert got == {i: f"Lead {i}\nStory {i}" for i in range(3)} | {3: "Lead 3"} | dict.fromkeys(range(4, 8), "Same")
+
+
+@pytest.mark.parametrize("page", [
+    "<body class='no-sidebar'><article class='post comments-open'><p>Story</p></article>{}",
+    "<body><form id=all><div><p>Story</p></div>{}</form>",
+    "<body><div class='page has-sidebar'><article><p>Story</p></article>{}</div>",
+    "<body><article><div class='entry share-on'><p>Story</p></div></article>{}"])
+def test_furniture_words_around_an_article_do_not_drop_it(spark, scratch, page):
+    rows = [(1, "http://e.org/1", page.format("<nav>Menu</nav><div class='ad'>!</div>"))]
+    got = html_text.extract_pages(
+        spark.createDataFrame(rows, "page_id long, url string, html string"), scratch + "/h").collect()
+    assert [r.text for r in got] == ["Story"]
