@@ -16,6 +16,9 @@ from learnlens.llm.queries import vocabulary_path
 from learnlens.session import run_folder
 from learnlens.sources.tables import load_table
 
+# Common shingles, in percent of all shingles of two texts, from which they are near copies.
+COPY_PERCENT = 80
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
@@ -27,7 +30,8 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
     Rows without an id cannot be told apart from copies by id and all stay.
     """
-    judged = near_text.near_duplicates(docs.select("doc_id", "text"), run_folder(spark, "pipeline-near"))
+    judged = near_text.near_duplicates(
+        docs.select("doc_id", "text"), run_folder(spark, "pipeline-near"), percent=COPY_PERCENT)
     gone = judged.where("not kept").select("doc_id").distinct()
     nameless = F.when(F.col("doc_id").isNull(), F.xxhash64("text"))
     copy = F.row_number().over(Window.partitionBy("doc_id", nameless).orderBy("text"))

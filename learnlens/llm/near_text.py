@@ -6,8 +6,8 @@
 2. Texts with one fingerprint are one class. Classes that share a band of their
    signatures form candidate groups.
 3. The full sets of a group's classes are compared in cells of bounded size, and
-   union-find joins what is linked. At the similarity threshold two texts share no
-   band with a probability below 0.00004.
+   union-find joins what is linked. Bands are cut so that two texts at the similarity
+   threshold share none with a probability below 0.00004.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from __future__ import annotations
 import hashlib
 import re
 from functools import lru_cache
+from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +28,8 @@ from learnlens.operators.joins import broadcast_if_small
 
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 85
-BANDS, BAND_ROWS = 32, 8
-PLACES = BANDS * BAND_ROWS
+# Bounds of the bands: rows of one, their number, and the chance to miss a pair at the threshold.
+MOST_ROWS, MOST_BANDS, MISSED = 8, 34, 0.00004
 # Bounds of a block in a cell: classes, and shingles of all its classes.
 BLOCK_CLASSES, BLOCK_SHINGLES = 400, 2_000_000
 # Shingles drawn together, and bytes hashed together.
@@ -41,6 +42,16 @@ BYTE_CODES[list(b"\t\n\x0b\x0c\r ")] = 0
 ODD = _random.integers(1, 2**62, SHINGLE_WORDS + 2, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
+def band_shape(percent: int) -> tuple[int, int]:
+    """(bands, rows of a band) with the longest bands that still find pairs at the threshold."""
+    for rows in range(MOST_ROWS, 0, -1):
+        miss = 1 - (percent / 100) ** rows
+        bands = ceil(log(MISSED) / log(miss)) if miss > 0 else 1
+        if bands <= MOST_BANDS:
+            break
+    return bands, rows
+
+
 @lru_cache(maxsize=1)
 def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of an odd constant and their inverses modulo 2**64."""
@@ -92,8 +103,8 @@ def shingle_set(text: str | None) -> np.ndarray:
     return np.unique(scramble(total))
 
 
-def super_minhash(sets: list[np.ndarray]) -> np.ndarray:
-    """One row of ``PLACES`` values per non-empty set.
+def super_minhash(sets: list[np.ndarray], places: int = 256) -> np.ndarray:
+    """One row of ``places`` values per non-empty set.
 
     In draw j every shingle puts a random value in [j, j + 1) on the j-th place of its
     own permutation (a Fisher-Yates shuffle, traced back through its swaps). A set is
@@ -101,16 +112,16 @@ def super_minhash(sets: list[np.ndarray]) -> np.ndarray:
     """
     owner = np.repeat(np.arange(len(sets)), [s.size for s in sets])
     shingles = np.concatenate(sets)
-    best = np.full((len(sets), PLACES), np.iinfo(np.uint64).max, np.uint64)
+    best = np.full((len(sets), places), np.iinfo(np.uint64).max, np.uint64)
     flat, swaps = best.reshape(-1), []
-    for draw in range(PLACES):
+    for draw in range(places):
         bits = scramble(shingles + np.uint64((draw + 1) * int(ODD[-2]) % 2**64))
-        swap = (draw + (bits & np.uint64(0xFFFFFFFF)) % np.uint64(PLACES - draw)).astype(np.int16)
+        swap = (draw + (bits & np.uint64(0xFFFFFFFF)) % np.uint64(places - draw)).astype(np.int16)
         place = swap
         for earlier in range(draw - 1, -1, -1):
             place = np.where(place == swaps[earlier], np.int16(earlier), place)
         value = (np.uint64(draw) << np.uint64(32)) | (bits >> np.uint64(32))
-        np.minimum.at(flat, owner * PLACES + place, value)
+        np.minimum.at(flat, owner * places + place, value)
         swaps.append(swap)
         open_sets = best.max(axis=1) >= np.uint64(draw + 1) << np.uint64(32)
         going = open_sets[owner]
@@ -122,22 +133,25 @@ def super_minhash(sets: list[np.ndarray]) -> np.ndarray:
     return best
 
 
-def band_keys(signatures: np.ndarray) -> np.ndarray:
+def band_keys(signatures: np.ndarray, bands: int) -> np.ndarray:
     """One key per band; keys of different bands do not meet."""
-    keys = np.zeros((signatures.shape[0], BANDS), np.uint64) + np.arange(BANDS, dtype=np.uint64)
-    for row in range(BAND_ROWS):
-        keys = scramble(keys * ODD[0] + signatures[:, row::BAND_ROWS])
+    keys = np.zeros((signatures.shape[0], bands), np.uint64) + np.arange(bands, dtype=np.uint64)
+    rows = signatures.shape[1] // bands
+    for row in range(rows):
+        keys = scramble(keys * ODD[0] + signatures[:, row::rows])
     return keys.view(np.int64)
 
 
-def sign_texts(batches):
+def sign_texts(batches, percent: int):
     """(id, text) to (id, n_shingles, fingerprint, bands)."""
+    n_bands, n_rows = band_shape(percent)
+
     def rows(ids, sets):
-        bands = np.zeros((len(sets), BANDS), np.int64)
+        bands = np.zeros((len(sets), n_bands), np.int64)
         full = [i for i, s in enumerate(sets) if s.size]
         if full:
-            bands[full] = band_keys(super_minhash([sets[i] for i in full]))
-        sizes = np.array([BANDS if s.size else 0 for s in sets])
+            bands[full] = band_keys(super_minhash([sets[i] for i in full], n_bands * n_rows), n_bands)
+        sizes = np.array([n_bands if s.size else 0 for s in sets])
         return pa.RecordBatch.from_arrays([
             pa.array(ids, pa.int64()), pa.array([s.size for s in sets], pa.int64()),
             pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets], pa.binary()),
@@ -169,7 +183,7 @@ def shingle_texts(batches):
                 names=[*part.schema.names[:-1], "shingles"])
 
 
-def similar_pairs(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
+def similar_pairs(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray, percent: int) -> np.ndarray:
     """Pairs (index into left, index into right) of sets at or above the threshold.
 
     The sets' common shingles become columns of 0/1 matrices, whose products count
@@ -189,10 +203,10 @@ def similar_pairs(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -
         common += holds[left] @ holds[right].T
     size = np.array([s.size for s in sets])
     union = size[left][:, None] + size[right][None, :] - common
-    return np.argwhere((100 * common >= SIMILAR_PERCENT * union) & (common > 0))
+    return np.argwhere((100 * common >= percent * union) & (common > 0))
 
 
-def link_cell(table: pa.Table) -> pa.Table:
+def link_cell(table: pa.Table, percent: int) -> pa.Table:
     """The forest of links between the two blocks of a cell."""
     ids, block = table["id"].to_pylist(), table["block"].to_numpy()
     sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in table["shingles"]]
@@ -201,17 +215,18 @@ def link_cell(table: pa.Table) -> pa.Table:
     cell = table["cell"][0].as_py()
     found = UnionFind()
     if cell["i"] == cell["j"] or block.min() != block.max():
-        for a, b in similar_pairs(sets, left, right).tolist():
+        for a, b in similar_pairs(sets, left, right, percent).tolist():
             found.union(ids[left[a]], ids[right[b]])
     pairs = found.forest()
     return pa.table({"a": pa.array([a for a, _ in pairs], pa.int64()),
                      "b": pa.array([b for _, b in pairs], pa.int64())})
 
 
-def near_duplicates(docs: DataFrame, path: str, key: str = "doc_id", text: str = "text") -> DataFrame:
+def near_duplicates(docs: DataFrame, path: str, key: str = "doc_id", text: str = "text",
+                    percent: int = SIMILAR_PERCENT) -> DataFrame:
     """(key, n_shingles, component_id, kept) of every row.
 
-    Two texts are linked when 100 * common shingles >= 85 * all their shingles;
+    Two texts are linked when 100 * common shingles >= percent * all their shingles;
     ``component_id`` is the smallest key reachable by links, and that row is ``kept``.
     Texts without words link with nothing. Rows that share a key are one document. A
     row without a key stays alone, kept, with a null component. ``path`` is a fresh
@@ -219,7 +234,7 @@ def near_duplicates(docs: DataFrame, path: str, key: str = "doc_id", text: str =
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
-    texts.mapInArrow(sign_texts, "id long, n_shingles long, fingerprint binary, bands array<long>"
+    texts.mapInArrow(lambda batches: sign_texts(batches, percent), "id long, n_shingles long, fingerprint binary, bands array<long>"
                      ).write.parquet(f"{path}/signed")
     signed = spark.read.parquet(f"{path}/signed")
     full = signed.where("n_shingles > 0 and id is not null")
@@ -241,7 +256,7 @@ def near_duplicates(docs: DataFrame, path: str, key: str = "doc_id", text: str =
         shingle_texts, "id long, component long, blocks long, shingles binary")
     cells = deal_into_cells(sets, "component", "id", F.col("blocks"))
     links = cells.select("cell", "block", "id", "shingles").groupBy("cell").applyInArrow(
-        link_cell, "a long, b long")
+        lambda table: link_cell(table, percent), "a long, b long")
 
     copies = full.join(classes.select("fingerprint", F.col("id").alias("first")), "fingerprint").where(
         "id != first").select("id", "first")
