@@ -27,12 +27,14 @@ WINDOW = 20
 # Bits per character that a window must reach, by character class.
 MIN_ENTROPY = {"hex": 3.0, "base64": 3.9}
 HEX_ONLY = re.compile(r"[0-9a-fA-F]+\Z")
-# Strings that are no secrets: one character class only, a UUID, a path, a stated placeholder.
+# A part of a path that looks like a word or a number: "docs", "Readme", "v2", "2nd".
+PATH_WORD = r"(?:[A-Z]?[a-z]+[0-9]{0,4}|[0-9]+[a-z]{0,2})"
+# Strings that are no secrets: one character class only, a UUID, a path of words, a stated placeholder.
 ALLOWED = re.compile(
     r"[A-Za-z_/=-]+\Z|[0-9_/=+-]+\Z"
     r"|[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}\Z"
-    r"|(?:[a-z0-9_-]*/){2,}[a-z0-9_-]*\Z"
-    r"|.*(?:example|placeholder|changeme|dummy)", re.IGNORECASE)
+    rf"|(?=(?:[^/]*/){{2}})(?:{PATH_WORD}?[/_-])*{PATH_WORD}?\Z"
+    r"|.*(?i:example|placeholder|changeme|dummy)")
 # n * log2(n) for each count a window can hold
 WEIGHT = [0.0] + [n * log2(n) for n in range(1, WINDOW + 1)]
 
