@@ -3,54 +3,54 @@
 Every source is cut into blocks. With weight w, its block k may run from slot
 floor(k / w) and must have run by slot ceil((k + 1) / w); giving each slot to the
 released block with the earliest deadline keeps every source less than one block
-from its exact share at any point. Weights are whole parts of a cycle, so the
-schedule of one cycle repeats and a row's place follows from its number in its
-source: one window over small buckets, no task ever sees a whole source.
+from its exact share at any point. The schedule covers the whole run and holds one
+number a block; a row's place follows from its number in its source: one window over
+small buckets, no task ever sees a whole source.
 """
 
 from __future__ import annotations
 
 import heapq
 import json
+from array import array
+from fractions import Fraction
+from math import lcm
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 BLOCK_ROWS = 64
-CYCLE_PARTS = 1000
+# Slots of one source that travel together.
+SLOTS_TOGETHER = 1000
 # Rows of one source that are numbered together in one task.
 BUCKET_ROWS = 2_000
 
 
-def cycle_slots(parts: list[int]) -> list[list[int]]:
-    """The slots of each source in a cycle of ``sum(parts)`` slots, earliest deadline first."""
-    cycle = sum(parts)
-    waiting = [(0, -(-cycle // p), i, 0) for i, p in enumerate(parts) if p]
-    heapq.heapify(waiting)
+def block_slots(weights: list[float], blocks: list[int]) -> tuple[list[array], int]:
+    """The slots of each source's blocks, and the slot where the first source has run out.
+
+    Releases and deadlines are exact. From that slot on the weights cannot be met, and the
+    blocks left over follow one another without gaps.
+    """
+    exact = [Fraction(w) for w in weights]
+    scale = lcm(*(w.denominator for w in exact))
+    parts = [int(w * scale) for w in exact]
+    total = sum(parts)
+    waiting = [(0, -(-total // p), i, 0) for i, p in enumerate(parts)]
     ready: list[tuple[int, int, int]] = []
-    slots: list[list[int]] = [[] for _ in parts]
-    for slot in range(cycle):
-        while waiting and waiting[0][0] <= slot:
+    slots = [array("q") for _ in parts]
+    end = 0
+    for slot in range(sum(blocks)):
+        while waiting and (waiting[0][0] <= slot or not ready):
             _, deadline, i, k = heapq.heappop(waiting)
             heapq.heappush(ready, (deadline, i, k))
-        deadline, i, k = heapq.heappop(ready)
+        _, i, k = heapq.heappop(ready)
         slots[i].append(slot)
-        if k + 1 < parts[i]:
-            heapq.heappush(waiting, ((k + 1) * cycle // parts[i],
-                                     -(-(k + 2) * cycle // parts[i]), i, k + 1))
-    return slots
-
-
-def whole_parts(weights: list[float], cycle: int = CYCLE_PARTS) -> list[int]:
-    """Weights as whole parts of a cycle, at least one each, by largest remainder."""
-    cycle = max(cycle, 10 * len(weights))
-    total, spare = sum(weights), cycle - len(weights)
-    exact = [w / total * spare for w in weights]
-    parts = [int(x) + 1 for x in exact]
-    by_rest = sorted(range(len(weights)), key=lambda i: (int(exact[i]) - exact[i], i))
-    for i in by_rest[:cycle - sum(parts)]:
-        parts[i] += 1
-    return parts
+        if k + 1 < blocks[i]:
+            heapq.heappush(waiting, ((k + 1) * total // parts[i], -(-(k + 2) * total // parts[i]), i, k + 1))
+        else:
+            end = end or slot + 1
+    return slots, end
 
 
 def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None,
@@ -66,7 +66,8 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None,
 
     Adds ``mix_slot``, ``mix_position`` and ``on_target``, replacing input columns of
     those names. Rows of a source are in a fixed pseudo-random order by ``key``;
-    fully equal rows are interchangeable. The sources (not rows) are listed on the driver.
+    fully equal rows are interchangeable. The driver lists the sources and one number
+    for each block, not the rows.
     """
     spark = docs.sparkSession
     docs = docs.drop("mix_slot", "mix_position", "on_target")
@@ -77,21 +78,21 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None,
         wanted = [weights.get(s, least) for s, _ in sizes]
     else:
         wanted = [n ** smoothing for _, n in sizes]
-    parts = whole_parts(wanted) if sizes else []
-    slots, cycle = cycle_slots(parts), sum(parts)
-
-    def slot_after(i: int, rows: int) -> int:
-        last = (rows - 1) // block_rows
-        return slots[i][last % parts[i]] + last // parts[i] * cycle + 1
-
-    ends = min((slot_after(i, n) for i, (_, n) in enumerate(sizes)), default=0)
-    plan = [{"s": s, "no": i, "slots": slots[i], "buckets": -(-n // BUCKET_ROWS)}
-            for i, (s, n) in enumerate(sizes)]
-    # a few integers per slot of the cycle: small enough for every task
-    table = spark.range(1).select(F.inline(F.from_json(
-        F.lit(json.dumps(plan)), "array<struct<s: string, no: int, slots: array<int>, buckets: int>>"))
-        ).select(*(F.col(c).alias(f"_mix_{c}") for c in ("s", "no", "slots", "buckets")))
-    placed = docs.join(F.broadcast(table), F.col(source).cast("string").eqNullSafe(F.col("_mix_s")))
+    slots, end = block_slots(wanted, [-(-n // block_rows) for _, n in sizes])
+
+    def small_table(rows: list[dict], **kinds: str) -> DataFrame:
+        """A table for every task, with its columns renamed to ``_mix_`` names."""
+        fields = ", ".join(f"{name}: {kind}" for name, kind in kinds.items())
+        return F.broadcast(spark.range(1).select(F.inline(F.from_json(
+            F.lit(json.dumps(rows)), f"array<struct<{fields}>>"))).select(
+                *(F.col(name).alias(f"_mix_{name}") for name in kinds)))
+
+    sources = small_table([{"s": s, "no": i, "buckets": -(-n // BUCKET_ROWS)} for i, (s, n) in enumerate(sizes)],
+                          s="string", no="int", buckets="int")
+    schedule = small_table([{"no": i, "part": at // SLOTS_TOGETHER, "slots": own[at:at + SLOTS_TOGETHER].tolist()}
+                            for i, own in enumerate(slots) for at in range(0, len(own), SLOTS_TOGETHER)],
+                           no="int", part="long", slots="array<long>")
+    placed = docs.join(sources, F.col(source).cast("string").eqNullSafe(F.col("_mix_s")))
     placed = placed.withColumn("_mix_hash", F.xxhash64(F.lit(17), key)).withColumn(
         "_mix_bucket", F.pmod("_mix_hash", "_mix_buckets"))
 
@@ -104,11 +105,12 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None,
             if not any(kind in f.dataType.simpleString() for kind in ("map<", "variant"))]
     number = F.row_number().over(Window.partitionBy(*bucket).orderBy("_mix_hash", *ties))
     row = F.col("_mix_row")
-    block, part_count = F.floor(row / block_rows), F.size("_mix_slots")
+    block = F.floor(row / block_rows)
     return (placed.join(before, bucket)
             .withColumn("_mix_row", F.col("_mix_before") + number - 1)
-            .withColumn("mix_slot", F.get("_mix_slots", (block % part_count).cast("int"))
-                        + F.floor(block / part_count) * cycle)
+            .withColumn("_mix_part", F.floor(block / SLOTS_TOGETHER))
+            .join(schedule, ["_mix_no", "_mix_part"])
+            .withColumn("mix_slot", F.get("_mix_slots", (block % SLOTS_TOGETHER).cast("int")))
             .withColumn("mix_position", F.col("mix_slot") * block_rows + row % block_rows)
-            .withColumn("on_target", F.col("mix_slot") < ends)
+            .withColumn("on_target", F.col("mix_slot") < end)
             .select(*(F.col(f"`{c}`") for c in docs.columns), "mix_slot", "mix_position", "on_target"))
