@@ -4,7 +4,8 @@ The templates' words carry an inverse document frequency over the templates. A
 file's words that only few templates hold point to (template, position) postings;
 postings that agree on where a template would begin back the same notice. It
 counts once its key phrases stand in that stretch of the file. Short names such
-as "mit license" are templates too, and must stand word for word.
+as "mit license" and statements such as "cc by nc" are templates too, and must stand
+word for word; of statements that begin at one word the longest counts.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 import re
 from collections import Counter, defaultdict
 from functools import lru_cache
+from itertools import product
 from math import log
 
 import pyarrow as pa
@@ -23,6 +25,46 @@ WORD = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 # Names that mention a licence, with its label.
 NAMES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
+# Short statements by label. None is a phrase of ordinary prose.
+STATEMENTS = {
+    "mit": ("licensed under mit", "under the mit", "mit licence", "mit licensed"),
+    "apache": ("apache 2 0", "apache licence", "licensed under apache"),
+    "gpl": ("gpl", "gplv2", "gplv3", "general public licence"),
+    "agpl": ("agpl", "agplv3", "affero general public license", "affero general public licence"),
+    "lgpl": ("lgpl", "lgplv2", "lgplv3", "lesser general public license", "lesser general public licence"),
+    "bsd": ("bsd license", "bsd licence", "bsd licensed", "bsd style license", "bsd 2 clause", "bsd 3 clause",
+            "2 clause bsd", "3 clause bsd", "licensed under bsd"),
+    "isc": ("isc license", "isc licence", "licensed under isc"),
+    "mpl": ("mpl 1 1", "mpl 2 0", "mplv2", "mozilla public license", "mozilla public licence"),
+    "unlicense": ("the unlicense",),
+    "cc0": ("cc0", "creative commons zero"),
+    "cc-by": ("cc by 1 0", "cc by 2 0", "cc by 2 5", "cc by 3 0", "cc by 4 0", "cc by license", "cc by licence",
+              "under cc by", "under a cc by", "under the cc by", "creative commons attribution"),
+}
+# Conditions that follow "cc by" or "creative commons attribution", each in its spellings.
+CONDITIONS = {"nc": ("nc", "noncommercial", "non commercial"), "sa": ("sa", "sharealike", "share alike"),
+              "nd": ("nd", "noderivatives", "noderivs", "no derivatives", "no derivs")}
+# Identifiers that stand behind "SPDX-License-Identifier:", as words.
+SPDX = {"mit": ("mit", "mit 0"), "apache": ("apache 2 0", "apache 1 1"), "gpl": ("gpl 1 0", "gpl 2 0", "gpl 3 0"),
+        "agpl": ("agpl 3 0",), "lgpl": ("lgpl 2 0", "lgpl 2 1", "lgpl 3 0"), "isc": ("isc",),
+        "bsd": ("0bsd", "bsd 1 clause", "bsd 2 clause", "bsd 3 clause", "bsd 4 clause"),
+        "mpl": ("mpl 1 0", "mpl 1 1", "mpl 2 0"), "unlicense": ("unlicense",), "cc0": ("cc0 1 0",),
+        "cc-by": ("cc by",)}
+
+
+def statements() -> list[tuple[list[bytes], str]]:
+    """(words, label) of all short statements."""
+    found = [(text, label) for label, texts in STATEMENTS.items() for text in texts]
+    found += [(f"spdx license identifier {text}", label) for label, texts in SPDX.items() for text in texts]
+    for kinds in (("nc",), ("sa",), ("nd",), ("nc", "sa"), ("nc", "nd")):
+        label = "-".join(["cc-by", *kinds])
+        for spelling in product(*(CONDITIONS[k] for k in kinds)):
+            found += [(" ".join([start, *spelling]), label) for start in (
+                "cc by", "under cc by", "under a cc by", "under the cc by", "spdx license identifier cc by",
+                "creative commons attribution")]
+    return [(text.encode().split(), label) for text, label in found]
+
+
 # Opening sentences of public licence notices: label, text, phrases that must be present.
 NOTICES = (
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this "
@@ -47,7 +89,7 @@ NOTICES = (
     ("unlicense", "this is free and unencumbered software released into the public domain",
      ("free and unencumbered software",)),
     ("cc-by", "this work is licensed under a creative commons attribution 4 0 international "
-     "license", ("creative commons attribution",)),
+     "license", ("creative commons attribution 4 0",)),
 )
 # A word is rare when at most this many notices hold it.
 RARE_IN = 2
@@ -56,6 +98,10 @@ MIN_AGREEMENT = 0.5
 # Words that may be missing or added before a posting no longer supports the same place.
 SHIFT = 3
 NAME_SCORE = 0.5
+# Words of statements that are frequent in texts, and so do not point to a statement.
+COMMON = frozenset(b"a the by under no non share general public style license licence licensed "
+                   b"0 1 2 3 4 5 attribution creative identifier zero mit "
+                   b"nc sa nd".split())
 
 
 def words_of(text: str) -> list[bytes]:
@@ -74,6 +120,12 @@ class LicenceIndex:
         for t, (words, _) in enumerate(self.names):
             at = min(range(len(words)), key=lambda i: (held[words[i]], i))
             self.name_postings[words[at]].append((t, at))
+        self.statements = statements()
+        held = Counter(w for words, _ in self.statements for w in set(words))
+        self.statement_postings = defaultdict(list)
+        for t, (words, _) in enumerate(self.statements):
+            at = min(range(len(words)), key=lambda i: (words[i] in COMMON, held[words[i]], i))
+            self.statement_postings[words[at]].append((t, at))
         held = Counter(w for _, words, _ in self.notices for w in set(words))
         self.idf = {w: log(len(self.notices) / n) for w, n in held.items() if n <= RARE_IN}
         self.postings = defaultdict(list)
@@ -83,15 +135,17 @@ class LicenceIndex:
                 if word in self.idf:
                     self.postings[word].append((t, at))
                     self.weight[t] += self.idf[word]
-        self.anchors = frozenset([*self.postings, *self.name_postings])
+        self.anchors = frozenset([*self.postings, *self.name_postings, *self.statement_postings])
 
     def scan(self, words: list[bytes]) -> tuple[list[int], set[str], set[str], float]:
-        """Starts of licence names, their labels, labels of notices, and the best score:
-        the part of a notice's rare-word weight in place, or ``NAME_SCORE`` for a name."""
+        """Starts of licence names, their labels, labels of statements and notices, and the
+        best score: the part of a notice's rare-word weight in place, or ``NAME_SCORE`` for
+        a name or statement."""
         anchors = self.anchors
         hits = [(i, w) for i, w in enumerate(words) if w in anchors]
         starts, base, more, score = [], set(), set(), 0.0
         votes: dict[tuple[int, int], dict[int, float]] = defaultdict(dict)
+        stated: dict[int, tuple[int, str]] = {}
         for i, word in hits:
             for t, at in self.name_postings.get(word, ()):
                 name, label = self.names[t]
@@ -99,10 +153,17 @@ class LicenceIndex:
                     starts.append(i - at)
                     base.add(label)
                     score = max(score, NAME_SCORE)
+            for t, at in self.statement_postings.get(word, ()):
+                statement, label = self.statements[t]
+                if i >= at and words[i - at:i - at + len(statement)] == statement:
+                    stated[i - at] = max(stated.get(i - at, (0, "")), (len(statement), label))
             for t, at in self.postings.get(word, ()):
                 begin = (i - at) // SHIFT
                 for place in (begin, begin + 1):  # neighbours share a place, so small shifts agree
                     votes[t, place][at] = self.idf[word]
+        if stated:
+            more.update(label for _, label in stated.values())
+            score = max(score, NAME_SCORE)
         for (t, place), backing in votes.items():
             agreement = sum(backing.values()) / self.weight[t]
             label, notice, phrases = self.notices[t]
