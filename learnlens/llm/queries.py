@@ -8,11 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from learnlens.llm import (bpe, html_text, licenses, mixing, near_text, near_vectors, quality,
-                           secret_scan, token_files, warc)
+                           secret_scan, source_audit, token_files, warc, word_model)
 from learnlens.session import run_folder
 from learnlens.sources.tables import load_table
 
 END_ID = 2
+# One in so many documents, by a hash of its id, is kept out of what the word model learns from.
+HELD_OUT_PARTS, HELD_OUT_PART = 7, 2
 
 
 def vocabulary_path() -> str:
@@ -110,3 +112,19 @@ def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     pages = load_table(spark, tables_dir, "pages", ["page_id", "url", "html"])
     return html_text.extract_pages(pages, run_folder(spark, "page-rules")).select(
         "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far every source's words depart from its language's other sources, and by which terms."""
+    docs = load_table(spark, tables_dir, "documents", ["lang", "source", "text"])
+    return source_audit.audit_sources(docs, run_folder(spark, "source-audit"))
+
+
+def document_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log10 probability of every document under a word model learned from most of them."""
+    docs = load_table(spark, tables_dir, "documents", ["doc_id", "text"])
+    part = F.crc32(F.col("doc_id").cast("string")) % HELD_OUT_PARTS
+    training = F.coalesce(part != HELD_OUT_PART, F.lit(True))
+    return word_model.score_texts(docs, training, run_folder(spark, "word-model")).select(
+        "doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+        F.col("word_score").alias("base_score"), "score")
