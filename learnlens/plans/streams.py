@@ -19,7 +19,7 @@ from learnlens.functions.time import parse_log_datetime
 from learnlens.session import run_folder
 from learnlens.sources.tables import table_path
 from learnlens.streaming import jobs
-from learnlens.streaming.sinks import read_all_rows
+from learnlens.streaming.sinks import DAY, YEAR, read_result
 from learnlens.streaming.sources import read_kafka_stream, read_socket_stream, read_table_stream
 from learnlens.streaming.windows import decode_views, watched_views
 
@@ -64,22 +64,14 @@ def start_topic_landing(spark: SparkSession, servers: str, topic: str, table: st
                              checkpoint, trigger or {"processingTime": "2 seconds"})
 
 
-def _or_empty(spark, read, schema):
-    """The result table, or an empty one when the replay wrote no rows."""
-    try:
-        return read()
-    except FileNotFoundError:
-        return spark.createDataFrame([], schema)
-
-
 def _watch_tumbling(spark, tables_dir, job, length, schema, start="window_start",
                     end="window_end"):
     root = run_folder(spark, job)
     jobs.finish(jobs.start_tumbling_upsert(
         watched_views(_records(spark, tables_dir)), "timestamp", ["course_name"], length,
-        f"{root}/table", f"{root}/checkpoint", SECONDS_PER_RECORD, "seconds_watched", start, end))
-    return _or_empty(spark, lambda: jobs.read_tumbling(
-        spark, f"{root}/table", ["course_name"], "seconds_watched", start, end), schema)
+        f"{root}/table", f"{root}/checkpoint", SECONDS_PER_RECORD, "seconds_watched", start, end,
+        period_s=DAY))
+    return read_result(spark, f"{root}/table/current", schema)
 
 
 def course_watch_tumbling(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -98,23 +90,20 @@ def course_watch_daily_totals(spark: SparkSession, tables_dir: str) -> DataFrame
     return days.select(F.to_date("day_start").alias("day"), "course_name", "seconds_watched")
 
 
-def _watch_sliding(spark, tables_dir, job, top=None):
+def _watch_sliding(spark, tables_dir, job, result, schema, top=None):
     root = run_folder(spark, job)
-    sliding = jobs.SlidingJob(f"{root}/table", ["course_name"], 3600, 60, "seconds_watched",
-                              top=top, ties=["course_name"])
-    jobs.finish(sliding.start(watched_views(_records(spark, tables_dir)), "timestamp",
-                              f"{root}/checkpoint", SECONDS_PER_RECORD))
-    return sliding
+    jobs.finish(jobs.start_sliding(
+        watched_views(_records(spark, tables_dir)), "timestamp", ["course_name"], 3600, 60, f"{root}/table",
+        f"{root}/checkpoint", SECONDS_PER_RECORD, "seconds_watched", top, ["course_name"], period_s=DAY))
+    return read_result(spark, f"{root}/table/{result}", schema)
 
 
 def course_watch_sliding_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    sliding = _watch_sliding(spark, tables_dir, "course_watch_sliding_totals")
-    return _or_empty(spark, lambda: sliding.read_totals(spark), WATCH_WINDOW_SCHEMA)
+    return _watch_sliding(spark, tables_dir, "course_watch_sliding_totals", "windows", WATCH_WINDOW_SCHEMA)
 
 
 def course_watch_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
-    sliding = _watch_sliding(spark, tables_dir, "course_watch_leaderboard", top=50)
-    return _or_empty(spark, lambda: sliding.read_boards(spark), WATCH_BOARD_SCHEMA)
+    return _watch_sliding(spark, tables_dir, "course_watch_leaderboard", "boards", WATCH_BOARD_SCHEMA, top=50)
 
 
 def course_watch_final_windows(spark: SparkSession, tables_dir: str,
@@ -130,9 +119,9 @@ def course_watch_final_windows(spark: SparkSession, tables_dir: str,
 
 def _level_sliding(spark, stream, time_col, job):
     root = run_folder(spark, job)
-    sliding = jobs.SlidingJob(f"{root}/table", ["level"], 120, 2, "total")
-    jobs.finish(sliding.start(stream, time_col, f"{root}/checkpoint"))
-    return _or_empty(spark, lambda: sliding.read_totals(spark), LEVEL_WINDOW_SCHEMA)
+    jobs.finish(jobs.start_sliding(stream, time_col, ["level"], 120, 2, f"{root}/table", f"{root}/checkpoint",
+                                   period_s=YEAR))
+    return read_result(spark, f"{root}/table/windows", LEVEL_WINDOW_SCHEMA)
 
 
 def log_stream_level_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -163,8 +152,7 @@ def log_line_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = run_folder(spark, "log_line_ingest")
     jobs.finish(start_log_landing(_log_lines(spark, tables_dir), f"{root}/lines",
                                   f"{root}/quarantine", f"{root}/checkpoint"))
-    return _or_empty(spark, lambda: read_all_rows(
-        spark, f"{root}/lines", ["log_id", "level", "event_time", "received_at"]), LOG_LINE_SCHEMA)
+    return read_result(spark, f"{root}/lines", LOG_LINE_SCHEMA)
 
 
 def levels_of_lines(lines: DataFrame, sep: str = ",", line_col: str = "line") -> DataFrame:
@@ -176,14 +164,13 @@ def levels_of_lines(lines: DataFrame, sep: str = ",", line_col: str = "line") ->
     return lines.select(split_field(line_col, sep, 0).alias("level"), "received_at")
 
 
-def start_socket_level_counts(spark: SparkSession, host: str, port: int, root: str,
+def start_socket_level_counts(spark: SparkSession, host: str, port: int, table: str,
                               checkpoint: str, trigger: dict | None = None):
-    """Count socket log lines per level in two-minute windows sliding every two
-    seconds of arrival time; returns the running query and its job."""
-    sliding = jobs.SlidingJob(root, ["level"], 120, 2, "total")
-    query = sliding.start(levels_of_lines(read_socket_stream(spark, host, port)), "received_at",
-                          checkpoint, trigger=trigger or {"processingTime": "2 seconds"})
-    return query, sliding
+    """Count socket log lines per level in two-minute windows sliding every two seconds of
+    arrival time, kept in ``<table>/windows``; returns the running query."""
+    lines = levels_of_lines(read_socket_stream(spark, host, port))
+    return jobs.start_sliding(lines, "received_at", ["level"], 120, 2, table, checkpoint,
+                              trigger=trigger or {"processingTime": "2 seconds"})
 
 
 def log_arrival_batch_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -191,9 +178,8 @@ def log_arrival_batch_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = _log_lines(spark, tables_dir).select("level", "received_at")
     jobs.finish(jobs.start_tumbling_upsert(lines, "received_at", ["level"], "2 seconds",
                                            f"{root}/table", f"{root}/checkpoint",
-                                           start="batch_start", end=None))
-    return _or_empty(spark, lambda: jobs.read_tumbling(
-        spark, f"{root}/table", ["level"], "total", "batch_start", None), LEVEL_BATCH_SCHEMA)
+                                           start="batch_start", end=None, period_s=YEAR))
+    return read_result(spark, f"{root}/table/current", LEVEL_BATCH_SCHEMA)
 
 
 # The same final results in SQL over tables registered under their names; times

@@ -10,22 +10,18 @@ there and stops, ``{"processingTime": "2 seconds"}`` runs continuously.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from learnlens.operators.joins import broadcast_if_small
 from learnlens.operators.ordering import top_k_per_group
-from learnlens.streaming.sinks import (TableWriter, batch_folder, later_batches,
-                                      read_latest_groups, read_latest_rows, replace_writer,
-                                      snapshot_groups, snapshot_rows, upsert_writer, write_batch)
-from learnlens.streaming.windows import tumbling_counts
+from learnlens.streaming.sinks import HOUR, period_of, replace_partitions, upsert_batch, write_batch
+from learnlens.streaming.windows import tumbling_counts, windows_of_panes
 
 REPLAY = {"availableNow": True}
-# Micro-batches between looks at whether a result table is due for a snapshot.
-SNAPSHOT_EVERY = 50
 
 
 def finish(query: StreamingQuery) -> None:
@@ -46,22 +42,19 @@ def start_append(stream: DataFrame, table: str, checkpoint: str,
 def start_tumbling_upsert(events: DataFrame, time_col: str, keys: Sequence[str], length: str,
                           table: str, checkpoint: str, weight: int = 1, value: str = "total",
                           start: str = "window_start", end: str | None = "window_end",
-                          trigger: dict | None = None,
-                          snapshot_every: int = SNAPSHOT_EVERY) -> StreamingQuery:
-    """Count per tumbling window and key; emit changed groups and upsert them into ``table``.
+                          trigger: dict | None = None, period_s: int = HOUR) -> StreamingQuery:
+    """Count per tumbling window and key; emit changed groups and upsert them into
+    ``<table>/current``, of which every trigger rewrites the periods it changes.
 
     No watermark: a late record updates its old window.
     """
     counts = tumbling_counts(events, time_col, keys, length, weight, value, start, end)
-    writer = upsert_writer(table, [start, *keys], snapshot_every)
-    return (counts.writeStream.outputMode("update").foreachBatch(writer)
-            .option("checkpointLocation", checkpoint).trigger(**(trigger or REPLAY)).start())
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        upsert_batch(batch, batch_id, table, [start, *keys], start, period_s)
 
-def read_tumbling(spark, table: str, keys: Sequence[str], value: str = "total",
-                  start: str = "window_start", end: str | None = "window_end") -> DataFrame:
-    columns = [start, *([end] if end else []), *keys, value]
-    return read_latest_rows(spark, table, [start, *keys], columns)
+    return (counts.writeStream.outputMode("update").foreachBatch(write)
+            .option("checkpointLocation", checkpoint).trigger(**(trigger or REPLAY)).start())
 
 
 def start_final_windows(events: DataFrame, time_col: str, keys: Sequence[str], length: str,
@@ -76,25 +69,29 @@ def start_final_windows(events: DataFrame, time_col: str, keys: Sequence[str], l
 
 def start_complete(result: DataFrame, table: str, checkpoint: str,
                    trigger: dict | None = None) -> StreamingQuery:
-    """Re-emit the whole aggregate on every trigger (complete mode), each time as
-    that batch's rows of ``table``; for results small enough to rewrite, such as
-    totals per key, and the only mode in which a stream may be sorted. Each
-    trigger's result has its own folder; ``read_complete`` returns the newest."""
-    return (result.writeStream.outputMode("complete").foreachBatch(replace_writer(table))
+    """Re-emit the whole aggregate on every trigger (complete mode), for results small
+    enough to rewrite, such as totals per key, and the only mode in which a stream may be
+    sorted. The table holds the last two results in turn; ``read_complete`` returns the newest."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        replace_partitions(batch.withColumns({"turn": F.lit(batch_id % 2), "batch_id": F.lit(batch_id)}),
+                           table, "turn")
+
+    return (result.writeStream.outputMode("complete").foreachBatch(write)
             .option("checkpointLocation", checkpoint).trigger(**(trigger or REPLAY)).start())
 
 
 def read_complete(spark, table: str) -> DataFrame:
     """The newest complete result written by ``start_complete``."""
-    newest = max(later_batches(spark, table, None))
-    return spark.read.parquet(batch_folder(table, newest))
+    results = spark.read.parquet(table)
+    newest = results.agg(F.max("batch_id")).first()[0]
+    return results.where(F.col("batch_id") == newest).drop("turn", "batch_id")
 
 
 def start_split_once(rows: DataFrame, key: str, usable: Column, columns: Sequence[Column],
                      table: str, quarantine: str, checkpoint: str,
                      trigger: dict | None = None) -> StreamingQuery:
     """Land each ``key`` once: as ``columns`` in ``table`` where ``usable`` (never null)
-    holds, and else unchanged in ``quarantine``. ``read_all_rows`` reads both.
+    holds, and else unchanged in ``quarantine``; both also name the batch.
 
     Copies may arrive any time later, so the stream's state remembers every key; keep
     it in RocksDB (``build_session(rocksdb_state=True)``) when there are many.
@@ -125,121 +122,36 @@ def start_micro_batch_totals(stream: DataFrame, keys: Sequence[str], table: str,
             .trigger(**(trigger or REPLAY)).start())
 
 
-class SlidingJob:
-    """Sliding-window totals kept through slide-sized panes.
+def start_sliding(events: DataFrame, time_col: str, keys: Sequence[str], length_s: int, slide_s: int,
+                  table: str, checkpoint: str, weight: int = 1, value: str = "total",
+                  top: int | None = None, ties: Sequence[str] = (), trigger: dict | None = None,
+                  period_s: int = HOUR) -> StreamingQuery:
+    """Count per sliding window and key, through panes as long as the slide.
 
-    The stream aggregates records into panes (update mode). Each micro-batch
-    upserts its changed panes, then recomputes, from the current panes near
-    them, the totals of every (window, key) that holds a changed pane, and
-    writes those as the batch's rows; with ``top`` it also rewrites the top-k
-    board of every window that changed. Readers take each (window, key) row,
-    and each window's board, from the newest batch that wrote it.
+    The stream keeps one total per pane. Every trigger upserts its changed panes in
+    ``<table>/panes`` and rewrites, from the panes, the periods of ``<table>/windows`` that
+    they reach into; with ``top`` also those periods' boards in ``<table>/boards``.
     """
+    panes = tumbling_counts(events, time_col, keys, f"{slide_s} seconds", weight, value,
+                            start="pane_start", end=None)
+    # Periods that a window can reach beyond the one it starts in.
+    reach = ceil((length_s - slide_s) / period_s)
 
-    def __init__(self, root: str, keys: Sequence[str], length_s: int, slide_s: int,
-                 value: str = "total", top: int | None = None, ties: Sequence[str] = (),
-                 snapshot_every: int = SNAPSHOT_EVERY):
-        if length_s % slide_s:
-            raise ValueError("window length must be a whole number of slides")
-        self.root, self.keys, self.value = root, list(keys), value
-        self.length_s, self.slide_s, self.top, self.ties = length_s, slide_s, top, list(ties)
-        self.pane_writer = TableWriter(self.panes, snapshot_every)
-        self.window_writer = TableWriter(self.windows, snapshot_every)
-        self.board_writer = TableWriter(self.boards, snapshot_every)
-
-    @property
-    def panes(self) -> str:
-        return f"{self.root}/panes"
-
-    @property
-    def windows(self) -> str:
-        return f"{self.root}/windows"
-
-    @property
-    def boards(self) -> str:
-        return f"{self.root}/boards"
-
-    def start(self, events: DataFrame, time_col: str, checkpoint: str, weight: int = 1,
-              trigger: dict | None = None) -> StreamingQuery:
-        panes = tumbling_counts(events, time_col, self.keys, f"{self.slide_s} seconds", weight,
-                                self.value, start="pane_start", end=None)
-        return (panes.writeStream.outputMode("update").foreachBatch(self._batch)
-                .option("checkpointLocation", checkpoint).trigger(**(trigger or REPLAY)).start())
-
-    def _batch(self, changed: DataFrame, batch_id: int) -> None:
-        spark = changed.sparkSession
-        changed = changed.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            self.pane_writer.write(changed, batch_id)
-            # Time cut into buckets one window long: the panes sharing a window
-            # with a changed pane lie in its bucket or the two beside it.
-            bucket = F.floor(F.unix_seconds("pane_start") / F.lit(self.length_s))
-            first, last, buckets = changed.agg(
-                F.min("pane_start"), F.max("pane_start"), F.count_distinct(bucket)).first()
-            if first is None:
-                return
-            back = self.length_s - self.slide_s
-            lo_s, hi_s = int(first.timestamp()) - back, int(last.timestamp()) + back
-            current = read_latest_rows(
-                spark, self.panes, ["pane_start", *self.keys], ["pane_start", *self.keys, self.value],
-                with_batch=True,
-                where=(F.col("pane_start") >= F.timestamp_seconds(F.lit(lo_s)))
-                & (F.col("pane_start") <= F.timestamp_seconds(F.lit(hi_s))))
-            span_buckets = (hi_s - lo_s) // self.length_s + 1
-            if 4 * 3 * buckets < span_buckets:
-                # Changes are sparse in time (late records far from the rest):
-                # read only the buckets around them, not the whole span.
-                near = (changed.select(F.explode(F.array(bucket - 1, bucket, bucket + 1)).alias("_b"))
-                        .distinct())
-                current = (current.withColumn("_b", bucket)
-                           .join(broadcast_if_small(near), "_b", "left_semi").drop("_b"))
-            p = F.unix_seconds("pane_start")
-            totals = (current.select(
-                F.explode(F.sequence(p - F.lit(back), p, F.lit(self.slide_s))).alias("_ws"),
-                *self.keys, self.value, (F.col("batch_id") == batch_id).alias("_changed"))
-                .groupBy("_ws", *self.keys)
-                .agg(F.sum(self.value).cast("bigint").alias(self.value),
-                     F.max("_changed").alias("_changed"))
-                .select(F.timestamp_seconds("_ws").alias("window_start"),
-                        F.timestamp_seconds(F.col("_ws") + F.lit(self.length_s)).alias("window_end"),
-                        *self.keys, self.value, "_changed"))
-            if not self.top:
-                self.window_writer.write(totals.where("_changed").drop("_changed"), batch_id)
-                self._compact(spark, batch_id)
-                return
-            totals = totals.persist(StorageLevel.MEMORY_AND_DISK)
-            try:
-                self.window_writer.write(totals.where("_changed").drop("_changed"), batch_id)
-                w = Window.partitionBy("window_start")
-                ranked = top_k_per_group(
-                    totals.withColumn("_touched", F.max("_changed").over(w)),
-                    ["window_start"], self.value, self.ties, self.top)
-                board = (ranked.where("_touched")
-                         .select("window_start", "window_end", F.col("rank").cast("int"),
-                                 *self.keys, self.value))
-                self.board_writer.write(board, batch_id)
-                self._compact(spark, batch_id)
-            finally:
-                totals.unpersist()
-        finally:
-            changed.unpersist()
-
-    def _compact(self, spark, batch_id: int) -> None:
-        self.pane_writer.compact(spark, batch_id, lambda: snapshot_rows(
-            spark, self.panes, ["pane_start", *self.keys],
-            ["pane_start", *self.keys, self.value], batch_id))
-        self.window_writer.compact(spark, batch_id, lambda: snapshot_rows(
-            spark, self.windows, ["window_start", *self.keys],
-            ["window_start", "window_end", *self.keys, self.value], batch_id))
-        if self.top:
-            self.board_writer.compact(spark, batch_id, lambda: snapshot_groups(
-                spark, self.boards, ["window_start"],
-                ["window_start", "window_end", "rank", *self.keys, self.value], batch_id))
-
-    def read_totals(self, spark) -> DataFrame:
-        return read_latest_rows(spark, self.windows, ["window_start", *self.keys],
-                                ["window_start", "window_end", *self.keys, self.value])
-
-    def read_boards(self, spark) -> DataFrame:
-        return read_latest_groups(spark, self.boards, ["window_start"],
-                                  ["window_start", "window_end", "rank", *self.keys, self.value])
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        changed = upsert_batch(batch, batch_id, f"{table}/panes", ["pane_start", *keys], "pane_start", period_s)
+        if not changed:
+            return
+        periods = sorted({p - i for p in changed for i in range(reach + 1)})
+        near = sorted({p + i for p in periods for i in range(reach + 1)})
+        current = spark.read.parquet(f"{table}/panes/current").where(F.col("period").isin(near))
+        totals = windows_of_panes(current, keys, length_s, slide_s, value)
+        totals = totals.withColumn("period", period_of("window_start", period_s)).where(F.col("period").isin(periods))
+        replace_partitions(totals, f"{table}/windows", "period")
+        if top:
+            totals = spark.read.parquet(f"{table}/windows").where(F.col("period").isin(periods))
+            board = top_k_per_group(totals, ["window_start"], value, ties, top)
+            replace_partitions(board.withColumn("rank", F.col("rank").cast("int")), f"{table}/boards", "period")
+
+    return (panes.writeStream.outputMode("update").foreachBatch(write)
+            .option("checkpointLocation", checkpoint).trigger(**(trigger or REPLAY)).start())

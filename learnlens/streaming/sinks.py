@@ -1,249 +1,71 @@
-"""Idempotent result tables for micro-batch output, and console or topic sinks.
+"""Result tables of streams, and console or topic sinks.
 
-Each micro-batch writes its rows to its own folder,
-``epoch=E/batch_id=N`` with E = N // 100, replacing whatever an earlier
-attempt of the same batch wrote. Readers take, for every key, the rows of the
-newest batch that wrote it, so a rerun batch replaces rather than adds and an
-upsert needs no table format beyond Parquet. Once the batches since the last
-snapshot hold as much data as it does, the current rows are written as a new
-one (``<table>_snapshots/upto=N``), and what the one before it covers is
-removed. Readers start from the newest snapshot, so neither reads nor
-storage grow with the stream's age.
+Spark may run a micro-batch again after a failure. Result tables are therefore Parquet
+partitioned by batch or by period of time, and a batch replaces whole partitions (Spark's
+dynamic partition overwrite), so that a second run leaves the same rows as the first.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+HOUR, DAY, YEAR = 3600, 86_400, 366 * 86_400
 
-# Micro-batches per epoch folder of a result table.
-EPOCH_BATCHES = 100
 
-
-def batch_folder(table: str, batch_id: int) -> str:
-    return f"{table}/epoch={batch_id // EPOCH_BATCHES}/batch_id={batch_id}"
+def replace_partitions(df: DataFrame, table: str, *by: str) -> None:
+    """Write ``df``, replacing the partitions that it has rows for and leaving all others."""
+    (df.write.partitionBy(*by).mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").parquet(table))
 
 
 def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
-    """Write one micro-batch's rows; a rerun of the same batch overwrites them."""
-    df.write.mode("overwrite").parquet(batch_folder(table, batch_id))
-
-
-class TableWriter:
-    """Writes the batches of one result table and keeps its folders few.
-
-    Whether a snapshot is due is looked up every ``snapshot_every`` batches (0: never).
-    Only folders that this writer made are ever removed; those of earlier runs stay.
-    """
-
-    def __init__(self, table: str, snapshot_every: int = 0):
-        self.table, self.snapshot_every = table, snapshot_every
-        self.batches: set[int] = set()
-        self.snapshots: set[int] = set()
-
-    def write(self, df: DataFrame, batch_id: int) -> None:
-        write_batch(df, self.table, batch_id)
-        self.batches.add(batch_id)
-
-    def snapshot_due(self, spark: SparkSession, batch_id: int) -> bool:
-        if not self.snapshot_every or batch_id == 0 or batch_id % self.snapshot_every:
-            return False
-        covered = latest_snapshot(spark, self.table)
-        if covered is None:
-            return True
-        later = [batch_folder(self.table, b) for b in later_batches(spark, self.table, covered)]
-        return bool(later) and (sum(_stored_bytes(spark, path) for path in later)
-                                >= _stored_bytes(spark, snapshot_folder(self.table, covered)))
-
-    def compact(self, spark: SparkSession, batch_id: int, snapshot: Callable[[], None]) -> None:
-        """Take a snapshot through ``snapshot`` when one is due, and remove what the one
-        before it covers; that one and the batches after it stay for running readers."""
-        if not self.snapshot_due(spark, batch_id):
-            return
-        snapshot()
-        if self.snapshots:
-            previous = max(self.snapshots)
-            self.remove_batches(spark, previous)
-            for upto in [s for s in self.snapshots if s < previous]:
-                _remove(spark, snapshot_folder(self.table, upto))
-                self.snapshots.remove(upto)
-        self.snapshots.add(batch_id)
-
-    def remove_batches(self, spark: SparkSession, upto: int) -> None:
-        """Remove the batches up to ``upto`` that this writer made."""
-        for b in [b for b in self.batches if b <= upto]:
-            _remove(spark, batch_folder(self.table, b))
-            self.batches.remove(b)
-
-
-def upsert_writer(table: str, keys: Sequence[str],
-                  snapshot_every: int = 0) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function that upserts each batch's changed rows into ``table``."""
-    writer = TableWriter(table, snapshot_every)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        writer.write(batch, batch_id)
-        writer.compact(spark, batch_id,
-                       lambda: snapshot_rows(spark, table, keys, batch.columns, batch_id))
-    return write
-
-
-def replace_writer(table: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function whose newest batch is the whole result; the one before
-    it stays for running readers."""
-    writer = TableWriter(table)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        writer.write(batch, batch_id)
-        writer.remove_batches(batch.sparkSession, batch_id - 2)
-    return write
-
-
-def _fs(spark: SparkSession, path: str):
-    p = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark._jsc.hadoopConfiguration()), p
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return fs.exists(p)
-
+    """Add a micro-batch's rows; a rerun of the same batch replaces them."""
+    replace_partitions(df.withColumn("batch_id", F.lit(batch_id)), table, "batch_id")
 
-def _stored_bytes(spark: SparkSession, path: str) -> int:
-    fs, p = _fs(spark, path)
-    return fs.getContentSummary(p).getLength()
 
+def read_result(spark: SparkSession, table: str, schema: str) -> DataFrame:
+    """The table's rows with the columns of ``schema``; none where nothing was written yet."""
+    none = spark.createDataFrame([], schema)
+    try:
+        return spark.read.parquet(table).select(*none.columns)
+    except AnalysisException as missing:
+        if missing.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return none
 
-def _remove(spark: SparkSession, path: str) -> None:
-    fs, p = _fs(spark, path)
-    fs.delete(p, True)
 
+def period_of(time: str | Column, seconds: int) -> Column:
+    """Number of the period of ``seconds`` since 1970-01-01 UTC that holds a time."""
+    return F.floor(F.unix_seconds(time) / seconds)
 
-def snapshot_folder(table: str, batch_id: int) -> str:
-    return f"{table}_snapshots/upto={batch_id}"
 
+def upsert_batch(batch: DataFrame, batch_id: int, table: str, keys: Sequence[str], time_col: str,
+                 period_s: int) -> list[int]:
+    """Upsert a batch's changed groups by ``keys``; returns the periods they lie in.
 
-def _numbered(spark: SparkSession, folder: str, prefix: str) -> list[int]:
-    """Numbers N of the ``prefix=N`` sub-folders of a folder."""
-    if not _exists(spark, folder):
-        return []
-    fs, p = _fs(spark, folder)
-    return [int(s.getPath().getName()[len(prefix) + 1:]) for s in fs.listStatus(p)
-            if s.getPath().getName().startswith(prefix + "=")]
-
-
-def latest_snapshot(spark: SparkSession, table: str) -> int | None:
-    """Batch id covered by the newest complete snapshot of ``table``, if any."""
-    root = f"{table}_snapshots"
-    fs, _ = _fs(spark, root)
-    for upto in sorted(_numbered(spark, root, "upto"), reverse=True):
-        path = spark._jvm.org.apache.hadoop.fs.Path(f"{snapshot_folder(table, upto)}/_SUCCESS")
-        if fs.exists(path):
-            return upto
-    return None
-
-
-def later_batches(spark: SparkSession, table: str, covered: int | None) -> list[int]:
-    """Ids of the batches after ``covered``, listing only the epochs that can hold them."""
-    first_epoch = 0 if covered is None else (covered + 1) // EPOCH_BATCHES
-    ids = []
-    for epoch in _numbered(spark, table, "epoch"):
-        if epoch >= first_epoch:
-            ids += [b for b in _numbered(spark, f"{table}/epoch={epoch}", "batch_id")
-                    if covered is None or b > covered]
-    return ids
-
-
-def _batches(spark: SparkSession, table: str) -> tuple[DataFrame, bool]:
-    """Stored rows with their batch id, and whether they come from one batch alone.
-
-    Rows are the newest snapshot plus every later batch; batches a snapshot
-    already covers are skipped by partition pruning, so reading stays
-    proportional to the live rows, not to the stream's age.
-    """
-    covered = latest_snapshot(spark, table)
-    later_ids = later_batches(spark, table, covered)
-    frames = []
-    if covered is not None:
-        frames.append(spark.read.parquet(snapshot_folder(table, covered)))
-    if later_ids:
-        epochs = sorted({b // EPOCH_BATCHES for b in later_ids})
-        later = (spark.read.option("basePath", table)
-                 .parquet(*[f"{table}/epoch={e}" for e in epochs]).drop("epoch"))
-        if covered is not None:
-            later = later.where(F.col("batch_id") > covered)
-        frames.append(later)
-    if not frames:
-        raise FileNotFoundError(table)
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out, len(frames) == 1 and (covered is not None or len(later_ids) == 1)
-
-
-def read_latest_rows(spark: SparkSession, table: str, keys: Sequence[str],
-                     columns: Sequence[str], with_batch: bool = False,
-                     where=None) -> DataFrame:
-    """Current value of every key: its row from the newest batch that wrote it.
-
-    ``where`` filters stored rows before the newest is picked (pushed to the
-    scan); ``with_batch`` keeps the id of the batch that wrote each row.
+    The groups are kept by batch in ``<table>/changes``. The periods they touch are then
+    rewritten in ``<table>/current`` from all changes there, so a failure between the two
+    steps loses nothing: the rerun batch does both again.
     """
-    batches, single = _batches(spark, table)
-    if where is not None:
-        batches = batches.where(where)
-    out = [*columns, "batch_id"] if with_batch else list(columns)
-    if single:
-        # One batch (or one snapshot) holds at most one row per key.
-        return batches.select(*out)
-    values = [c for c in columns if c not in keys]
-    # One plain value each: a struct of them would make Spark sort all rows to aggregate.
-    return batches.groupBy(*keys).agg(
-        *[F.max_by(c, "batch_id").alias(c) for c in values],
-        F.max("batch_id").alias("batch_id")).select(*out)
-
-
-def read_all_rows(spark: SparkSession, table: str, columns: Sequence[str]) -> DataFrame:
-    """The rows of every batch, for tables whose rows are written once."""
-    return _batches(spark, table)[0].select(*columns)
-
-
-def read_latest_groups(spark: SparkSession, table: str, group: Sequence[str],
-                       columns: Sequence[str], with_batch: bool = False) -> DataFrame:
-    """Current rows of every group: all rows the newest batch wrote for that group."""
-    batches, single = _batches(spark, table)
-    out = [*columns, "batch_id"] if with_batch else list(columns)
-    if single:
-        return batches.select(*out)
-    newest = batches.groupBy(*group).agg(F.max("batch_id").alias("batch_id"))
-    return batches.join(newest, [*group, "batch_id"], "left_semi").select(*out)
-
-
-def snapshot_rows(spark: SparkSession, table: str, keys: Sequence[str], columns: Sequence[str],
-                  batch_id: int) -> None:
-    """Write the current rows of every key, as of ``batch_id``, as a snapshot.
-
-    Written with each row's batch id, so a reader combining it with later
-    batches still picks the newest row; rewriting the same snapshot after a
-    failure replaces it.
-    """
-    current = read_latest_rows(spark, table, keys, columns, with_batch=True,
-                               where=F.col("batch_id") <= batch_id)
-    current.write.mode("overwrite").parquet(snapshot_folder(table, batch_id))
-
-
-def snapshot_groups(spark: SparkSession, table: str, group: Sequence[str],
-                    columns: Sequence[str], batch_id: int) -> None:
-    """Snapshot the current rows of every group as of ``batch_id``."""
-    batches = _batches(spark, table)[0].where(F.col("batch_id") <= batch_id)
-    newest = batches.groupBy(*group).agg(F.max("batch_id").alias("batch_id"))
-    current = batches.join(newest, [*group, "batch_id"], "left_semi")
-    current.select(*columns, "batch_id").write.mode("overwrite").parquet(
-        snapshot_folder(table, batch_id))
+    spark, changes = batch.sparkSession, f"{table}/changes"
+    changed = batch.withColumn("period", period_of(time_col, period_s)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        periods = [r["period"] for r in changed.select("period").distinct().collect()]
+        if not periods:
+            return []
+        replace_partitions(changed.withColumn("batch_id", F.lit(batch_id)), changes, "period", "batch_id")
+    finally:
+        changed.unpersist()
+    rows = spark.read.option("basePath", changes).parquet(*[f"{changes}/period={p}" for p in periods])
+    values = [c for c in batch.columns if c not in keys]
+    newest = rows.groupBy("period", *keys).agg(*[F.max_by(c, "batch_id").alias(c) for c in values])
+    replace_partitions(newest, f"{table}/current", "period")
+    return periods
 
 
 def console_writer(result: DataFrame, rows: int = 50, truncate: bool = False,

@@ -1,70 +1,68 @@
+"""Result tables: a rerun batch replaces its rows, and changed periods alone are rewritten."""
+
+import datetime as dt
 import os
 
 from learnlens.streaming import sinks
 
+SCHEMA = "at timestamp, k string, v bigint"
 
-def _write(spark, table, batch_id, rows):
-    sinks.write_batch(spark.createDataFrame(rows, "k string, v bigint"), table, batch_id)
 
+def _at(hour):
+    return dt.datetime(2024, 5, 1, hour)
 
-def test_newest_rows_across_epochs_and_snapshots(spark, scratch):
-    table = os.path.join(scratch, "table")
-    _write(spark, table, 5, [("a", 1), ("b", 1)])
-    _write(spark, table, 99, [("a", 2)])
-    _write(spark, table, 150, [("c", 1)])
-    sinks.snapshot_rows(spark, table, ["k"], ["k", "v"], 150)
-    _write(spark, table, 205, [("b", 3)])
-    _write(spark, table, 205, [("b", 4)])  # a rerun of batch 205 replaces it
-    got = {(r.k, r.v) for r in sinks.read_latest_rows(spark, table, ["k"], ["k", "v"]).collect()}
-    assert got == {("a", 2), ("b", 4), ("c", 1)}
-    # Only the epoch after the snapshot is read.
-    assert sinks.later_batches(spark, table, 150) == [205]
-
-
-def test_newest_groups(spark, scratch):
-    table = os.path.join(scratch, "boards")
-    _write(spark, table, 1, [("w1", 1), ("w1", 2), ("w2", 5)])
-    _write(spark, table, 120, [("w1", 7)])
-    got = sorted((r.k, r.v) for r in sinks.read_latest_groups(spark, table, ["k"], ["k", "v"]).collect())
-    assert got == [("w1", 7), ("w2", 5)]
-
-
-def test_many_batches_keep_few_folders(spark, scratch):
-    table = os.path.join(scratch, "table")
-    write = sinks.upsert_writer(table, ["k"], snapshot_every=5)
-    expected = {}
-    for b in range(120):
-        rows = [(f"k{b % 7}", b), ("hot", b)]
-        expected |= dict(rows)
-        write(spark.createDataFrame(rows, "k string, v bigint").coalesce(1), b)
-    write(spark.createDataFrame(rows, "k string, v bigint").coalesce(1), b)  # the last batch again
-    got = dict(sinks.read_latest_rows(spark, table, ["k"], ["k", "v"]).collect())
-    assert got == expected
-    assert len(sinks.later_batches(spark, table, None)) <= 25
-    assert len(os.listdir(f"{table}_snapshots")) <= 2
-
-
-def test_folders_of_earlier_runs_stay(spark, scratch):
+
+def _upsert(spark, table, batch_id, rows):
+    return sinks.upsert_batch(spark.createDataFrame(rows, SCHEMA), batch_id, table, ["at", "k"], "at", sinks.HOUR)
+
+
+def _rows(spark, table):
+    return {(r["at"].hour, r.k, r.v) for r in sinks.read_result(spark, f"{table}/current", SCHEMA).collect()}
+
+
+def test_rerun_batch_replaces_its_rows(spark, scratch):
+    table = os.path.join(scratch, "batches")
+    for batch_id, rows in ((0, [(_at(1), "a", 1)]), (1, [(_at(1), "b", 2)]), (1, [(_at(1), "b", 3)])):
+        sinks.write_batch(spark.createDataFrame(rows, SCHEMA), table, batch_id)
+    assert sorted(r.v for r in spark.read.parquet(table).collect()) == [1, 3]
+
+
+def test_upsert_keeps_the_newest_row_of_every_key(spark, scratch):
     table = os.path.join(scratch, "table")
-    _write(spark, table, 0, [("a", 1)])
-    write = sinks.upsert_writer(table, ["k"], snapshot_every=1)
-    for b in range(1, 6):
-        write(spark.createDataFrame([("b", b)], "k string, v bigint"), b)
-    assert 0 in sinks.later_batches(spark, table, None)
-    assert dict(sinks.read_latest_rows(spark, table, ["k"], ["k", "v"]).collect()) == {"a": 1, "b": 5}
+    assert _rows(spark, table) == set()
+    first = _upsert(spark, table, 0, [(_at(1), "a", 1), (_at(1), None, 1), (_at(5), "a", 1)])
+    assert len(first) == 2
+    assert _upsert(spark, table, 1, []) == []
+    for _ in range(2):  # the last batch may run twice
+        assert len(_upsert(spark, table, 12, [(_at(1), "a", 7)])) == 1
+        assert _rows(spark, table) == {(1, "a", 7), (1, None, 1), (5, "a", 1)}
 
 
-def test_newest_rows_by_hash_aggregate(spark, scratch):
+def test_other_periods_stay_untouched(spark, scratch):
     table = os.path.join(scratch, "table")
-    for b in range(2):
-        _write(spark, table, b, [("a", b)])
-    newest = sinks.read_latest_rows(spark, table, ["k"], ["k", "v"])
-    assert "SortAggregate" not in newest._jdf.queryExecution().executedPlan().toString()
+    _upsert(spark, table, 0, [(_at(1), "a", 1), (_at(5), "a", 1)])
+    before = {p: sorted(os.listdir(f"{table}/current/{p}")) for p in os.listdir(f"{table}/current") if "=" in p}
+    changed, = _upsert(spark, table, 1, [(_at(5), "b", 1)])
+    after = {p: sorted(os.listdir(f"{table}/current/{p}")) for p in before}
+    assert [p for p in before if before[p] != after[p]] == [f"period={changed}"]
 
 
-def test_complete_results_keep_the_last_two(spark, scratch):
+def test_failure_between_the_steps_is_repaired(spark, scratch, monkeypatch):
     table = os.path.join(scratch, "table")
-    write = sinks.replace_writer(table)
-    for b in range(6):
-        write(spark.createDataFrame([("a", b)], "k string, v bigint"), b)
-    assert sorted(sinks.later_batches(spark, table, None)) == [4, 5]
+    _upsert(spark, table, 0, [(_at(1), "a", 1), (_at(1), "b", 1)])
+    write, calls = sinks.replace_partitions, []
+
+    def failing(df, path, *by):
+        calls.append(path)
+        if path.endswith("current"):
+            raise OSError("made-up failure")
+        write(df, path, *by)
+
+    monkeypatch.setattr(sinks, "replace_partitions", failing)
+    try:
+        _upsert(spark, table, 1, [(_at(1), "a", 2)])
+    except OSError:
+        pass
+    monkeypatch.setattr(sinks, "replace_partitions", write)
+    _upsert(spark, table, 1, [(_at(1), "a", 2)])
+    assert len(calls) == 2 and _rows(spark, table) == {(1, "a", 2), (1, "b", 1)}

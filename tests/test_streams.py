@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from learnlens.plans import streams
 from learnlens.sources.tables import load_table
 from learnlens.streaming import jobs
+from learnlens.streaming.sinks import HOUR, read_result
 from learnlens.streaming.sources import read_table_stream
 from learnlens.streaming.windows import sliding_counts, watched_views
 from tests.oracle import assert_matches
@@ -60,13 +61,12 @@ def test_sliding_is_batching_independent_and_restartable(spark, sf001, scratch):
     parts = stage_in_parts(spark, records, os.path.join(scratch, "staged"), 4, "offset")
     source = os.path.join(scratch, "source")
     _move_parts(spark, parts[:2], source)
-    job = jobs.SlidingJob(os.path.join(scratch, "out"), ["course_name"], 3600, 60,
-                          "seconds_watched", top=50, ties=["course_name"], snapshot_every=2)
-    ckpt = os.path.join(scratch, "ckpt")
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
 
     def run():
         stream = read_table_stream(spark, source, max_files_per_trigger=1, schema=records.schema)
-        jobs.finish(job.start(watched_views(stream), "timestamp", ckpt, 5))
+        jobs.finish(jobs.start_sliding(watched_views(stream), "timestamp", ["course_name"], 3600, 60, out, ckpt,
+                                       5, "seconds_watched", top=50, ties=["course_name"], period_s=7 * HOUR))
 
     run()
     # Stop, let more records arrive, resume from the same checkpoint.
@@ -76,15 +76,14 @@ def test_sliding_is_batching_independent_and_restartable(spark, sf001, scratch):
     run()
     expected = sliding_counts(watched_views(records), "timestamp", ["course_name"],
                               "60 minutes", "1 minute", 5, "seconds_watched")
-    got = job.read_totals(spark)
+    got = read_result(spark, f"{out}/windows", streams.WATCH_WINDOW_SCHEMA)
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
     from learnlens.operators.ordering import top_k_per_group
     boards = top_k_per_group(expected, ["window_start"], "seconds_watched", ["course_name"], 50)
     boards = boards.select("window_start", "window_end", F.col("rank").cast("int"),
                            "course_name", "seconds_watched")
-    got_boards = job.read_boards(spark)
+    got_boards = read_result(spark, f"{out}/boards", streams.WATCH_BOARD_SCHEMA)
     assert got_boards.exceptAll(boards).count() == 0 and boards.exceptAll(got_boards).count() == 0
-    assert os.path.isdir(os.path.join(scratch, "out", "windows_snapshots", "upto=2"))
 
 
 def test_tumbling_upsert_across_batches(spark, sf001, scratch):
@@ -96,8 +95,8 @@ def test_tumbling_upsert_across_batches(spark, sf001, scratch):
     table = os.path.join(scratch, "table")
     stream = read_table_stream(spark, source, max_files_per_trigger=1, schema=logs.schema)
     jobs.finish(jobs.start_tumbling_upsert(stream, "received_at", ["level"], "2 minutes", table,
-                                           os.path.join(scratch, "ckpt"), snapshot_every=2))
-    got = jobs.read_tumbling(spark, table, ["level"])
+                                           os.path.join(scratch, "ckpt")))
+    got = read_result(spark, f"{table}/current", streams.LEVEL_WINDOW_SCHEMA)
     expected = tumbling_counts(logs, "received_at", ["level"], "2 minutes")
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
 
@@ -197,20 +196,20 @@ def test_sliding_with_far_late_record(spark, scratch):
         staged.append(path)
     source = os.path.join(scratch, "source")
     _move_parts(spark, staged, source)
-    job = jobs.SlidingJob(os.path.join(scratch, "out"), ["course_name"], 3600, 60,
-                          "seconds_watched", top=1, ties=["course_name"])
+    out = os.path.join(scratch, "out")
     stream = read_table_stream(spark, source, max_files_per_trigger=1,
                                schema=spark.createDataFrame([], schema).schema)
-    jobs.finish(job.start(watched_views(stream), "timestamp", os.path.join(scratch, "ckpt"), 5))
+    jobs.finish(jobs.start_sliding(watched_views(stream), "timestamp", ["course_name"], 3600, 60, out,
+                                   os.path.join(scratch, "ckpt"), 5, "seconds_watched", top=1, ties=["course_name"]))
     everything = watched_views(spark.createDataFrame(first + second, schema))
     expected = sliding_counts(everything, "timestamp", ["course_name"], "60 minutes", "1 minute",
                               5, "seconds_watched")
-    got = job.read_totals(spark)
+    got = read_result(spark, f"{out}/windows", streams.WATCH_WINDOW_SCHEMA)
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
     boards = top_k_per_group(expected, ["window_start"], "seconds_watched", ["course_name"], 1)
     boards = boards.select("window_start", "window_end", F.col("rank").cast("int"),
                            "course_name", "seconds_watched")
-    got_boards = job.read_boards(spark)
+    got_boards = read_result(spark, f"{out}/boards", streams.WATCH_BOARD_SCHEMA)
     assert got_boards.exceptAll(boards).count() == 0 and boards.exceptAll(got_boards).count() == 0
 
 
@@ -231,7 +230,7 @@ def test_tumbling_with_rocksdb_state(spark, sf001, scratch):
             spark.conf.unset(key)
         else:
             spark.conf.set(key, before)
-    got = jobs.read_tumbling(spark, table, ["level"])
+    got = read_result(spark, f"{table}/current", streams.LEVEL_WINDOW_SCHEMA)
     expected = tumbling_counts(logs, "received_at", ["level"], "2 minutes")
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
 
@@ -262,12 +261,12 @@ def test_socket_style_lines_feed_sliding_counts(spark, scratch):
     path = os.path.join(scratch, "lines")
     spark.createDataFrame(rows, schema).coalesce(1).write.parquet(path)
     stream = read_table_stream(spark, path)
-    job = jobs.SlidingJob(os.path.join(scratch, "out"), ["level"], 120, 2, "total")
-    jobs.finish(job.start(streams.levels_of_lines(stream), "received_at",
-                          os.path.join(scratch, "ckpt")))
+    out = os.path.join(scratch, "out")
+    jobs.finish(jobs.start_sliding(streams.levels_of_lines(stream), "received_at", ["level"], 120, 2, out,
+                                   os.path.join(scratch, "ckpt")))
     expected = sliding_counts(streams.levels_of_lines(spark.createDataFrame(rows, schema)),
                               "received_at", ["level"], "2 minutes", "2 seconds")
-    got = job.read_totals(spark)
+    got = read_result(spark, f"{out}/windows", streams.LEVEL_WINDOW_SCHEMA)
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
 
 

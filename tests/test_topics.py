@@ -77,7 +77,7 @@ def test_redelivered_log_lines_land_once(spark, scratch):
     for _ in range(2):  # every line is delivered again after a restart
         spark.createDataFrame([(*r, None) for r in lines], schema).write.mode("append").parquet(source)
         jobs.finish(streams.start_log_landing(sources.read_table_stream(spark, source), *tables))
-    good = sinks.read_all_rows(spark, tables[0], ["log_id", "level", "event_time"]).orderBy("log_id").collect()
+    good = spark.read.parquet(tables[0]).orderBy("log_id").collect()
     assert [(r["log_id"], r["level"], r["event_time"].second) for r in good] == [(1, "WARN", 0), (3, None, 9)]
-    bad = sinks.read_all_rows(spark, tables[1], ["log_id", "level", "datetime"]).collect()
+    bad = spark.read.parquet(tables[1]).select("log_id", "level", "datetime").collect()
     assert [tuple(r) for r in bad] == [lines[1]]
