@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,12 +43,6 @@ def classification_metrics(scored: DataFrame, label: str = "label",
                     F.try_divide(tp, tp + fn).alias("recall"))
 
 
-def confusion_matrix(scored: DataFrame, label: str = "label",
-                     prediction: str = "prediction") -> DataFrame:
-    """Rows per (label, prediction)."""
-    return scored.groupBy(label, prediction).agg(F.count(F.lit(1)).alias("rows"))
-
-
 def accuracy(scored: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
     """Hold-out rows and the share predicted correctly."""
     hit = (F.col(label).cast("double") == F.col(prediction).cast("double")).cast("double")
@@ -58,30 +52,43 @@ def accuracy(scored: DataFrame, label: str = "label", prediction: str = "predict
 def cluster_profile(assigned: DataFrame, group: list[str], features: str = "features",
                     prediction: str = "prediction") -> DataFrame:
     """Size and mean point of every cluster."""
-    from pyspark.ml.stat import Summarizer
     return assigned.groupBy(*group, prediction).agg(
         F.count(F.lit(1)).alias("size"),
         vector_to_array(Summarizer.mean(F.col(features))).alias("centre"))
 
 
-def cluster_sse(assigned: DataFrame, group: list[str], features: str = "features",
-                prediction: str = "prediction") -> DataFrame:
-    """Sum of squared distances from each point to its cluster's mean, per group.
+def cluster_quality(assigned: DataFrame, group: list[str], features: str = "features",
+                    prediction: str = "prediction") -> DataFrame:
+    """Per group: ascending cluster sizes, the sum of squared distances to cluster means
+    (``sse``) and the mean ``silhouette`` under squared Euclidean distance.
 
-    Cluster means are one row per cluster, and go to every task.
+    A point's mean distance to a cluster follows from the cluster's size, sum of points and
+    sum of squared norms. One aggregate yields these, one row per cluster, and a second
+    one scores the points of all groups. A point alone in its cluster scores 0.
     """
-    centres = cluster_profile(assigned, group, features, prediction).select(
-        *group, prediction, "centre")
-    pts = assigned.select(*group, prediction, vector_to_array(F.col(features)).alias("_x"))
-    sq = F.aggregate(F.zip_with("_x", "centre", lambda a, b: (a - b) * (a - b)),
-                     F.lit(0.0), lambda acc, v: acc + v)
-    return (pts.join(F.broadcast(centres), [*group, prediction])
-            .groupBy(*group).agg(F.sum(sq).alias("sse")))
-
-
-def cluster_silhouette(assigned: DataFrame, features: str = "features",
-                       prediction: str = "prediction") -> float:
-    """Mean silhouette under squared Euclidean distance."""
-    return ClusteringEvaluator(featuresCol=features, predictionCol=prediction,
-                               metricName="silhouette", distanceMeasure="squaredEuclidean"
-                               ).evaluate(assigned)
+    def dot(a, b):
+        return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda total, v: total + v)
+
+    points = assigned.select(*group, prediction, F.col(features).alias("_v"), vector_to_array(F.col(features)).alias("_x"))
+    points = points.withColumn("_norm", dot(F.col("_x"), F.col("_x")))
+    clusters = points.groupBy(*group, prediction).agg(
+        F.count(F.lit(1)).alias("size"), vector_to_array(Summarizer.sum(F.col("_v"))).alias("sum"),
+        F.sum("_norm").alias("norms"))
+    clusters = clusters.groupBy(*group).agg(F.collect_list(F.struct(prediction, "size", "sum", "norms")).alias("_all"))
+
+    def distance(cluster):
+        return F.col("_norm") + (cluster["norms"] - 2 * dot(F.col("_x"), cluster["sum"])) / cluster["size"]
+
+    own = F.filter("_all", lambda c: c[prediction] == F.col(prediction))[0]
+    others = F.filter("_all", lambda c: c[prediction] != F.col(prediction))
+    inside = F.greatest(distance(F.col("_own")) * F.col("_own.size") / (F.col("_own.size") - 1), F.lit(0.0))
+    outside = F.array_min(F.transform(others, distance))
+    score = F.when(F.col("_own.size") == 1, 0.0).otherwise(
+        F.try_divide(F.col("_out") - F.col("_in"), F.greatest("_out", "_in")))
+    away = F.aggregate(F.zip_with("_x", F.col("_own.sum"), lambda x, y: (x - y / F.col("_own.size")) ** 2),
+                       F.lit(0.0), lambda total, v: total + v)
+    scored = (points.join(F.broadcast(clusters), group).withColumn("_own", own)
+              .withColumns({"_in": F.when(F.col("_own.size") > 1, inside), "_out": outside}))
+    sizes = F.sort_array(F.transform(F.first("_all"), lambda c: c["size"]))
+    return scored.groupBy(*group).agg(sizes.alias("sizes"), F.sum(away).alias("sse"),
+                                      F.avg(F.coalesce(score, F.lit(0.0))).alias("silhouette"))

@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from learnlens.functions.numbers import integer_text, round_to, square_root
+from learnlens.functions.numbers import integer_text, round_to, square_root, strip_white_space
 from learnlens.functions.rules import has_passed, is_top_grade
 from learnlens.operators.aggregates import pivot_stats
+from learnlens.session import run_folder
 from learnlens.sources.tables import load_table
 
 EXAM_COLUMNS = ["student_id", "exam_center_id", "subject", "year", "quarter", "score", "grade"]
@@ -71,9 +72,11 @@ def score_totals(results: DataFrame) -> DataFrame:
     """Row count, valid-score count and valid-score sum, as one row.
 
     Every integer text counts, however long; the sum is null when it exceeds 64 bits."""
-    score = integer_text("score", "double")
-    return results.agg(F.count(F.lit(1)).alias("results"), F.count(score).alias("scored"),
-                       F.coalesce(F.sum(integer_text("score", "decimal(28,0)")), F.lit(0)).try_cast("bigint").alias("score_sum"))
+    scored, total = F.count(integer_text("score", "double")), F.sum(integer_text("score", "decimal(28,0)"))
+    # Longer numbers are beyond 64 bits, and not part of the total.
+    whole = F.count(integer_text("score", "decimal(28,0)")) == scored
+    return results.agg(F.count(F.lit(1)).alias("results"), scored.alias("scored"),
+                       F.when(whole, F.coalesce(total, F.lit(0)).try_cast("bigint")).alias("score_sum"))
 
 
 def score_roots(results: DataFrame) -> DataFrame:
@@ -84,6 +87,31 @@ def score_roots(results: DataFrame) -> DataFrame:
             .withColumn("root", square_root("score")))
 
 
+def tidy_results(results: DataFrame) -> DataFrame:
+    """Raw rows with their typed values in ``tidy`` and whether they are ``usable``."""
+    words = F.filter(F.split(strip_white_space("subject"), r"\s+"), lambda w: w != "")
+    capital = F.transform(words, lambda w: F.concat(F.upper(F.substring(w, 1, 1)), F.lower(F.substring(w, 2, 1 << 30))))
+    year, quarter = (F.when(strip_white_space(c).rlike(shape), integer_text(c))
+                     for c, shape in (("year", "^[0-9]{4}$"), ("quarter", "^[1-4]$")))
+    grade = F.upper(strip_white_space("grade"))
+    tidy = F.struct("student_id", "exam_center_id", F.array_join(capital, " ").alias("subject"), year.alias("year"),
+                    quarter.alias("quarter"), integer_text("score").alias("score"),
+                    F.when(grade != "", grade).alias("grade"))
+    usable = F.coalesce((F.size(words) > 0) & F.col("tidy.year").isNotNull() & F.col("tidy.quarter").isNotNull()
+                        & F.col("tidy.score").between(0, 100), F.lit(False))
+    return results.withColumn("tidy", tidy).withColumn("usable", usable)
+
+
+def run_result_ingest_job(results: DataFrame, clean_path: str, quarantine_path: str) -> dict[str, int]:
+    """Write each usable result once, typed, and unusable rows unchanged; return the counts
+    of results kept, of repeats left out and of quarantined rows."""
+    spark, rows = results.sparkSession, tidy_results(results)
+    rows.where("usable").select("tidy.*").distinct().write.mode("errorifexists").parquet(clean_path)
+    rows.where("not usable").select(*results.columns).write.mode("errorifexists").parquet(quarantine_path)
+    usable, quarantined = spark.read.parquet(clean_path).count(), spark.read.parquet(quarantine_path).count()
+    return {"usable": usable, "repeated": results.count() - usable - quarantined, "quarantined": quarantined}
+
+
 # Bound queries ---------------------------------------------------------------
 
 def _results(spark, tables_dir, columns=None):
@@ -130,6 +158,12 @@ def exam_score_roots(spark: SparkSession, tables_dir: str) -> DataFrame:
     return score_roots(_results(spark, tables_dir, ["student_id", "subject", "score"]))
 
 
+def exam_result_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = run_folder(spark, "exam_result_ingest")
+    run_result_ingest_job(_results(spark, tables_dir), f"{root}/results", f"{root}/quarantine")
+    return spark.read.parquet(f"{root}/results")
+
+
 # The same results in SQL over tables registered under their names.
 
 VALID_SCORE_SQL = r"""CASE WHEN regexp_matches(regexp_replace(score, '^\s+|\s+$', '', 'g'),
@@ -181,3 +215,19 @@ FROM (
   SELECT student_id, subject, {VALID_SCORE_SQL} AS score FROM exam_results)
 WHERE score IS NOT NULL
 """
+
+RESULT_INGEST_SQL = r"""
+WITH trimmed AS (SELECT student_id, exam_center_id,
+    regexp_replace(subject, '^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$', '', 'g') AS subject,
+    regexp_replace(year, '^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$', '', 'g') AS year,
+    regexp_replace(quarter, '^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$', '', 'g') AS quarter,
+    regexp_replace(score, '^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$', '', 'g') AS score,
+    upper(regexp_replace(grade, '^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$', '', 'g')) AS grade FROM exam_results)
+SELECT DISTINCT student_id, exam_center_id,
+       array_to_string(list_transform(regexp_split_to_array(subject, '[ \t\n\x0B\f\r]+'),
+                                      lambda w: upper(w[1]) || lower(w[2:])), ' ') AS subject,
+       CAST(year AS INTEGER) AS year, CAST(quarter AS INTEGER) AS quarter,
+       TRY_CAST(score AS INTEGER) AS score, nullif(grade, '') AS grade
+FROM trimmed WHERE subject <> '' AND regexp_matches(year, '^[0-9]{4}$') AND regexp_matches(quarter, '^[1-4]$')
+  AND regexp_matches(score, '^[+-]?[0-9]+$') AND TRY_CAST(score AS INTEGER) BETWEEN 0 AND 100
+"""

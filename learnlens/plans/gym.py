@@ -14,7 +14,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from learnlens.ml.evaluation import cluster_silhouette, cluster_sse
+from learnlens.ml.evaluation import cluster_quality
 from learnlens.ml.features import CategoryVectors, as_array, feature_names
 from learnlens.ml.tuning import in_parallel
 from learnlens.sources.tables import load_table
@@ -92,17 +92,6 @@ def cluster_sweep(gym: DataFrame, ks=SWEEP_KS, seed: int = 1, parallelism: int =
             .select("_c.k", "competitor_id", "_c.cluster", "features"))
 
 
-def cluster_report(sweep: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Per k: cluster sizes; and the sum of squared distances and mean silhouette."""
-    sizes = sweep.groupBy("k", "cluster").agg(F.count(F.lit(1)).alias("size"))
-    sse = cluster_sse(sweep, ["k"], prediction="cluster")
-    ks = [r.k for r in sweep.select("k").distinct().collect()]
-    sil = sweep.sparkSession.createDataFrame(
-        [(k, float(cluster_silhouette(sweep.where(F.col("k") == k), prediction="cluster")))
-         for k in sorted(ks)], "k int, silhouette double")
-    return sizes, sse.join(sil, "k")
-
-
 # Bound queries ---------------------------------------------------------------
 
 def _gym(spark, tables_dir):
@@ -126,14 +115,7 @@ def gym_cluster_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def gym_cluster_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
-    sweep = cluster_sweep(_gym(spark, tables_dir)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        sizes, quality = cluster_report(sweep)
-        per_k = sizes.groupBy("k").agg(F.sort_array(F.collect_list("size")).alias("sizes"))
-        rows = quality.join(per_k, "k").select("k", "sizes", "sse", "silhouette").collect()
-    finally:
-        sweep.unpersist()
-    return spark.createDataFrame(rows, "k int, sizes array<bigint>, sse double, silhouette double")
+    return cluster_quality(cluster_sweep(_gym(spark, tables_dir)), ["k"], prediction="cluster")
 
 
 # The same result in SQL over tables registered under their names.

@@ -13,7 +13,7 @@ from pyspark import StorageLevel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from learnlens.functions.rules import binary_label
@@ -62,7 +62,8 @@ def _split(rows: DataFrame, seed: int):
 
 
 def _tuned(months: DataFrame, make, score, label: str, seed: int, larger_is_better=True):
-    rows = modelled_rows(months).withColumn("target", F.col(label).cast("double"))
+    """Tune on every active month; an unknown payment method or country is a category too."""
+    rows = model_frame(months).withColumn("target", F.col(label).cast("double"))
     train, test = _split(rows, seed)
     stages = features("keep").fit(train)
     train_v = stages.transform(train).persist(StorageLevel.MEMORY_AND_DISK)
@@ -130,6 +131,29 @@ def inactivity_scores(months: DataFrame, reg_param: float = 0.01) -> DataFrame:
             .select("customer_id", F.lit(latest).cast("date").alias("observation_date"), "probability"))
 
 
+def survival_curve(months: DataFrame) -> DataFrame:
+    """Share of each payment plan's customers still subscribed after so many months.
+
+    The Kaplan-Meier estimate: customers without a cancelled month count as at risk up to
+    their latest one. A customer's plan is that of the first month (the shortest if several).
+    """
+    month = F.trunc("observation_date", "month")
+    customers = months.groupBy("customer_id").agg(
+        F.min(F.struct(month.alias("month"), "rebill_period_in_months")).alias("first"),
+        F.min(F.when(F.col("is_cancelled"), month)).alias("cancelled"), F.max(month).alias("last"))
+    spells = customers.select(
+        F.col("first.rebill_period_in_months").alias("plan_months"),
+        F.months_between(F.coalesce("cancelled", "last"), "first.month").cast("int").alias("months"),
+        F.col("cancelled").isNotNull().cast("bigint").alias("lost"))
+    # From here on there is one row per plan and number of months.
+    ends = spells.groupBy("plan_months", "months").agg(F.count(F.lit(1)).alias("ended"), F.sum("lost").alias("lost"))
+    plan = Window.partitionBy("plan_months")
+    at_risk = F.sum("ended").over(plan.orderBy(F.desc("months")))
+    kept = F.product(1 - F.col("lost") / F.col("at_risk")).over(plan.orderBy("months"))
+    return ends.withColumn("at_risk", at_risk).select(
+        "plan_months", "months", "at_risk", "lost", kept.alias("survival"))
+
+
 # Bound queries ---------------------------------------------------------------
 
 def _months(spark, tables_dir):
@@ -162,6 +186,11 @@ def subscriber_inactivity_scores(spark: SparkSession, tables_dir: str) -> DataFr
     return inactivity_scores(_months(spark, tables_dir))
 
 
+def subscriber_survival(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return survival_curve(load_table(spark, tables_dir, "subscriber_months", [
+        "customer_id", "observation_date", "rebill_period_in_months", "is_cancelled"]))
+
+
 # The same results in SQL over tables registered under their names.
 
 MODEL_FRAME_SQL = """
@@ -217,3 +246,19 @@ SELECT r.customer_id,
 FROM rows r JOIN pm ON r.payment_method_type = pm.v JOIN co ON r.country = co.v
 JOIN rb ON CAST(r.rebill_period_in_months AS VARCHAR) = rb.v
 """
+
+SURVIVAL_SQL = """
+WITH rows AS (SELECT customer_id, date_trunc('month', observation_date) AS month,
+                     rebill_period_in_months AS plan, coalesce(is_cancelled, false) AS gone FROM subscriber_months),
+customers AS (SELECT customer_id, min(month) AS start, min(month) FILTER (gone) AS lost, max(month) AS last
+              FROM rows GROUP BY customer_id),
+spells AS (SELECT min(plan) AS plan_months, any_value(date_diff('month', start, coalesce(lost, last))) AS months,
+                  any_value(lost IS NOT NULL) AS gone
+           FROM rows JOIN customers c USING (customer_id) WHERE month = start GROUP BY customer_id),
+ends AS (SELECT plan_months, CAST(months AS INTEGER) AS months, count(*) AS ended, count(*) FILTER (gone) AS lost
+         FROM spells GROUP BY ALL),
+risk AS (SELECT a.plan_months, a.months, a.lost, CAST(sum(b.ended) AS BIGINT) AS at_risk
+         FROM ends a JOIN ends b ON a.plan_months = b.plan_months AND b.months >= a.months GROUP BY ALL)
+SELECT a.plan_months, a.months, a.at_risk, a.lost, product(1 - b.lost / b.at_risk) AS survival
+FROM risk a JOIN risk b ON a.plan_months = b.plan_months AND b.months <= a.months GROUP BY ALL
+"""

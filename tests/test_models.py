@@ -72,7 +72,7 @@ def test_house_model_laws(spark, sf001):
 
 
 def test_subscriber_models_laws(spark, sf001):
-    frame_rows = subscribers.modelled_rows(load_table(spark, sf001, "subscriber_months")).count()
+    frame_rows = subscribers.model_frame(load_table(spark, sf001, "subscriber_months")).count()
     fc = {r.dataset: r for r in subscribers.subscriber_view_forecast(spark, sf001).collect()}
     assert fc["training"].rows + fc["holdout"].rows == frame_rows
     n = frame_rows
