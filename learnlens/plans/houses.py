@@ -9,6 +9,8 @@ reports R² and RMSE on training and hold-out rows.
 
 from __future__ import annotations
 
+from functools import reduce
+from itertools import count
 
 from pyspark import StorageLevel
 from pyspark.ml.regression import LinearRegression
@@ -19,7 +21,7 @@ from learnlens.functions.numbers import ratio
 from learnlens.ml.evaluation import regression_metrics
 from learnlens.ml.features import (CategoryVectors, feature_names, label_parts,
                                    split_dataset)
-from learnlens.ml.tuning import grid, tune_grid
+from learnlens.ml.tuning import grid, in_parallel, tune_grid
 from learnlens.operators.aggregates import (correlation_matrix, describe_columns,
                                             target_correlations)
 from learnlens.sources.tables import load_table
@@ -39,6 +41,7 @@ KEY = ["id", "date"]
 HOLDOUT = 0.2
 TRAIN_RATIO = 0.8
 SEED = 42
+FOLDS = 5
 PRICE_GRID = grid(regParam=[0.01, 0.1, 0.5], elasticNetParam=[0.0, 0.5, 1.0])
 
 
@@ -128,6 +131,39 @@ def elastic_net_fit(sales: DataFrame, reg: float = 0.3, l1_ratio: float = 0.8, m
               "reg_param double, elastic_net_param double, max_iter int")
 
 
+def price_estimates(sales: DataFrame, folds: int = FOLDS) -> DataFrame:
+    """Every sale with an ``estimate`` of its price by a model that never saw its house.
+
+    Houses are dealt into folds by a hash of their id, and each fold is priced by a model of
+    the others. A missing share above ground counts as 1, a category that a model did not
+    meet as one more category. The estimate is null only where there is no other house.
+    """
+    frame = model_frame(sales).fillna(1.0, ["sqft_above_percentage"])
+    if not frame.select("id").distinct().limit(2).count() > 1:
+        return sales.select("id", "date", "price", F.lit(None).cast("double").alias("estimate"))
+    # Few houses may all fall into one fold; another seed parts them.
+    for seed in count(SEED):
+        dealt = frame.withColumn("fold", F.pmod(F.xxhash64(F.lit(seed), "id"), folds))
+        present = sorted(r["fold"] for r in dealt.select("fold").distinct().collect())
+        if len(present) > 1:
+            break
+    dealt = dealt.persist(StorageLevel.MEMORY_AND_DISK)
+
+    def fit(fold):
+        others = dealt.where(F.col("fold") != fold)
+        features = price_features().fit(others)
+        return features, LinearRegression(regParam=0.1).fit(features.transform(others))
+
+    try:
+        models = in_parallel(fit, present, len(present))
+    finally:
+        dealt.unpersist()
+    priced = [model.transform(features.transform(dealt.where(F.col("fold") == fold)))
+              .select("id", "date", F.col("label").alias("price"), F.col("prediction").alias("estimate"))
+              for fold, (features, model) in zip(present, models)]
+    return reduce(DataFrame.unionByName, priced)
+
+
 # Bound queries ---------------------------------------------------------------
 
 def _sales(spark, tables_dir):
@@ -166,6 +202,10 @@ def house_price_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:
     return price_coefficients(_sales(spark, tables_dir))
 
 
+def house_price_estimates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return price_estimates(_sales(spark, tables_dir))
+
+
 def house_price_elastic_net(spark: SparkSession, tables_dir: str) -> DataFrame:
     return elastic_net_fit(_sales(spark, tables_dir))
 

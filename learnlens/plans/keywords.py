@@ -63,24 +63,45 @@ def derive_stop_words(lines: DataFrame, group_col: str = "course_id") -> DataFra
     return presence.where(F.col("_groups") == groups).select("word")
 
 
-def distinctive_words(lines: DataFrame, k: int = 50) -> DataFrame:
-    """The ``k`` words of every course that set it apart: frequent there, rare elsewhere.
-
-    A word scores its occurrences in the course times the logarithm of all courses over
-    those that use it; words of every course are left out.
-    """
+def word_weights(lines: DataFrame) -> DataFrame:
+    """How much every word sets a course apart: its occurrences there times the logarithm of
+    all courses over those that use it. Words of every course are left out."""
     all_courses = lines.select(F.count_distinct("course_id")).scalar()
     counts = (line_tokens(lines.select("course_id", "text"))
               .select("course_id", F.explode("tokens").alias("word"))
               .groupBy("course_id", "word").agg(F.count(F.lit(1)).alias("occurrences")))
-    scored = (counts.withColumn("courses", F.count(F.lit(1)).over(Window.partitionBy("word")))
-              .withColumn("_all", all_courses).where(F.col("courses") < F.col("_all"))
-              .withColumn("score", F.col("occurrences") * F.ln(F.col("_all") / F.col("courses")))
-              .withColumn("_rounded", F.round("score", 6)))
+    return (counts.withColumn("courses", F.count(F.lit(1)).over(Window.partitionBy("word")))
+            .withColumn("_all", all_courses).where(F.col("courses") < F.col("_all"))
+            .withColumn("score", F.col("occurrences") * F.ln(F.col("_all") / F.col("courses"))).drop("_all"))
+
+
+def distinctive_words(lines: DataFrame, k: int = 50) -> DataFrame:
+    """The ``k`` words of every course that set it apart: frequent there, rare elsewhere."""
+    scored = word_weights(lines).withColumn("_rounded", F.round("score", 6))
     return (top_k_per_group(scored, ["course_id"], "_rounded", ["word"], k)
             .select("course_id", "rank", "word", "occurrences", "courses", "score"))
 
 
+def similar_courses(lines: DataFrame, k: int = 5) -> DataFrame:
+    """For each course, the ``k`` others whose word weights are most alike, by cosine.
+
+    A word joins the courses that use it, of which the catalog has a bounded number, and
+    products are summed before they are shuffled: at most one row per pair of courses and task.
+    """
+    users = word_weights(lines).groupBy("word").agg(F.collect_list(F.struct("course_id", "score")).alias("used"))
+    products = (users.select("used", F.explode("used").alias("a")).select("a", F.explode("used").alias("b"))
+                .groupBy(F.col("a.course_id").alias("course_id"), F.col("b.course_id").alias("other_course_id"))
+                .agg(F.sum(F.col("a.score") * F.col("b.score")).alias("product")))
+    # A course's product with itself is its sum of squared weights.
+    own = F.when(F.col("course_id") == F.col("other_course_id"), F.col("product"))
+    lengths = (F.max(own).over(Window.partitionBy(c)) for c in ("course_id", "other_course_id"))
+    others = (products.withColumns(dict(zip(("_a", "_b"), lengths))).where("course_id != other_course_id")
+              .withColumn("similarity", F.least(F.col("product") / F.sqrt("_a") / F.sqrt("_b"), F.lit(1.0)))
+              .withColumn("_rounded", F.round("similarity", 6)))
+    return (top_k_per_group(others, ["course_id"], "_rounded", ["other_course_id"], k)
+            .select("course_id", "rank", "other_course_id", "similarity"))
+
+
 def read_word_list(spark: SparkSession, uri: str, fmt: str = "parquet") -> DataFrame:
     """A word list: a text file of one word per line, or a Parquet table with ``word``."""
     if fmt == "text":
@@ -155,6 +176,10 @@ def course_distinctive_keywords(spark: SparkSession, tables_dir: str) -> DataFra
     return distinctive_words(_lines(spark, tables_dir))
 
 
+def course_similar_content(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return similar_courses(_lines(spark, tables_dir))
+
+
 # The same results in SQL over tables registered under their names.
 
 TOKENS_CTE = r"""
@@ -209,3 +234,18 @@ SELECT course_id, CAST(row_number() OVER (PARTITION BY course_id
        word, occurrences, courses, score
 FROM scored QUALIFY rank <= 50
 """
+
+SIMILAR_COURSES_SQL = f"""
+WITH {TOKENS_CTE},
+counts AS (SELECT course_id, word, count(*) AS occurrences FROM toks GROUP BY course_id, word),
+weights AS (SELECT course_id, word, occurrences * ln((SELECT count(DISTINCT course_id) FROM subtitle_lines)
+                   / count(*) OVER (PARTITION BY word)) AS w FROM counts),
+lengths AS (SELECT course_id, sqrt(sum(w * w)) AS length FROM weights GROUP BY course_id),
+pairs AS (SELECT a.course_id, b.course_id AS other_course_id, sum(a.w * b.w) AS product
+          FROM weights a JOIN weights b ON a.word = b.word AND a.course_id <> b.course_id AND a.w > 0 GROUP BY ALL)
+SELECT p.course_id, CAST(row_number() OVER (PARTITION BY p.course_id
+         ORDER BY round(product / a.length / b.length, 6) DESC, other_course_id) AS INTEGER) AS rank,
+       other_course_id, product / a.length / b.length AS similarity
+FROM pairs p JOIN lengths a ON p.course_id = a.course_id JOIN lengths b ON other_course_id = b.course_id
+QUALIFY rank <= 5
+"""

@@ -11,7 +11,7 @@ double counting.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from learnlens.functions.text import WHITE_SPACE, split_field
@@ -19,6 +19,7 @@ from learnlens.functions.time import parse_log_datetime
 from learnlens.session import run_folder
 from learnlens.sources.tables import table_path
 from learnlens.streaming import jobs
+from learnlens.streaming.alerts import burst_alerts
 from learnlens.streaming.sinks import DAY, YEAR, read_result
 from learnlens.streaming.sources import read_kafka_stream, read_socket_stream, read_table_stream
 from learnlens.streaming.windows import decode_views, watched_views
@@ -35,6 +36,8 @@ WATCH_BOARD_SCHEMA = ("window_start TIMESTAMP, window_end TIMESTAMP, rank INT, c
                       "seconds_watched BIGINT")
 WATCH_DAY_SCHEMA = "day_start TIMESTAMP, course_name STRING, seconds_watched BIGINT"
 LOG_LINE_SCHEMA = "log_id BIGINT, level STRING, event_time TIMESTAMP, received_at TIMESTAMP"
+ALERT_SCHEMA = "level STRING, alerted_at TIMESTAMP, lines BIGINT"
+ALERT_LEVELS, ALERT_SPAN_S, ALERT_LINES = ["WARN", "ERROR", "FATAL"], 6 * 3600, 3
 LEVEL_WINDOW_SCHEMA = "window_start TIMESTAMP, window_end TIMESTAMP, level STRING, total BIGINT"
 LEVEL_BATCH_SCHEMA = "batch_start TIMESTAMP, level STRING, total BIGINT"
 
@@ -136,15 +139,38 @@ def log_event_time_level_counts(spark: SparkSession, tables_dir: str) -> DataFra
     return _level_sliding(spark, lines, "event_time", "log_event_time_level_counts")
 
 
+def tidy_level() -> Column:
+    return F.upper(F.regexp_replace("level", f"^[{WHITE_SPACE}]+|[{WHITE_SPACE}]+$", ""))
+
+
+def start_log_alerts(lines: DataFrame, table: str, checkpoint: str, delay: str = "1 minute",
+                     trigger: dict | None = None):
+    """Append an alert to ``table``, once, when three warnings, errors or fatal lines of one
+    level arrive within six hours; the next one of that level comes six hours later at the
+    earliest. Redelivered lines count once. Alerts come ``delay`` after the line."""
+    serious = (lines.select("log_id", tidy_level().alias("level"), "received_at")
+               .where(F.col("level").isin(ALERT_LEVELS)).withWatermark("received_at", delay).dropDuplicates(["log_id"]))
+    return jobs.start_append(burst_alerts(serious, "level", "received_at", ALERT_SPAN_S, ALERT_LINES), table,
+                             checkpoint, trigger)
+
+
+def log_burst_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alerts of a stored log, replayed as one batch: how the table is cut into files must
+    not decide which lines count as late."""
+    root = run_folder(spark, "log_burst_alerts")
+    lines = read_table_stream(spark, table_path(tables_dir, "app_logs"))
+    jobs.finish(start_log_alerts(lines, f"{root}/alerts", f"{root}/checkpoint", delay="0 seconds"))
+    return read_result(spark, f"{root}/alerts", ALERT_SCHEMA)
+
+
 def start_log_landing(lines: DataFrame, table: str, quarantine: str, checkpoint: str,
                       trigger: dict | None = None):
     """Land each log line once: those with a valid time typed in ``table``, with the level
     trimmed and in capitals, the rest unchanged in ``quarantine``."""
-    level = F.upper(F.regexp_replace("level", f"^[{WHITE_SPACE}]+|[{WHITE_SPACE}]+$", ""))
     event_time = parse_log_datetime("datetime")
     return jobs.start_split_once(
         lines, "log_id", event_time.isNotNull(),
-        [F.col("log_id"), level.alias("level"), event_time.alias("event_time"), F.col("received_at")],
+        [F.col("log_id"), tidy_level().alias("level"), event_time.alias("event_time"), F.col("received_at")],
         table, quarantine, checkpoint, trigger)
 
 

@@ -13,13 +13,12 @@ def test_log_report_from_csv_with_header(spark, scratch):
     path = os.path.join(scratch, "biglog.csv")
     # Made-up rows for the test.
     with open(path, "w") as fh:
-        fh.write("level,datetime\nWARN,2016-12-09 05:41:10\nFATAL,2015-4-3 9:30:00\n"
-                 "FATAL,2019-12-30 17:00:45\nINFO,2014-4-28 22:11:00\n")
+        fh.write("level,datetime\nDEBUG,2021-02-11 08:00:00\nDEBUG,2022-2-1 23:59:59\nERROR,2021-06-30 12:15:00\n"
+                 "DEBUG,2021-06-02 01:02:03\nTRACE,2020-02-29 10:10:10\nERROR,2023-6-7 4:05:06\n")
     df = logs.read_log_csv(spark, path)
     assert [f.dataType.simpleString() for f in df.schema] == ["string", "string"]
     got = [(r.level, r.month, r.total) for r in logs.period_report(df, "month").collect()]
-    assert got == [("FATAL", "April", 1), ("INFO", "April", 1), ("FATAL", "December", 1),
-                   ("WARN", "December", 1)]
+    assert got == [("DEBUG", "February", 2), ("TRACE", "February", 1), ("DEBUG", "June", 1), ("ERROR", "June", 2)]
 
 
 def test_stop_words_feed_keyword_job(spark, sf001, scratch):
@@ -102,9 +101,9 @@ def test_command_line_csv_reports(spark, scratch):
     biglog = os.path.join(scratch, "biglog.csv")
     # Made-up rows for the test.
     with open(biglog, "w") as fh:
-        fh.write("level,datetime\nWARN,2016-12-09 05:41:10\nFATAL,2015-4-3 9:30:00\n")
+        fh.write("level,datetime\nDEBUG,2021-02-11 08:00:00\nTRACE,2020-02-29 10:10:10\nDEBUG,2021-11-5 6:00:00\n")
     main(["log-report", "--input", biglog, "--output", os.path.join(scratch, "report"),
           "--period", "year"])
     got = {(r.level, r.year, r.total) for r in
            spark.read.parquet(os.path.join(scratch, "report")).collect()}
-    assert got == {("WARN", "2016", 1), ("FATAL", "2015", 1)}
+    assert got == {("DEBUG", "2021", 2), ("TRACE", "2020", 1)}

@@ -183,7 +183,7 @@ def test_models_beat_constant_predictors(spark, sf001):
     assert fc["holdout"].r2 > 0
 
     months = load_table(spark, sf001, "subscriber_months")
-    rows = subscribers.modelled_rows(months)
+    rows = subscribers.model_frame(months)
     _, test = subscribers._split(rows, subscribers.SEED)
     m = subscribers.subscriber_inactivity_model(spark, sf001).first()
     # Inactivity is only weakly predictable from these features (no segment is
