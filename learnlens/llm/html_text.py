@@ -26,7 +26,8 @@ from learnlens.operators.joins import broadcast_if_small
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(script|style|noscript|template|svg|textarea|iframe|title)\b(?:.*?</\1\s*>|.*\Z)"
-    r"|<(/?)([a-z][a-z0-9:-]*)((?:[^'\">]|\"[^\"]*\"|'[^']*')*)>"
+    # Quotes hold a closing bracket only behind an equals sign; elsewhere they are stray.
+    r"|<(/?)([a-z][a-z0-9:-]*)((?:=\s*+(?:\"[^\"]*\"|'[^']*')|[^>])*+)>"
     r"|<[!?/][^>]*>", re.DOTALL | re.IGNORECASE)
 ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 
@@ -48,6 +49,8 @@ FURNITURE_WORDS = frozenset(
     "signup login share sharing social related recommended comment comments respond disqus replies "
     "pagination pager widget toolbar".split())
 SLOT = True  # the text of a slot; fixed texts are kept as they are
+# Deeper blocks stand at this depth, as browsers limit theirs.
+MOST_DEPTH = 150
 MIN_PAGES = 3  # different pages that must agree before a text counts as fixed
 # A form or a block marked by a word is no furniture once it holds this part of the article.
 MOST_TEXT = 0.75
@@ -55,10 +58,12 @@ GAP = re.compile(r"[^a-z]+")
 
 
 @lru_cache(maxsize=10_000)
-def block_label(tag: str, attributes: str) -> tuple[str, bool]:
-    """The block's name in wrappers, and whether it is marked as page furniture."""
+def block_label(tag: str, attributes: str, heading: bool = False) -> tuple[str, bool]:
+    """The block's name in wrappers, and whether it is marked as page furniture; the
+    ``heading`` of an article is not for being a header."""
     words = [w for _, *values in ATTRIBUTE.findall(attributes) for w in GAP.split("".join(values).lower()) if w]
-    marked = tag in FURNITURE_TAGS or tag not in CONTENT and any(w in FURNITURE_WORDS for w in words)
+    marked = (tag in FURNITURE_TAGS and not heading
+              or tag not in CONTENT and any(w in FURNITURE_WORDS and not (heading and w == "header") for w in words))
     return ".".join([tag, *sorted(set(words))]), marked
 
 
@@ -76,7 +81,10 @@ def page_blocks(html: str):
     def flush():
         text = " ".join(unescape("".join(parts)).split())
         parts.clear()
-        return [(tuple(path), text)] if text else []
+        if len(path) <= MOST_DEPTH:
+            return [(tuple(path), text)] if text else []
+        last = next((block for block in path[MOST_DEPTH - 1:] if block[1]), path[-1])
+        return [((*path[:MOST_DEPTH - 1], last), text)] if text else []
 
     for m in TOKEN.finditer(html):
         parts.append(html[at:m.start()])
@@ -98,7 +106,7 @@ def page_blocks(html: str):
             tags.pop(), path.pop()
         if tag != "hr":
             tags.append(tag)
-            path.append(block_label(tag, m.group(4)))
+            path.append(block_label(tag, m.group(4), tag == "header" and "article" in tags))
     parts.append(html[at:])
     yield from flush()
 
@@ -163,7 +171,7 @@ def page_wrapper(html: str) -> list:
 
 def reading_rule(wrapper: list, pages: int) -> str:
     """What to read on the host's pages, as JSON: for each place of texts outside
-    furniture, the fixed texts to leave out there.
+    furniture, the fixed texts to leave out there. Articles keep all of their texts.
 
     A marked block is furniture unless the host's articles stand in it, or most of their
     text does. Fixed texts need ``MIN_PAGES`` different pages and a slot beside them.
@@ -196,13 +204,14 @@ def reading_rule(wrapper: list, pages: int) -> str:
             total += node[6]
             for m in closed:
                 held[m] += node[6]
+    whole = tuple(place for place, _ in articles) if holders["article"] or holders["main"] else ()
     opened |= {m for m, size in held.items() if size >= MOST_TEXT * total}
     read = [(path, node) for path, marks, node in texts if opened.issuperset(marks)]
     varies = pages >= MIN_PAGES and any(node[3] is SLOT for _, node in read)
     places: dict[str, list[str]] = {}
     for path, node in read:
         fixed = places.setdefault(path, [])
-        if varies and node[3] is not SLOT and not node[2]:
+        if varies and node[3] is not SLOT and not node[2] and not f"{path}/".startswith(whole):
             fixed.append(node[3])
     return json.dumps(places)
 

@@ -27,3 +27,28 @@ def test_furniture_words_around_an_article_do_not_drop_it(spark, scratch, page):
     got = html_text.extract_pages(
         spark.createDataFrame(rows, "page_id long, url string, html string"), scratch + "/h").collect()
     assert [r.text for r in got] == ["Story"]
+
+
+def texts_of(spark, path, pages):
+    rows = [(i, f"http://f.org/{i}", p) for i, p in enumerate(pages)]
+    got = html_text.extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string"), path)
+    return [r.text for r in got.orderBy("page_id").collect()]
+
+
+def test_articles_keep_headings_that_all_pages_share(spark, scratch):
+    page = "<article><header class=entry-header><h1>Soup {0}</h1></header><h2>Ingredients</h2><p>Salt {0}</p></article>"
+    got = texts_of(spark, scratch + "/h", [f"<header>Site</header>{page.format(i)}<p>About us</p>" for i in range(4)])
+    assert got == [f"Soup {i}\nIngredients\nSalt {i}" for i in range(4)]
+
+
+def test_stray_quotes_and_deep_nesting(spark, scratch):
+    deep = "<div>" * 5000 + "Deep" + "<nav>Menu</nav>" + "</div>" * 5000
+    deeper = "".join(f"<div class={'abc'[i % 3]}>" for i in range(5000)) + "Text"
+    pages = ['<p class="a"">Hello<p title="a > b">World', deep, deep, deeper, "<p " + "a='1' " * 5000]
+    assert texts_of(spark, scratch + "/h", pages)[:4] == ["Hello\nWorld", "Deep", "Deep", "Text"]
+
+
+def test_empty_table_and_repeated_rows(spark, scratch):
+    pages = spark.createDataFrame([(1, None, "<p>Same")] * 2, "page_id long, url string, html string")
+    assert [r.text for r in html_text.extract_pages(pages, scratch + "/r").collect()] == ["Same", "Same"]
+    assert html_text.extract_pages(pages.where("false"), scratch + "/e").count() == 0
