@@ -27,11 +27,13 @@ TILE_ROWS = 512
 
 
 def principal_axes(vectors: DataFrame, column: str) -> np.ndarray:
-    """Orthonormal axes (dimensions x dimensions), by falling variance."""
+    """Orthonormal axes (dimensions x dimensions), by falling variance; a single vector or
+    component has none, so that any axes do."""
     framed = vectors.select(array_to_vector(column).alias("v"))
-    width = framed.first()["v"].size
-    if width == 1:
-        return np.ones((1, 1))
+    some = framed.head(2)
+    width = some[0]["v"].size
+    if width == 1 or len(some) == 1:
+        return np.eye(width)
     return PCA(k=width, inputCol="v", outputCol="r").fit(framed).pc.toArray()
 
 
