@@ -70,7 +70,8 @@ def find_secrets(text: str) -> list[tuple[int, int, int]]:
     found += [(m.start(), m.end(), 1) for m in ACCESS_KEY.finditer(text)
               if m.end() - m.start() >= MIN_ACCESS_KEY]
     found += [(m.start(), m.end(), 2) for m in HEX_STRING.finditer(text)]
-    known = list(found)
+    # Candidates come in order, so the known spans that begin before one are passed once.
+    known, at, reach = sorted(found), 0, 0
     for m in CANDIDATE.finditer(text):
         string = m.group()
         if ALLOWED.match(string):
@@ -78,7 +79,10 @@ def find_secrets(text: str) -> list[tuple[int, int, int]]:
         kind = "hex" if HEX_ONLY.match(string) else "base64"
         for a, b in random_spans(string, MIN_ENTROPY[kind]):
             a, b = a + m.start(), b + m.start()
-            if not any(s <= a and b <= e for s, e, _ in known):
+            while at < len(known) and known[at][0] <= a:
+                reach = max(reach, known[at][1])
+                at += 1
+            if b > reach:
                 found.append((a, b, 3))
     return sorted(found, key=lambda x: (x[0], x[2]))
 

@@ -22,3 +22,13 @@ def test_paths_are_left():
     for path in ("usr/local/share/doc/python3/Readme", "/2024/01/15/how-to-bake-bread-2nd-part",
                  "src/main_module/v2/test_files/input_07"):
         assert not secret_scan.find_secrets(f"see {path} for more")
+
+
+def test_texts_full_of_checksums_take_linear_time():
+    # Made-up checksums and tokens for the test.
+    import hashlib
+    import time
+    text = "\n".join(hashlib.sha256(str(i).encode()).hexdigest() for i in range(30_000))
+    start = time.process_time()
+    assert len(secret_scan.find_secrets(text)) == 30_000
+    assert time.process_time() - start < 20
