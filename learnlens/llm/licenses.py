@@ -27,8 +27,9 @@ NAMES = {"mit license": "mit", "apache license": "apache", "general public licen
 
 # Short statements by label. None is a phrase of ordinary prose.
 STATEMENTS = {
-    "mit": ("licensed under mit", "under the mit", "mit licence", "mit licensed"),
-    "apache": ("apache 2 0", "apache licence", "licensed under apache"),
+    "mit": ("licensed under mit", "licensed under the mit", "mit licence", "mit licensed"),
+    "apache": ("apache 2 0 license", "apache 2 0 licence", "apache licence", "licensed under apache",
+               "licensed under the apache"),
     "gpl": ("gpl", "gplv2", "gplv3", "general public licence"),
     "agpl": ("agpl", "agplv3", "affero general public license", "affero general public licence"),
     "lgpl": ("lgpl", "lgplv2", "lgplv3", "lesser general public license", "lesser general public licence"),
@@ -36,6 +37,13 @@ STATEMENTS = {
             "2 clause bsd", "3 clause bsd", "licensed under bsd"),
     "isc": ("isc license", "isc licence", "licensed under isc"),
     "mpl": ("mpl 1 1", "mpl 2 0", "mplv2", "mozilla public license", "mozilla public licence"),
+    "epl": ("eclipse public license", "eclipse public licence", "epl 1 0", "epl 2 0"),
+    "bsl": ("boost software license", "boost software licence", "bsl 1 0"),
+    "eupl": ("european union public licence", "european union public license", "eupl"),
+    "cddl": ("common development and distribution license", "common development and distribution licence", "cddl"),
+    "zlib": ("zlib license", "zlib licence", "zlib libpng license"),
+    "artistic": ("artistic license", "artistic licence"),
+    "psf": ("python software foundation license", "python software foundation licence"),
     "unlicense": ("the unlicense",),
     "cc0": ("cc0", "creative commons zero"),
     "cc-by": ("cc by 1 0", "cc by 2 0", "cc by 2 5", "cc by 3 0", "cc by 4 0", "cc by license", "cc by licence",
@@ -48,7 +56,7 @@ CONDITIONS = {"nc": ("nc", "noncommercial", "non commercial"), "sa": ("sa", "sha
 SPDX = {"mit": ("mit", "mit 0"), "apache": ("apache 2 0", "apache 1 1"), "gpl": ("gpl 1 0", "gpl 2 0", "gpl 3 0"),
         "agpl": ("agpl 3 0",), "lgpl": ("lgpl 2 0", "lgpl 2 1", "lgpl 3 0"), "isc": ("isc",),
         "bsd": ("0bsd", "bsd 1 clause", "bsd 2 clause", "bsd 3 clause", "bsd 4 clause"),
-        "mpl": ("mpl 1 0", "mpl 1 1", "mpl 2 0"), "unlicense": ("unlicense",), "cc0": ("cc0 1 0",),
+        "mpl": ("mpl 1 0", "mpl 1 1", "mpl 2 0"), "epl": ("epl 1 0", "epl 2 0"), "bsl": ("bsl 1 0",), "unlicense": ("unlicense",), "cc0": ("cc0 1 0",),
         "cc-by": ("cc by",)}
 
 
@@ -101,7 +109,7 @@ NAME_SCORE = 0.5
 # Words of statements that are frequent in texts, and so do not point to a statement.
 COMMON = frozenset(b"a the by under no non share general public style license licence licensed "
                    b"0 1 2 3 4 5 attribution creative identifier zero mit "
-                   b"nc sa nd".split())
+                   b"nc sa nd software foundation common development and distribution union european".split())
 
 
 def words_of(text: str) -> list[bytes]:

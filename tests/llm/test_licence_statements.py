@@ -15,6 +15,9 @@ from learnlens.llm import licenses
     ("This work is licensed under a Creative Commons Attribution 4.0 International License.", {"cc-by"}),
     ("BSD 3-Clause", {"bsd"}), ("under the MPL 2.0", {"mpl"}), ("LGPLv3 or later", {"lgpl"}), ("ISC License", {"isc"}),
     ("SPDX-License-Identifier: MIT", {"mit"}), ("// SPDX-License-Identifier: Apache-2.0", {"apache"}),
+    ("Eclipse Public License - v 2.0", {"epl"}), ("Boost Software License 1.0", {"bsl"}),
+    ("Licensed under the Apache 2.0 terms", {"apache"}),
+    ("She studied under the MIT professor. Apache 2.0 server released.", set()),
     ("Please cc by Monday; die License mit Freunden; the general public", set())])
 def test_statement_labels(text, labels):
     _, base, more, score = licenses.licence_index().scan(licenses.words_of(text))
