@@ -3,7 +3,8 @@
 Each stage takes the documents its predecessor kept and returns those that go on, with
 the columns of ``documents``; the last one returns token ids. ``run`` writes every
 stage as Parquet under the shared checkpoint folder, so a restart or a lost executor
-costs one stage at most.
+costs one stage at most. A null text counts as empty: it has too few words for the
+quality rules, and would hold no secrets and no tokens in the later stages.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from learnlens.llm import bpe, mixing, near_text, quality, secret_scan
 from learnlens.llm.queries import vocabulary_path
+from learnlens.operators.joins import broadcast_if_small
 from learnlens.session import run_folder
 from learnlens.sources.tables import load_table
 
@@ -50,10 +52,25 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
             .sortWithinPartitions("mix_position").select(*docs.columns))
 
 
+def with_position(docs: DataFrame) -> DataFrame:
+    """Rows of a stored table with ``mix_position``, their number in the order they were written."""
+    part = F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1).cast("long")
+    placed = docs.select("*", part.alias("_part"), F.col("_metadata.row_index").alias("_row"))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = placed.groupBy("_part").agg(F.count("*").alias("_rows")).select(
+        "_part", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_start"))
+    return (placed.join(broadcast_if_small(starts), "_part")
+            .withColumn("mix_position", F.col("_start") + F.col("_row")).drop("_part", "_row", "_start"))
+
+
 def encode_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Token ids of every document."""
-    return bpe.encode_documents(docs, vocabulary_path()).select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids")
+    """Token ids of every document, with its place in the source mix.
+
+    Readers do not keep the order of stored rows, so the place becomes a column here.
+    """
+    named = with_position(docs).select(F.struct("doc_id", "mix_position").alias("place"), "text")
+    return bpe.encode_documents(named, vocabulary_path(), key="place").select(
+        "place.doc_id", F.size("ids").cast("long").alias("n_tokens"), "place.mix_position", "ids")
 
 
 STAGES = [
