@@ -15,7 +15,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from learnlens.llm.pieces import PieceEncoder, row_slices
+from learnlens.llm.pieces import PieceEncoder, row_slices, text_slices
 
 # Pre-tokens of byte-level BPE vocabularies.
 WORD_PATTERN = regex.compile(
@@ -123,12 +123,6 @@ def load_encoder(path: str) -> tuple[BpeVocabulary, PieceEncoder]:
     return vocabulary, PieceEncoder(vocabulary.encode_pieces, vocabulary.specials)
 
 
-def list_of_ids(encoded: list[bytes]) -> pa.ListArray:
-    offsets = np.append(0, np.cumsum([len(e) // 4 for e in encoded])).astype(np.int32)
-    return pa.ListArray.from_arrays(pa.array(offsets),
-                                    pa.array(np.frombuffer(b"".join(encoded), "<i4")))
-
-
 def _names(docs: DataFrame, key: str, text: str) -> DataFrame:
     return docs.select(docs[key].alias("key"), docs[text].alias("value"))
 
@@ -143,10 +137,11 @@ def encode_documents(docs: DataFrame, vocabulary: str, key: str = "doc_id",
     def encode(batches):
         encoder = load_encoder(vocabulary)[1]
         for batch in batches:
-            for part in row_slices(batch):
-                texts = [t or "" for t in part.column(1).to_pylist()]
+            for part in text_slices(batch):
+                ids, counts = encoder.encode_column(part.column(1))
+                offsets = pa.array(np.append(0, np.cumsum(counts)).astype(np.int32))
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), list_of_ids(encoder.encode_batch(texts))], names=[key, "ids"])
+                    [part.column(0), pa.ListArray.from_arrays(offsets, pa.array(ids.view("<i4")))], names=[key, "ids"])
 
     kind = docs.schema[key].dataType.simpleString()
     return _names(docs, key, text).mapInArrow(encode, f"`{key}` {kind}, ids array<int>")

@@ -1,8 +1,9 @@
 """Cut texts into pieces that byte-level BPE encodes independently.
 
-A space followed by a non-space always begins a new pre-token, so the pieces of
-a text at those spaces have the same token ids alone as in place. Corpora repeat
-their words, so callers encode each distinct piece once and look the rest up.
+A space followed by a non-space always begins a new pre-token, so the pieces of a text
+at those spaces have the same token ids alone as in place. Corpora repeat their words, so
+a batch's distinct pieces are found by Arrow, each new one is encoded once, and the ids of
+whole texts are gathered from the table of pieces.
 """
 
 from __future__ import annotations
@@ -10,97 +11,101 @@ from __future__ import annotations
 import re
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-_WIDE_GAP = re.compile(r" (?:\s|\Z)")
+# Text that is cut into pieces at a time.
+SLICE_BYTES = 6_000_000
 _PIECE_START = re.compile(r" (?=\S)")
-# Marks that end a pre-token of letters, and are one themselves at the end of a piece.
-END_MARKS = (",", ".")
-
-
-def split_pieces(text: str) -> list[str]:
-    """The pieces without the space they begin with; the first one has none."""
-    return _PIECE_START.split(text) if _WIDE_GAP.search(text) else text.split(" ")
+# A space before white space or at the end, where splitting at every space would be wrong.
+WIDE_GAP = (r" (?:[\s\x0B\x1C-\x1F\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]|\z)")
+# Latin letters, ASCII marks but the apostrophe, and single line breaks between them each
+# make pre-tokens of their own.
+_LETTERS, _MARKS = "A-Za-zÀ-ÖØ-öø-ſ", r"!-&(-/:-@\[-`{-~"
+_PLAIN = re.compile(rf" ?(?:[{_LETTERS}{_MARKS}]|(?<=\S)\n(?=\S))+")
+_PRE_TOKEN = re.compile(rf" ?[{_LETTERS}]+| ?[{_MARKS}]+|\n")
 
 
 class PieceEncoder:
-    """Encodes texts through ``encode_many``, which gets distinct pieces (with
-    their leading space) and returns the ids of each as little-endian uint32 bytes.
+    """Encodes texts through ``encode_many``, which gets distinct pieces and pre-tokens and
+    returns the ids of each as little-endian uint32 bytes.
 
-    A worker learns ``max_learned`` distinct pieces before it forgets those it has not met
-    since the last time. ``specials`` maps strings that are one token wherever they stand to their id.
+    A worker learns ``max_learned`` of them before it forgets those it has not met since the
+    last time. ``specials`` maps strings that are one token wherever they stand to their id.
     """
 
     def __init__(self, encode_many, specials: dict[str, int], max_learned: int = 100_000):
         self.encode_many, self.max_learned = encode_many, max_learned
         self.specials = {s: np.array([i], "<u4").tobytes() for s, i in specials.items()}
-        self.special_pattern = (re.compile("(" + "|".join(
-            re.escape(s) for s in sorted(specials, key=len, reverse=True)) + ")")
-            if specials else None)
-        self.inner: dict[str, bytes] = {}
-        self.first: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}  # with their leading space
-        self.marks: dict[str, bytes] = {}
-
-    def encode_batch(self, texts: list[str]) -> list[bytes]:
-        """Token ids of each text as little-endian uint32 bytes."""
-        if len(self.inner) + len(self.first) > self.max_learned:
-            self.older = {" " + p: ids for p, ids in self.inner.items()}
-            self.inner, self.first = {}, {}
-        known, heads = self.inner, self.first
-        encoded, gaps = [], []
-        inner, first = set(), set()
-        for text in texts:
-            parts = (self.special_pattern.split(text)
-                     if self.special_pattern and self.special_pattern.search(text) else [text])
-            ids: list[bytes | None] = []
-            for part in parts:
-                if part in self.specials:
-                    ids.append(self.specials[part])
-                elif part:
-                    pieces = split_pieces(part)
-                    if pieces[0] not in heads:
-                        first.add(pieces[0])
-                    gaps.append((ids, len(ids), heads, pieces[0]))
-                    ids.append(None)
-                    del pieces[0]
-                    found = list(map(known.get, pieces))
-                    try:
-                        ids.append(b"".join(found))
-                    except TypeError:  # some pieces are new
-                        new = [(ids, i, known, p) for i, (p, f) in enumerate(zip(pieces, found), len(ids))
-                               if f is None]
-                        inner.update([p for _, _, _, p in new])
-                        gaps += new
-                        ids += found
-            encoded.append(ids)
-        self._learn(known, " ", inner)
-        self._learn(heads, "", first)
-        for ids, i, words, piece in gaps:
-            ids[i] = words[piece]
-        return [b"".join(ids) for ids in encoded]
-
-    def _learn(self, known: dict[str, bytes], lead: str, pieces: set[str]) -> None:
-        older, new, marked = self.older, set(), []
-        for piece in pieces:
-            if piece in known:
-                continue
-            if (ids := older.get(lead + piece)) is not None:
-                known[piece] = ids
-            elif piece[-1:] in END_MARKS and piece[-2:-1].isalpha():
-                marked.append(piece)
-                new.add(piece[:-1])
-            else:
-                new.add(piece)
-        new = [p for p in new if p not in known]
-        if new:
-            known.update(zip(new, self.encode_many([lead + p for p in new])))
-        if marked:
-            if not self.marks:
-                self.marks = dict(zip(END_MARKS, self.encode_many(list(END_MARKS))))
-            known.update((p, known[p[:-1]] + self.marks[p[-1]]) for p in marked)
-
-
-def row_slices(batch, rows: int = 256):
-    """Consecutive parts of an Arrow batch, so that only few texts are Python strings at once."""
+        longest_first = sorted(specials, key=len, reverse=True)
+        self.special_pattern = re.compile("(" + "|".join(map(re.escape, longest_first)) + ")") if specials else None
+        self.odd_text = "|".join([WIDE_GAP, *map(re.escape, longest_first)])
+        self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+
+    def encode_column(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """(ids of all texts, number of ids of each text); a null text has none."""
+        texts = pc.fill_null(texts, "")
+        if not len(texts):
+            return np.empty(0, "<u4"), np.empty(0, np.int64)
+        odd = np.flatnonzero(pc.match_substring_regex(texts, self.odd_text).to_numpy(zero_copy_only=False))
+        # A text that cannot be split at every space is a piece of its own here.
+        whole = [self._encode_odd(t) for t in texts.take(pa.array(odd)).to_pylist()]
+        if odd.size:
+            plain = np.ones(len(texts), bool)
+            plain[odd] = False
+            texts = pc.if_else(pa.array(plain), texts, "")
+        split = pc.split_pattern(texts, " ")
+        firsts = split.offsets.to_numpy()[:-1] - split.offsets[0].as_py()
+        pieces = split.flatten().dictionary_encode()
+        codes, distinct = pieces.indices.to_numpy().astype(np.int64), pieces.dictionary.to_pylist()
+        heads = [distinct[i] for i in codes[firsts].tolist()]
+        codes[firsts] = len(distinct) + np.arange(len(heads))
+        table = self._learn([" " + p for p in distinct] + heads)
+        for i, ids in zip(odd.tolist(), whole):
+            table[len(distinct) + i] = ids
+
+        sizes = np.fromiter(map(len, table), np.int64, len(table)) // 4
+        starts, counts = np.cumsum(sizes) - sizes, sizes[codes]
+        places = np.repeat(starts[codes] - (np.cumsum(counts) - counts), counts)
+        places += np.arange(places.size)
+        return np.frombuffer(b"".join(table), "<u4")[places], np.add.reduceat(counts, firsts)
+
+    def _encode_odd(self, text: str) -> bytes:
+        found = []
+        for part in self.special_pattern.split(text) if self.special_pattern else [text]:
+            if part in self.specials:
+                found.append(self.specials[part])
+            elif part:
+                head, *pieces = _PIECE_START.split(part)
+                found += self._learn([head, *(" " + p for p in pieces)])
+        return b"".join(found)
+
+    def _learn(self, pieces: list[str]) -> list[bytes]:
+        """The ids of every piece; new ones are put together from their pre-tokens."""
+        if len(self.known) > self.max_learned:
+            self.known, self.older = {}, self.known
+        known, older = self.known, self.older
+        new = {p: _PRE_TOKEN.findall(p) if _PLAIN.fullmatch(p) else [p] for p in pieces
+               if p not in known and not (p in older and known.setdefault(p, older[p]) is not None)}
+        tokens = list({t for parts in new.values() for t in parts if t not in known})
+        known.update(zip(tokens, self.encode_many(tokens)))
+        known.update((p, b"".join([known[t] for t in parts])) for p, parts in new.items() if len(parts) != 1)
+        return [known[p] for p in pieces]
+
+
+def text_slices(batch: pa.RecordBatch, column: int = 1):
+    """Consecutive parts of an Arrow batch with no more than ``SLICE_BYTES`` of text, or one row."""
+    sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+    first = 0
+    while first < batch.num_rows:
+        done = sizes[first - 1] if first else 0
+        last = max(first + 1, int(np.searchsorted(sizes, done + SLICE_BYTES, "right")))
+        yield batch.slice(first, last - first)
+        first = last
+
+
+def row_slices(batch: pa.RecordBatch, rows: int = 256):
+    """Consecutive parts of an Arrow batch, so that only few rows are Python objects at once."""
     for start in range(0, batch.num_rows, rows):
         yield batch.slice(start, rows)

@@ -10,6 +10,7 @@ crc32 uint32); then the blocks. The checkpoints let a reader start at any block.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from array import array
 from functools import lru_cache
@@ -19,12 +20,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from learnlens.llm.bpe import byte_letters
 from learnlens.llm.binary_files import read_binary_files, write_binary_files
-from learnlens.llm.pieces import PieceEncoder, row_slices
+from learnlens.llm.pieces import PieceEncoder, text_slices
 from learnlens.llm.rans import BLOCK_SYMBOLS, FrequencyTable, decode_block, encode_block
 
 MAGIC = b"TOKRANS1"
 FILE_TOKENS = 4_000_000
+PRE_TOKEN = re.compile(r" ?(?:[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u017f]+|[!-&(-/:-@\[-`{-~]+)|\n")
+BYTE_LETTERS = dict(enumerate(byte_letters()))
 CHECKPOINT = np.dtype([("offset", "<u8"), ("bytes", "<u8"), ("crc32", "<u4")])
 
 
@@ -37,10 +41,18 @@ def load_tokenizer(path: str) -> PieceEncoder:
     tokenizer.no_truncation()
     tokenizer.no_padding()
     specials = {t.content: i for i, t in tokenizer.get_added_tokens_decoder().items()}
+    model = tokenizer.model
 
     def encode_many(pieces: list[str]) -> list[bytes]:
-        found = tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
-        return [array("I", e.ids).tobytes() for e in found]
+        """What is one pre-token goes straight to the library's merges, which spares most of
+        its work on short texts."""
+        ids: list[bytes | None] = [
+            array("I", [t.id for t in model.tokenize(piece.encode().decode("latin-1").translate(BYTE_LETTERS))]).tobytes()
+            if PRE_TOKEN.fullmatch(piece) else None for piece in pieces]
+        others = [i for i, found in enumerate(ids) if found is None]
+        for i, found in zip(others, tokenizer.encode_batch_fast([pieces[i] for i in others], add_special_tokens=False)):
+            ids[i] = array("I", found.ids).tobytes()
+        return ids
 
     return PieceEncoder(encode_many, specials, max_learned=400_000)
 
@@ -106,12 +118,13 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int,
         encoder, end = load_tokenizer(tokenizer), np.array([end_id], "<u4").tobytes()
         keys, documents, size = [], [], 0
         for batch in batches:
-            for part in row_slices(batch):
-                texts = [t or "" for t in part.column(1).to_pylist()]
-                for name, ids in zip(part.column(0).to_pylist(), encoder.encode_batch(texts)):
+            for part in text_slices(batch):
+                ids, counts = encoder.encode_column(part.column(1))
+                ends, data = np.cumsum(counts) * 4, ids.tobytes()
+                for name, a, b in zip(part.column(0).to_pylist(), (ends - counts * 4).tolist(), ends.tolist()):
                     keys.append(name)
-                    documents.append(ids + end)
-                    size += len(ids) // 4 + 1
+                    documents.append(data[a:b] + end)
+                    size += (b - a) // 4 + 1
                     if size >= file_tokens:
                         yield pa.RecordBatch.from_pydict({"content": [pack_file(keys, documents)]})
                         keys, documents, size = [], [], 0
