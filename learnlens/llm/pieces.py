@@ -89,7 +89,8 @@ class PieceEncoder:
         new = {p: _PRE_TOKEN.findall(p) if _PLAIN.fullmatch(p) else [p] for p in pieces
                if p not in known and not (p in older and known.setdefault(p, older[p]) is not None)}
         tokens = list({t for parts in new.values() for t in parts if t not in known})
-        known.update(zip(tokens, self.encode_many(tokens)))
+        if tokens:
+            known.update(zip(tokens, self.encode_many(tokens)))
         known.update((p, b"".join([known[t] for t in parts])) for p, parts in new.items() if len(parts) != 1)
         return [known[p] for p in pieces]
 
