@@ -3,7 +3,7 @@ from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from learnlens.ml.evaluation import cluster_quality
+from learnlens.ml.evaluation import cluster_profile, cluster_quality
 from learnlens.ml.features import split_dataset
 from learnlens.plans import gym, houses, recommendations
 from learnlens.sources.tables import load_table
@@ -17,6 +17,8 @@ def test_cluster_quality_of_four_points(spark):
     assert row["sizes"] == [2, 2] and row["sse"] == pytest.approx(4.0)
     # Squared distances: 4 within the cluster, (100 + 104) / 2 to the other one.
     assert row["silhouette"] == pytest.approx((102 - 4) / 102)
+    profile = cluster_profile(sweep, ["k"], prediction="cluster").orderBy("cluster").collect()
+    assert [(r["size"], r["centre"]) for r in profile] == [(2, [0.0, 1.0]), (2, [10.0, 1.0])]
 
 
 def test_cluster_quality_matches_the_evaluator(spark, sf001):
