@@ -3,7 +3,8 @@
 Every partition first reduces its links to a forest by union-find. Alternating
 large-star and small-star steps then pull each id to the smallest one it can
 reach, in a logarithmic number of rounds; each round is a written table, so a
-lost executor costs no more than the round at hand.
+lost executor costs no more than the round at hand. The smallest id of a large
+component has links to all others; no task gathers them.
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from learnlens.llm.frequent_keys import join_counted
+
 
 class UnionFind:
     """Disjoint sets whose root is their smallest member."""
@@ -69,10 +72,12 @@ def connected_components(links: DataFrame, path: str) -> DataFrame:
             break
         state, turn = tuple(reached), turn + 1
         both = edges.union(edges.select("b", "a"))
-        low = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        large = both.join(low, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        low = large.groupBy("a").agg(F.min("b").alias("m"))
-        small = large.join(low, "a").select(
+        low = both.groupBy("a").agg(F.min("b").alias("m"), F.count("*").alias("n")).select(
+            "a", F.least("a", "m").alias("m"), "n")
+        large = join_counted(both.where("b > a"), low, "a", 2 * reached[0], F.xxhash64("b")).select(
+            F.col("b").alias("a"), F.col("m").alias("b"), F.col("a").alias("via"))
+        low = large.groupBy("a").agg(F.min("b").alias("m"), F.count("*").alias("n"))
+        small = join_counted(large, low, "a", reached[0], F.xxhash64("via")).select(
             F.when(F.col("b") == F.col("m"), F.col("a")).otherwise(F.col("b")).alias("a"),
             F.col("m").alias("b"))
         edges = small.distinct()

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from learnlens.llm.cells import deal_into_cells
 from learnlens.llm.components import UnionFind, connected_components
+from learnlens.llm.frequent_keys import join_counted
 from learnlens.operators.joins import broadcast_if_small
 
 SHINGLE_WORDS = 5
@@ -239,7 +240,8 @@ def near_duplicates(docs: DataFrame, path: str, key: str = "doc_id", text: str =
     signed = spark.read.parquet(f"{path}/signed")
     full = signed.where("n_shingles > 0 and id is not null")
     classes = full.groupBy("fingerprint").agg(
-        F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands"))
+        F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands"),
+        F.count("*").alias("n"))
     classes.write.parquet(f"{path}/classes")
     classes = spark.read.parquet(f"{path}/classes")
 
@@ -250,16 +252,19 @@ def near_duplicates(docs: DataFrame, path: str, key: str = "doc_id", text: str =
     members = classes.select("id", "n_shingles").join(groups, "id")
     sizes = members.groupBy("component").agg(
         F.greatest(F.ceil(F.count("*") / BLOCK_CLASSES),
-                   F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).alias("blocks"))
-    members = members.join(sizes, "component").select("id", "component", "blocks")
+                   F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).alias("blocks"),
+        F.count("*").alias("n"))
+    members = join_counted(members, sizes, "component", classes.count(), F.xxhash64("id")).select(
+        "id", "component", "blocks")
     sets = texts.join(broadcast_if_small(members), "id").select("id", "component", "blocks", "text").mapInArrow(
         shingle_texts, "id long, component long, blocks long, shingles binary")
     cells = deal_into_cells(sets, "component", "id", F.col("blocks"))
     links = cells.select("cell", "block", "id", "shingles").groupBy("cell").applyInArrow(
         lambda table: link_cell(table, percent), "a long, b long")
 
-    copies = full.join(classes.select("fingerprint", F.col("id").alias("first")), "fingerprint").where(
-        "id != first").select("id", "first")
+    firsts = classes.select("fingerprint", F.col("id").alias("first"), "n")
+    copies = join_counted(full.select("id", "fingerprint"), firsts, "fingerprint", signed.count(),
+                          F.col("id").cast("string").cast("binary")).where("id != first").select("id", "first")
     components = connected_components(links.union(copies), f"{path}/links")
     component = F.coalesce("component", "id")
     return signed.join(components, "id", "left").select(

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from learnlens.llm.cells import deal_into_cells
 from learnlens.llm.components import UnionFind, connected_components
+from learnlens.llm.frequent_keys import join_counted
 
 MIN_COSINE = 0.93
 BLOCK_VECTORS = 2048
@@ -112,17 +113,20 @@ def near_vectors(rows: DataFrame, path: str, key: str = "vec_id", vector: str =
                          "root": pa.array([found.find(i) for i in ids[linked].tolist()], pa.int64())})
 
     # one vector may stand for several labels under one key, so links are counted per (id, label, v)
-    members = distinct.withColumn("at", F.xxhash64("id", "label", "v"))
-    blocks = members.groupBy("label").agg(F.ceil(F.count("*") / BLOCK_VECTORS).alias("blocks"))
-    cells = deal_into_cells(members.join(blocks, "label"), "label", "at", F.col("blocks"))
+    members = distinct.withColumns({"at": F.xxhash64("id", "label", "v"), "kind": F.xxhash64("label")})
+    blocks = members.groupBy("kind").agg(F.ceil(F.count("*") / BLOCK_VECTORS).alias("blocks"), F.count("*").alias("n"))
+    dealt = join_counted(members, blocks, "kind", distinct.count(), F.col("at"))
+    cells = deal_into_cells(dealt, "label", "at", F.col("blocks"))
     cells.select("cell", "block", "id", "at", "copies", "v").groupBy("cell").applyInArrow(
         compare, "at long, links long, root long").write.parquet(f"{path}/linked")
     linked = spark.read.parquet(f"{path}/linked")
 
     counted = members.join(linked.groupBy("at").agg(F.sum("links").alias("links")), "at", "left").select(
-        "label", "v", F.col("id").alias("first"),
-        (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
-    vectors = valid.join(counted, ["label", "v"]).select("id", "first", "n_links")
+        F.struct("label", "v").alias("point"), F.col("id").alias("first"),
+        (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.col("copies").alias("n"))
+    spread = F.struct("point.label", F.array(F.col("id").cast("double")).alias("v"))
+    vectors = join_counted(valid.select("id", F.struct("label", "v").alias("point")), counted, "point",
+                           rows.count(), spread).select("id", "first", "n_links")
     vectors.write.parquet(f"{path}/vectors")
     vectors = spark.read.parquet(f"{path}/vectors")
     links = linked.join(members.select("at", "id"), "at").select("id", F.col("root").alias("first"))
