@@ -5,9 +5,13 @@
    random permutation, and a text stops drawing ranks once no later one can win.
 2. Texts with one fingerprint are one class. Classes that share a band of their
    signatures form candidate groups.
-3. The full sets of a group's classes are compared in cells of bounded size, and
-   union-find joins what is linked. Bands are cut so that two texts at the similarity
-   threshold share none with a probability below 0.00004.
+3. A group's classes are dealt into blocks of bounded size. The full sets of a block are
+   compared with each other and with the group's first class, and union-find joins what
+   is linked. Only classes that this leaves apart from the first one are compared with
+   the other blocks, so a group of close copies costs no more than its size.
+
+Bands are cut so that two texts at the similarity threshold share none with a
+probability below 0.00004.
 """
 
 from __future__ import annotations
@@ -22,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from learnlens.llm.cells import deal_into_cells
+from learnlens.llm.cells import block_of, deal_into_cells
 from learnlens.llm.components import UnionFind, connected_components
 from learnlens.llm.frequent_keys import join_counted
 from learnlens.operators.joins import broadcast_if_small
@@ -223,6 +227,27 @@ def link_cell(table: pa.Table, percent: int) -> pa.Table:
                      "b": pa.array([b for _, b in pairs], pa.int64())})
 
 
+def count_blocks(members: DataFrame) -> DataFrame:
+    """(component, blocks, n): the blocks that a group's members fill, and their number."""
+    return members.groupBy("component").agg(
+        F.greatest(F.ceil(F.count("*") / BLOCK_CLASSES),
+                   F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks"),
+        F.count("*").alias("n"))
+
+
+def read_sets(texts: DataFrame, members: DataFrame) -> DataFrame:
+    """``members``, which have an ``id``, with the ``shingles`` of their texts."""
+    named = texts.join(broadcast_if_small(members), "id").select(*members.columns, "text")
+    kinds = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in members.schema)
+    return named.mapInArrow(shingle_texts, f"{kinds}, shingles binary")
+
+
+def link_cells(cells: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) found in each cell, at most one for each of its classes."""
+    return cells.select("cell", "block", "id", "shingles").groupBy("cell").applyInArrow(
+        lambda table: link_cell(table, percent), "a long, b long")
+
+
 def near_duplicates(docs: DataFrame, path: str, key: str = "doc_id", text: str = "text",
                     percent: int = SIMILAR_PERCENT) -> DataFrame:
     """(key, n_shingles, component_id, kept) of every row.
@@ -250,17 +275,31 @@ def near_duplicates(docs: DataFrame, path: str, key: str = "doc_id", text: str =
     candidates = banded.join(buckets, "band").where("id > first").select("id", "first")
     groups = connected_components(candidates, f"{path}/candidates")
     members = classes.select("id", "n_shingles").join(groups, "id")
-    sizes = members.groupBy("component").agg(
-        F.greatest(F.ceil(F.count("*") / BLOCK_CLASSES),
-                   F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).alias("blocks"),
-        F.count("*").alias("n"))
-    members = join_counted(members, sizes, "component", classes.count(), F.xxhash64("id")).select(
-        "id", "component", "blocks")
-    sets = texts.join(broadcast_if_small(members), "id").select("id", "component", "blocks", "text").mapInArrow(
-        shingle_texts, "id long, component long, blocks long, shingles binary")
-    cells = deal_into_cells(sets, "component", "id", F.col("blocks"))
-    links = cells.select("cell", "block", "id", "shingles").groupBy("cell").applyInArrow(
-        lambda table: link_cell(table, percent), "a long, b long")
+    members = join_counted(members, count_blocks(members), "component", classes.count(), F.xxhash64("id"))
+    members.write.parquet(f"{path}/members")
+    members = spark.read.parquet(f"{path}/members")
+
+    own = block_of("id", F.col("blocks"))
+    first = F.col("id") == F.col("component")
+    blocks = F.when(first, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(own))
+    sets = read_sets(texts, members.select("id", "component", blocks.alias("blocks")))
+    within = sets.withColumn("block", F.explode("blocks")).withColumn(
+        "cell", F.struct("component", F.col("block").alias("i"), F.col("block").alias("j")))
+    link_cells(within, percent).write.parquet(f"{path}/within")
+    links = spark.read.parquet(f"{path}/within")
+
+    joined = links.select(F.col("a").alias("id"), F.col("b").alias("component"), F.lit(True).alias("joined"))
+    members = members.where("blocks > 1").join(joined, ["id", "component"], "left").withColumn(
+        "apart", F.col("joined").isNull() & ~first)
+    apart = count_blocks(members.where("apart")).withColumnRenamed("blocks", "open")
+    if not apart.isEmpty():
+        # The blocks of those apart come first; they meet all blocks, the others meet only them.
+        members = join_counted(members, apart, "component", classes.count(), F.xxhash64("id")).select(
+            "id", "component",
+            F.when(F.col("apart"), block_of("id", F.col("open"))).otherwise(F.col("open") + own).alias("place"),
+            F.when(F.col("apart"), F.col("open") + F.col("blocks")).otherwise(F.col("open")).alias("partners"))
+        cells = deal_into_cells(read_sets(texts, members), "component", F.col("place"), F.col("partners"))
+        links = links.union(link_cells(cells, percent))
 
     firsts = classes.select("fingerprint", F.col("id").alias("first"), "n")
     copies = join_counted(full.select("id", "fingerprint"), firsts, "fingerprint", signed.count(),

@@ -15,7 +15,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from learnlens.llm.cells import deal_into_cells
+from learnlens.llm.cells import block_of, deal_into_cells
 from learnlens.llm.components import UnionFind, connected_components
 from learnlens.llm.frequent_keys import join_counted
 
@@ -116,7 +116,7 @@ def near_vectors(rows: DataFrame, path: str, key: str = "vec_id", vector: str =
     members = distinct.withColumns({"at": F.xxhash64("id", "label", "v"), "kind": F.xxhash64("label")})
     blocks = members.groupBy("kind").agg(F.ceil(F.count("*") / BLOCK_VECTORS).alias("blocks"), F.count("*").alias("n"))
     dealt = join_counted(members, blocks, "kind", distinct.count(), F.col("at"))
-    cells = deal_into_cells(dealt, "label", "at", F.col("blocks"))
+    cells = deal_into_cells(dealt, "label", block_of("at", F.col("blocks")), F.col("blocks"))
     cells.select("cell", "block", "id", "at", "copies", "v").groupBy("cell").applyInArrow(
         compare, "at long, links long, root long").write.parquet(f"{path}/linked")
     linked = spark.read.parquet(f"{path}/linked")
