@@ -57,6 +57,13 @@ def test_matches_plain_code(spark, scratch, monkeypatch, segment, block):
     assert len(got) == len(want)
 
 
+def test_sources_of_several_blocks_meet_once(spark, scratch):
+    names = [f"s{i}" for i in range(2 * source_audit.BLOCK_SOURCES + 3)]
+    docs = spark.createDataFrame([("en", n, "amber birch") for n in names], "lang string, source string, text string")
+    pairs = source_audit.audit_sources(docs, scratch + "/b").where("part = 'pair'").collect()
+    assert sorted((r.source, r.item) for r in pairs) == sorted((a, b) for a in names for b in names if a != b)
+
+
 def test_empty_table(spark, scratch):
     docs = spark.createDataFrame([], "lang string, source string, text string")
     assert source_audit.audit_sources(docs, scratch + "/e").count() == 0
