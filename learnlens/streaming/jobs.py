@@ -10,7 +10,7 @@ there and stops, ``{"processingTime": "2 seconds"}`` runs continuously.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from math import ceil
+from math import ceil, gcd
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from learnlens.operators.ordering import top_k_per_group
-from learnlens.streaming.sinks import HOUR, period_of, replace_partitions, upsert_batch, write_batch
-from learnlens.streaming.windows import tumbling_counts, windows_of_panes
+from learnlens.streaming.sinks import DAY, HOUR, period_of, replace_partitions, upsert_batch, write_batch
+from learnlens.streaming.windows import runs_of_panes, tumbling_counts, windows_of_runs
 
 REPLAY = {"availableNow": True}
 
@@ -125,13 +125,19 @@ def start_micro_batch_totals(stream: DataFrame, keys: Sequence[str], table: str,
 def start_sliding(events: DataFrame, time_col: str, keys: Sequence[str], length_s: int, slide_s: int,
                   table: str, checkpoint: str, weight: int = 1, value: str = "total",
                   top: int | None = None, ties: Sequence[str] = (), trigger: dict | None = None,
-                  period_s: int = HOUR) -> StreamingQuery:
+                  period_s: int = HOUR, as_runs: bool = False) -> StreamingQuery:
     """Count per sliding window and key, through panes as long as the slide.
 
     The stream keeps one total per pane. Every trigger upserts its changed panes in
     ``<table>/panes`` and rewrites, from the panes, the periods of ``<table>/windows`` that
     they reach into; with ``top`` also those periods' boards in ``<table>/boards``.
+
+    A record lies in length / slide windows. With ``as_runs`` the job keeps, in place of
+    windows, runs of windows with one total in ``<table>/runs``, a few rows per pane at most;
+    ``windows_of_runs`` gives their windows.
     """
+    if top and as_runs:
+        raise ValueError("boards are ranked from windows, not from runs")
     panes = tumbling_counts(events, time_col, keys, f"{slide_s} seconds", weight, value,
                             start="pane_start", end=None)
     # Periods that a window can reach beyond the one it starts in.
@@ -145,8 +151,12 @@ def start_sliding(events: DataFrame, time_col: str, keys: Sequence[str], length_
         periods = sorted({p - i for p in changed for i in range(reach + 1)})
         near = sorted({p + i for p in periods for i in range(reach + 1)})
         current = spark.read.parquet(f"{table}/panes/current").where(F.col("period").isin(near))
-        totals = windows_of_panes(current, keys, length_s, slide_s, value)
-        totals = totals.withColumn("period", period_of("window_start", period_s)).where(F.col("period").isin(periods))
+        runs = runs_of_panes(current, keys, length_s, slide_s, value, span_s=gcd(period_s, DAY))
+        runs = runs.withColumn("period", F.floor(F.col("first") / period_s)).where(F.col("period").isin(periods))
+        if as_runs:
+            replace_partitions(runs, f"{table}/runs", "period")
+            return
+        totals = windows_of_runs(runs, [*keys, "period"], length_s, slide_s, value)
         replace_partitions(totals, f"{table}/windows", "period")
         if top:
             totals = spark.read.parquet(f"{table}/windows").where(F.col("period").isin(periods))

@@ -8,11 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from learnlens.functions.numbers import safe_cast
 
+DAY = 86_400
+
 
 def decode_views(records: DataFrame) -> DataFrame:
     """Message records to (partition, offset, timestamp, course_name), text unchanged."""
@@ -61,22 +63,44 @@ def sliding_counts(df: DataFrame, time_col: str, keys: Sequence[str], length: st
                     *keys, value))
 
 
-def windows_of_panes(panes: DataFrame, keys: Sequence[str], length_s: int, slide_s: int,
-                     value: str = "total", pane_col: str = "pane_start") -> DataFrame:
-    """Sliding-window totals from slide-sized pane totals.
+def runs_of_panes(panes: DataFrame, keys: Sequence[str], length_s: int, slide_s: int,
+                  value: str = "total", pane_col: str = "pane_start", span_s: int = DAY) -> DataFrame:
+    """Runs of consecutive sliding windows with one total, from slide-sized pane totals.
 
     A pane starting at p lies in the windows starting at p - (n - 1)·slide
-    ... p, n = length / slide; summing panes per window gives the same
-    totals as counting rows directly, with one row per pane instead of one
-    per row.
+    ... p, n = length / slide: it raises a running total at the first one and
+    lowers it after the last, so no row is made per window. ``first`` is the
+    start of a run's first window and ``until`` that of the next one after the
+    run, in seconds since 1970. Totals run within spans of ``span_s`` seconds,
+    which no run crosses, so a key's whole history is never one task's.
+    Pane totals are positive.
     """
     if length_s % slide_s:
         raise ValueError("window length must be a whole number of slides")
-    back = length_s - slide_s
-    p = F.unix_seconds(F.col(pane_col))
-    starts = F.explode(F.sequence(p - F.lit(back), p, F.lit(slide_s))).alias("_ws")
-    return (panes.select(starts, *keys, value)
-            .groupBy("_ws", *keys).agg(F.sum(value).cast("bigint").alias(value))
+    p, span = F.unix_seconds(F.col(pane_col)), F.col("_span")
+
+    def first_start(span: Column) -> Column:
+        return F.ceil(span * span_s / slide_s) * slide_s
+
+    opens = F.greatest(F.col("_p") - (length_s - slide_s), first_start(span))
+    closes = F.least(F.col("_p") + slide_s, first_start(span + 1))
+    steps = F.inline(F.array(F.struct(opens.alias("first"), F.col(value).alias("_step")),
+                             F.struct(closes.alias("first"), (-F.col(value)).alias("_step"))))
+    spans = F.sequence(F.floor((p - (length_s - slide_s)) / span_s), F.floor(p / span_s))
+    in_order = Window.partitionBy(*keys, "_span").orderBy("first")
+    running = F.sum("_step").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (panes.select(p.alias("_p"), F.explode(spans).alias("_span"), *keys, value)
+            .repartition(*keys, "_span").select("_span", *keys, steps)
+            .select("first", F.lead("first").over(in_order).alias("until"), *keys,
+                    running.cast("bigint").alias(value))
+            .where((F.col("until") > F.col("first")) & (F.col(value) > 0)))
+
+
+def windows_of_runs(runs: DataFrame, keys: Sequence[str], length_s: int, slide_s: int,
+                    value: str = "total") -> DataFrame:
+    """One row per window of the runs that ``runs_of_panes`` gives."""
+    starts = F.explode(F.sequence(F.col("first"), F.col("until") - slide_s, F.lit(slide_s).cast("bigint")))
+    return (runs.select(starts.alias("_ws"), *keys, value)
             .select(F.timestamp_seconds("_ws").alias("window_start"),
                     F.timestamp_seconds(F.col("_ws") + F.lit(length_s)).alias("window_end"),
                     *keys, value))

@@ -8,7 +8,7 @@ from learnlens.sources.tables import load_table
 from learnlens.streaming import jobs
 from learnlens.streaming.sinks import HOUR, read_result
 from learnlens.streaming.sources import read_table_stream
-from learnlens.streaming.windows import sliding_counts, watched_views
+from learnlens.streaming.windows import runs_of_panes, sliding_counts, tumbling_counts, watched_views, windows_of_runs
 from tests.oracle import assert_matches
 
 
@@ -270,6 +270,32 @@ def test_socket_style_lines_feed_sliding_counts(spark, scratch):
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
 
 
+@pytest.mark.parametrize("length,slide,span", [(120, 2, 86_400), (120, 2, 60), (70, 7, 60), (10, 10, 3600)])
+def test_runs_hold_the_directly_counted_windows(spark, length, slide, span):
+    # Made-up lines on both sides of midnight and of 1970, some at one time, one without a level.
+    rows = [(level, second) for second in (-3, 0, 1, 2, 2, 59, 60, 300, 86_390, 86_401, 86_401)
+            for level in ("WARN", "INFO")] + [(None, 5)]
+    lines = spark.createDataFrame(rows, "level string, s long").select("level", F.timestamp_seconds("s").alias("at"))
+    panes = tumbling_counts(lines, "at", ["level"], f"{slide} seconds", start="pane_start", end=None)
+    runs = runs_of_panes(panes, ["level"], length, slide, span_s=span)
+    got = windows_of_runs(runs, ["level"], length, slide)
+    expected = sliding_counts(lines, "at", ["level"], f"{length} seconds", f"{slide} seconds")
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+@pytest.mark.parametrize("query", [streams.log_stream_level_counts, streams.log_event_time_level_counts])
+def test_log_windows_are_not_stored_one_by_one(spark, scratch, monkeypatch, query):
+    monkeypatch.setattr(streams, "run_folder", lambda spark, job: f"{scratch}/job")
+    # Made-up lines, ten minutes apart: each lies in 60 windows of its own.
+    spark.range(20).select(
+        F.col("id").alias("log_id"), F.lit("INFO").alias("level"),
+        F.timestamp_seconds(F.col("id") * 600).alias("received_at")).withColumn(
+        "datetime", F.date_format("received_at", "yyyy-MM-dd HH:mm:ss")).write.parquet(f"{scratch}/app_logs.parquet")
+    assert query(spark, scratch).count() == 20 * 60
+    stored = [f"{scratch}/job/table/{name}" for name in os.listdir(f"{scratch}/job/table") if name != "panes"]
+    assert sum(spark.read.parquet(path).count() for path in stored) <= 2 * 20
+
+
 def test_console_sink_prints_updates(spark, sf001, scratch):
     from learnlens.streaming.sinks import console_writer
     stream = read_table_stream(spark, os.path.join(sf001, "app_logs.parquet"))
