@@ -6,6 +6,7 @@ import pytest
 
 from learnlens.llm import near_text
 from learnlens.llm.components import UnionFind
+from learnlens.operators.joins import estimated_bytes
 
 
 def plain_components(texts: dict[int, str]) -> dict[int, int]:
@@ -44,3 +45,21 @@ def test_chains_stars_and_loose_groups(spark, scratch, monkeypatch, block):
     expected = plain_components(rows)
     assert len(set(expected.values())) > 10
     assert {r.doc_id: r.component_id for r in got} == expected
+
+
+def test_few_texts_are_found_without_a_shuffle_of_all(spark, scratch, monkeypatch):
+    monkeypatch.setattr(near_text, "BLOCK_CLASSES", 2)
+    sizes, read_sets = [], near_text.read_sets
+
+    def noted(texts, members):
+        sizes.append(estimated_bytes(members))
+        return read_sets(texts, members)
+
+    monkeypatch.setattr(near_text, "read_sets", noted)
+    words = [f"w{i}" for i in range(300)]
+    rows = []
+    for i in range(12):  # a chain, so that some texts are apart from the first one
+        words[i * 20:i * 20 + 3] = [f"new{i}"] * 3
+        rows.append((i, " ".join(words)))
+    near_text.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), scratch + "/n")
+    assert len(sizes) == 2 and max(sizes) < 100_000
