@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from learnlens.operators.ordering import top_k_per_group
-from learnlens.streaming.sinks import DAY, HOUR, period_of, replace_partitions, upsert_batch, write_batch
+from learnlens.streaming.sinks import DAY, HOUR, replace_partitions, upsert_batch, write_batch
 from learnlens.streaming.windows import runs_of_panes, tumbling_counts, windows_of_runs
 
 REPLAY = {"availableNow": True}

@@ -12,8 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from learnlens.functions.numbers import safe_cast
-
-DAY = 86_400
+from learnlens.streaming.sinks import DAY
 
 
 def decode_views(records: DataFrame) -> DataFrame:
